@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import activity
+from ..operators import reports as R
 from ..sources.tables import read_table
 
 
@@ -26,3 +27,60 @@ def activity_by_facility(spark: SparkSession, root: str) -> DataFrame:
 def activity_by_facility_month(spark: SparkSession, root: str) -> DataFrame:
     """The activity summary per facility and discharge month."""
     return activity.activity_by_facility_month(read_table(spark, root, "rsa"))
+
+
+def out_of_period(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
+    """Stays discharged outside the reporting year's twelve months."""
+    return R.out_of_period(read_table(spark, root, "rsa"), year)
+
+
+def entry_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Stays by entry mode and origin, without major category 90."""
+    return R.entry_modes(read_table(spark, root, "rsa"))
+
+
+def exit_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Stays by exit mode and destination, without major category 90."""
+    return R.exit_modes(read_table(spark, root, "rsa"))
+
+
+def entry_mode_shares(spark: SparkSession, root: str) -> DataFrame:
+    """Entry mode crossed with the emergency code, with shares of the grand total."""
+    return R.entry_mode_shares(read_table(spark, root, "rsa"))
+
+
+def case_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Case-mix table per tariff year and case group."""
+    return R.case_mix(read_table(spark, root, "rsa"))
+
+
+def case_mix_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Case-mix table per facility."""
+    return R.case_mix_by_facility(read_table(spark, root, "rsa"))
+
+
+def unit_supplements(spark: SparkSession, root: str) -> DataFrame:
+    """Supplement days by unit authorisation type and supplement kind."""
+    return R.unit_supplements(read_table(spark, root, "rsa_um"))
+
+
+def grouping_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and distinct stays per grouping error code."""
+    return R.grouping_errors(read_table(spark, root, "leg_text"))
+
+
+def drugs_by_indication(spark: SparkSession, root: str, indication: str = "I000001") -> DataFrame:
+    """Drug lines recorded for one indication code."""
+    return R.drugs_by_indication(read_table(spark, root, "med"), indication)
+
+
+def procedure_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure codes by number of rows, with labels where known."""
+    return R.procedure_frequency(read_table(spark, root, "actes"),
+                                 read_table(spark, root, "ccam_labels"))
+
+
+def case_group_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Stays per case group and tariff year with the case-group hierarchy."""
+    return R.case_group_labels(read_table(spark, root, "rsa"),
+                               read_table(spark, root, "ghm_groups"))
