@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.billing import latest_billing
+from ..operators.diagnoses import positioned_diagnoses
+from ..operators.stays import unique_stays
 from ..session import work_dir
 from ..sources.tables import read_table
 from .output import write_table
@@ -20,3 +22,9 @@ def ingest_billing_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 def ingest_billing(spark: SparkSession, root: str) -> DataFrame:
     """The latest-record job writing under the session's work folder."""
     return ingest_billing_job(spark, root, os.path.join(work_dir(spark, "ingest_billing"), "billing"))
+
+
+def ingest_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """Positioned diagnoses of every stay: principal, related and associated."""
+    stays = unique_stays(read_table(spark, root, "rsa"), ["dp", "dr"])
+    return positioned_diagnoses(stays, read_table(spark, root, "das"))

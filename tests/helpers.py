@@ -30,11 +30,11 @@ def _norm(v):
         return round(v, 9)
     if isinstance(v, Decimal):
         return Decimal(v).quantize(Decimal("0.01")) if v == v.quantize(Decimal("0.01")) else v
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
 
