@@ -1,27 +1,116 @@
-"""Ingest jobs: validate delivered tables, quarantine bad rows and write clean tables."""
+"""Ingest jobs: validate delivered tables, quarantine bad rows and write clean tables.
+
+Each ``*_job`` function writes under an output folder it is given:
+``<out>/table`` (the clean table), ``<out>/quarantine`` (rejected input rows
+with a ``reason``) and, where counts are reported, ``<out>/counts``.  It
+returns an :class:`IngestResult` whose DataFrames read the written tables.
+The plain functions run the job under a fresh folder of the session's work
+directory and return the clean table.
+"""
 
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import ingest as I
 from ..operators.billing import latest_billing
 from ..operators.diagnoses import positioned_diagnoses
 from ..operators.stays import unique_stays
 from ..session import work_dir
+from ..sources.error_files import parse_error_lines
 from ..sources.tables import read_table
 from .output import write_table
 
 
-def ingest_billing_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Reduce billing records to the latest one per stay and write it to ``out``."""
-    return write_table(latest_billing(read_table(spark, root, "ano")), out)
+@dataclass
+class IngestResult:
+    table: DataFrame
+    quarantine: DataFrame | None = None
+    counts: dict | None = None
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return work_dir(spark, name)
+
+
+def ingest_stays_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    """Load one clean stay table from every delivered extract.
+
+    The per-key summary is checkpointed once in the session's checkpoint
+    directory; the clean table, the quarantine and the counts all read it.
+    The table is written partitioned by facility, year and month.
+    """
+    rsa = read_table(spark, root, "rsa")
+    summary = I.stay_key_summary(rsa).checkpoint(eager=True)
+    table = write_table(I.loaded_stays(summary, rsa.columns), os.path.join(out, "table"),
+                        partition_by=["finess", "annee", "mois"])
+    quarantine = write_table(I.rejected_stays(rsa, summary), os.path.join(out, "quarantine"))
+    counts_df = write_table(I.stay_counts(summary), os.path.join(out, "counts"))
+    return IngestResult(table, quarantine, counts_df.first().asDict())
+
+
+def ingest_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Clean stay table: one row per stay, conflicting or keyless stays quarantined."""
+    return ingest_stays_job(spark, root, _out(spark, "ingest_stays")).table
+
+
+def _children_job(spark: SparkSession, root: str, out: str, table: str, fn) -> IngestResult:
+    loaded, quarantine = fn(read_table(spark, root, table), read_table(spark, root, "rsa"))
+    return IngestResult(write_table(loaded, os.path.join(out, "table")),
+                        write_table(quarantine, os.path.join(out, "quarantine")))
+
+
+def ingest_unit_passages_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    return _children_job(spark, root, out, "rsa_um", I.ingest_unit_passages)
+
+
+def ingest_unit_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Unit passages of loaded stays; orphans quarantined."""
+    return ingest_unit_passages_job(spark, root, _out(spark, "ingest_unit_passages")).table
+
+
+def ingest_procedures_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    return _children_job(spark, root, out, "actes", I.ingest_procedures)
+
+
+def ingest_procedures(spark: SparkSession, root: str) -> DataFrame:
+    """Procedure rows of loaded stays with a valid code; others quarantined with a reason."""
+    return ingest_procedures_job(spark, root, _out(spark, "ingest_procedures")).table
+
+
+def ingest_drugs_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    return _children_job(spark, root, out, "med", I.ingest_drugs)
+
+
+def ingest_drugs(spark: SparkSession, root: str) -> DataFrame:
+    """Drug lines of loaded stays; orphans quarantined."""
+    return ingest_drugs_job(spark, root, _out(spark, "ingest_drugs")).table
+
+
+def ingest_errors_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    """Parse grouping-error lines; write the error rows and the rejected lines."""
+    errors, rejects = parse_error_lines(read_table(spark, root, "leg_text"))
+    return IngestResult(write_table(errors, os.path.join(out, "table")),
+                        write_table(rejects, os.path.join(out, "quarantine")))
+
+
+def ingest_errors(spark: SparkSession, root: str) -> DataFrame:
+    """One row per reported error code of every valid line."""
+    return ingest_errors_job(spark, root, _out(spark, "ingest_errors")).table
+
+
+def ingest_billing_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    """Reduce billing records to the latest one per stay and write it."""
+    return IngestResult(write_table(latest_billing(read_table(spark, root, "ano")),
+                                    os.path.join(out, "table")))
 
 
 def ingest_billing(spark: SparkSession, root: str) -> DataFrame:
-    """The latest-record job writing under the session's work folder."""
-    return ingest_billing_job(spark, root, os.path.join(work_dir(spark, "ingest_billing"), "billing"))
+    """The latest billing record per stay, with the number of distinct records."""
+    return ingest_billing_job(spark, root, _out(spark, "ingest_billing")).table
 
 
 def ingest_diagnoses(spark: SparkSession, root: str) -> DataFrame:
