@@ -78,15 +78,18 @@ def specialty_list(ipa_lists: DataFrame, pattern: str = "chirurgie") -> DataFram
 
 
 def code_list_tags(ipa_lists: DataFrame) -> DataFrame:
-    """All lists as ``(code, tag)``: ``a033`` for the exception list, ``<class>:<year>`` otherwise."""
-    parts = [exception_codes(ipa_lists).select("code", F.lit(EXCEPTION_TAG).alias("tag"))]
-    for pattern, cls in SPECIALTIES.items():
-        parts.append(specialty_list(ipa_lists, pattern)
-                     .select("code", F.concat(F.lit(cls + ":"), "anseqta").alias("tag")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """All lists as ``(code, tag)``: ``a033`` for the exception list, ``<class>:<year>`` otherwise.
+
+    One scan: each list row yields the tags it grants (a code of an annex
+    whose title matches two patterns yields two).
+    """
+    annex = (F.col("liste") == ANNEX_LIST) & in_set("anseqta", ANNEX_YEARS)
+    tags = [F.when(F.col("liste") == EXCEPTION_LIST, F.lit(EXCEPTION_TAG))]
+    tags += [F.when(annex & F.col("titre").rlike(p), F.concat(F.lit(cls + ":"), F.col("anseqta")))
+             for p, cls in SPECIALTIES.items()]
+    return (ipa_lists.select(F.trim("code").alias("code"),
+                             F.explode(F.array_compact(F.array(*tags))).alias("tag"))
+            .distinct())
 
 
 def procedure_tags(actes: DataFrame, ipa_lists: DataFrame) -> DataFrame:
@@ -96,7 +99,8 @@ def procedure_tags(actes: DataFrame, ipa_lists: DataFrame) -> DataFrame:
     array holds at most one entry per list and year, whatever the number of
     procedures.
     """
-    tags = checked_broadcast(code_list_tags(ipa_lists))
+    tags = checked_broadcast(code_list_tags(ipa_lists), source=ipa_lists,
+                             fanout=len(SPECIALTIES) + 1)
     hits = actes.select(*STAY_KEY, "cdccam").join(tags, F.col("cdccam") == tags.code)
     return hits.groupBy(*STAY_KEY).agg(F.collect_set("tag").alias("tags"))
 
@@ -212,7 +216,7 @@ def specialty_stays(rsa: DataFrame, actes: DataFrame, ipa_lists: DataFrame,
                     pattern: str) -> DataFrame:
     """Stays with a procedure in the ``pattern`` annex of their own tariff year."""
     cls = SPECIALTIES[pattern]
-    codes = checked_broadcast(specialty_list(ipa_lists, pattern))
+    codes = checked_broadcast(specialty_list(ipa_lists, pattern), source=ipa_lists)
     hits = (actes.select(*STAY_KEY, "cdccam")
             .join(codes, F.col("cdccam") == codes.code)
             .select(*STAY_KEY, "anseqta").distinct())

@@ -19,9 +19,16 @@ from ..sources.tables import read_table
 BROADCAST_MAX_ROWS = 500_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.count()
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      source: DataFrame | None = None, fanout: int = 1) -> DataFrame:
+    """``broadcast(df)`` if it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    When ``df`` is derived from a raw lookup ``source`` with at most
+    ``fanout`` output rows per input row, the bound ``count(source) * fanout``
+    is checked instead: a Parquet count is answered from file footers, while
+    counting ``df`` would run its whole plan.
+    """
+    n = (source.count() * fanout) if source is not None else df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -125,7 +125,7 @@ def procedure_frequency(actes: DataFrame, ccam_labels: DataFrame) -> DataFrame:
     """
     counts = actes.groupBy("cdccam").agg(F.count(F.lit(1)).alias("n"))
     labels = checked_broadcast(ccam_labels.dropDuplicates(["code"])
-                               .select("code", "libelle", "regroupement"))
+                               .select("code", "libelle", "regroupement"), source=ccam_labels)
     return (counts.join(labels, counts.cdccam == labels.code, "left")
             .select("cdccam", "n", "libelle", "regroupement")
             .orderBy(F.desc("n"), "cdccam"))
@@ -136,6 +136,6 @@ def case_group_labels(rsa: DataFrame, ghm_groups: DataFrame) -> DataFrame:
     counts = (unique_stays(rsa, ["ghm", "anseqta"])
               .groupBy("ghm", "anseqta").agg(F.count(F.lit(1)).alias("n")))
     groups = checked_broadcast(ghm_groups.dropDuplicates(["ghm", "anseqta"])
-                               .select("ghm", "anseqta", "domaine", "libelle"))
+                               .select("ghm", "anseqta", "domaine", "libelle"), source=ghm_groups)
     return counts.join(groups, ["ghm", "anseqta"], "left").select(
         "ghm", "anseqta", "n", "domaine", "libelle")

@@ -2,9 +2,15 @@
 
 Extracts re-deliver stays, so the raw stay table holds exact copies.  A stay
 is named by ``(finess, cle_rsa)``: ``cle_rsa`` restarts in every facility.
-Rows sharing that key are copies of each other, so deduplicating on the key
-alone gives the same rows as deduplicating whole rows, and it lets Catalyst
-prune every column the report does not read before the shuffle.
+In a delivered table, rows sharing that key are copies of each other (the
+ingest job quarantines keys whose rows disagree), so the distinct rows of the
+key plus the columns a report reads are exactly one row per stay.
+
+``distinct`` over those columns plans as a hash aggregate with a map-side
+partial step: copies collapse before the shuffle, and only the columns the
+report reads are shuffled.  (A key-only ``dropDuplicates`` would keep the
+other columns with ``first``, whose string buffers force a sort-based
+aggregate on both sides of the shuffle.)
 """
 
 from __future__ import annotations
@@ -23,15 +29,13 @@ def unique_stays(rsa: DataFrame, columns: Sequence[str] | None = None,
 
     ``where`` filters rows before the shuffle (copies agree on every column,
     so filtering first is equivalent and cheaper) and ``columns`` limits the
-    carried columns.  The deduplication is a hash aggregate on the key with a
-    map-side partial step, so a stay copied many times collapses before the
-    shuffle.
+    carried columns.  The deduplication is a hash aggregate with a map-side
+    partial step, so a stay copied many times collapses before the shuffle.
     """
     df = rsa if where is None else rsa.where(where)
-    if columns is not None:
-        keep = list(STAY_KEY) + [c for c in columns if c not in STAY_KEY]
-        df = df.select(*keep)
-    return df.dropDuplicates(STAY_KEY)
+    keep = list(STAY_KEY) + [c for c in (columns if columns is not None else rsa.columns)
+                             if c not in STAY_KEY]
+    return df.select(*keep).distinct()
 
 
 def stay_keys(rsa: DataFrame) -> DataFrame:

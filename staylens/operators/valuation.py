@@ -63,8 +63,10 @@ def _priced(stays: DataFrame, tarifs_ghs: DataFrame, tarifs_supp: DataFrame,
     """Adds the rounded components, ``total`` and ``tariff_missing`` to ``stays``."""
     kk = F.lit(Decimal(str(k)))
     tariffs = checked_broadcast(tariff_dedup(tarifs_ghs).select(
-        F.col("ghs").alias("_ghs"), F.col("anseqta").alias("_t_year"), "tarif_base"))
-    rates = checked_broadcast(supplement_rates(tarifs_supp).withColumnRenamed("anseqta", "_r_year"))
+        F.col("ghs").alias("_ghs"), F.col("anseqta").alias("_t_year"), "tarif_base"),
+        source=tarifs_ghs)
+    rates = checked_broadcast(supplement_rates(tarifs_supp).withColumnRenamed("anseqta", "_r_year"),
+                              source=tarifs_supp)
     j = (stays.join(tariffs, (F.col("noghs") == F.col("_ghs")) & (F.col("anseqta") == F.col("_t_year")), "left")
          .join(rates, F.col("anseqta") == F.col("_r_year"), "left"))
     zero = F.lit(Decimal("0.00"))
