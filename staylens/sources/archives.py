@@ -1,0 +1,94 @@
+"""Monthly extract archives: listing and unpacking before any file is read.
+
+Facilities deliver each month's files as one zip archive named
+``<finess>.<annee>.<mois>.zip``.  The chosen facilities and periods become a
+glob on the file names, so only those archives are listed and read.  Each
+archive is unpacked inside one task by a ``mapInPandas`` function (Spark has
+no zip reader) that yields the member files' text lines in bounded batches;
+an archive must therefore fit in one task's memory.  Everything after the
+unpacking (decoding records, joining, aggregating) is ordinary Spark work on
+the returned lines.
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LINES_SCHEMA = "archive string, member string, line_no int, line string"
+NAME_PATTERN = r"([^/]+)\.(\d{4})\.(\d{1,2})\.zip$"
+BATCH_LINES = 50_000
+
+
+def archive_glob(finess: Sequence[str] = (), periods: Sequence[tuple[int, int]] = ()) -> str:
+    """A file-name glob for the chosen facilities and ``(annee, mois)`` periods (empty: all)."""
+    f = "{" + ",".join(finess) + "}" if finess else "*"
+    if periods:
+        years = sorted({str(a) for a, _ in periods})
+        months = sorted({str(m) for _, m in periods} | {f"{m:02d}" for _, m in periods})
+        return f"{f}.{{{','.join(years)}}}.{{{','.join(months)}}}.zip"
+    return f"{f}.*.*.zip"
+
+
+def _archives(spark: SparkSession, folder: str, finess: Sequence[str],
+              periods: Sequence[tuple[int, int]]) -> DataFrame:
+    df = (spark.read.format("binaryFile").option("pathGlobFilter", archive_glob(finess, periods))
+          .option("recursiveFileLookup", "true").load(folder)
+          .withColumn("finess", F.regexp_extract("path", NAME_PATTERN, 1))
+          .withColumn("annee", F.regexp_extract("path", NAME_PATTERN, 2).cast("int"))
+          .withColumn("mois", F.regexp_extract("path", NAME_PATTERN, 3).cast("int")))
+    if periods:
+        # The glob crosses years with months; keep only the periods asked for.
+        wanted = F.lit(False)
+        for a, m in periods:
+            wanted = wanted | ((F.col("annee") == a) & (F.col("mois") == m))
+        df = df.where(wanted)
+    return df
+
+
+def list_archives(spark: SparkSession, folder: str, finess: Sequence[str] = (),
+                  periods: Sequence[tuple[int, int]] = ()) -> DataFrame:
+    """Archives of the chosen facilities and periods: path, length, finess, annee, mois."""
+    return _archives(spark, folder, finess, periods).select("path", "length", "finess", "annee", "mois")
+
+
+def _unzip(encoding: str):
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for member in zf.namelist():
+                        if member.endswith("/"):
+                            continue
+                        text = zf.read(member).decode(encoding)
+                        # Records may hold control characters: split on line feeds only.
+                        lines = [x[:-1] if x.endswith("\r") else x for x in text.split("\n")]
+                        if lines and lines[-1] == "":
+                            lines.pop()
+                        for lo in range(0, len(lines), BATCH_LINES):
+                            chunk = lines[lo:lo + BATCH_LINES]
+                            yield pd.DataFrame({
+                                "archive": path, "member": member,
+                                "line_no": range(lo + 1, lo + 1 + len(chunk)),
+                                "line": chunk})
+    return unpack
+
+
+def scan_archives(spark: SparkSession, folder: str, finess: Sequence[str] = (),
+                  periods: Sequence[tuple[int, int]] = (), encoding: str = "utf-8",
+                  member_glob: str | None = None) -> DataFrame:
+    """Text lines of every member of the chosen archives: archive, member, line_no, line.
+
+    ``member_glob`` keeps only members whose name matches it (SQL ``LIKE``
+    pattern, for example ``'%.rsa'``).
+    """
+    content = _archives(spark, folder, finess, periods).select("path", "content")
+    lines = content.mapInPandas(_unzip(encoding), LINES_SCHEMA)
+    if member_glob:
+        lines = lines.where(F.col("member").like(member_glob))
+    return lines

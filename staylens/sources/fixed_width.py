@@ -1,0 +1,178 @@
+"""Layout-driven decoding of fixed-width text records.
+
+Discharge files hold one record per line: fixed fields, then repeated zones
+(unit passages, diagnoses, procedures) whose element counts are fields of the
+record.  A :class:`Layout` describes this as data: each field has a 1-based
+start, a length and a kind (``string`` or ``int``); each zone names its count
+field and the layout of one element.  Zones follow the fixed part in order,
+each starting where the previous one ends.
+
+Decoding is one projection of built-in expressions (``substring``,
+``transform`` over ``sequence``, ``try_cast``), so it runs in the JVM over
+any number of files.  Rules:
+
+* string fields lose their trailing blanks; a blank string field is ``''``;
+* int fields are trimmed; blank gives NULL, anything else that is not an
+  integer makes the record invalid (``bad_number``);
+* a zone whose count is NULL or negative makes the record invalid
+  (``bad_count``); a count of 0 gives an empty array;
+* a line shorter than the fixed part plus its zones is invalid (``short``).
+
+Files in another encoding than UTF-8 are decoded from their raw bytes
+(Spark's text reader keeps them as read).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Field:
+    name: str
+    start: int
+    length: int
+    kind: str = "string"
+
+    @property
+    def end(self) -> int:
+        return self.start + self.length - 1
+
+
+@dataclass(frozen=True)
+class Zone:
+    name: str
+    count_field: str
+    fields: tuple[Field, ...]
+
+    @property
+    def element_length(self) -> int:
+        return max(f.end for f in self.fields)
+
+
+@dataclass(frozen=True)
+class Layout:
+    fields: tuple[Field, ...]
+    zones: tuple[Zone, ...] = ()
+
+    @property
+    def fixed_length(self) -> int:
+        return max(f.end for f in self.fields)
+
+    def field(self, name: str) -> Field:
+        for f in self.fields:
+            if f.name == name:
+                return f
+        raise KeyError(name)
+
+
+def layout_from_widths(fields: Sequence[tuple[str, int, str]],
+                       zones: Sequence[tuple[str, str, Sequence[tuple[str, int, str]]]] = ()) -> Layout:
+    """A layout from consecutive ``(name, width, kind)`` fields and zone element fields."""
+    def consecutive(specs):
+        out, pos = [], 1
+        for name, width, kind in specs:
+            out.append(Field(name, pos, width, kind))
+            pos += width
+        return tuple(out)
+    return Layout(consecutive(fields),
+                  tuple(Zone(n, c, consecutive(el)) for n, c, el in zones))
+
+
+def _slice(text: Column, start: Column, length: int) -> Column:
+    return F.substr(text, start, F.lit(length))
+
+
+def _value(raw: Column, kind: str) -> Column:
+    if kind == "int":
+        t = F.trim(raw)
+        return F.when(t == "", F.lit(None).cast("int")).otherwise(t.try_cast("int"))
+    return F.rtrim(raw)
+
+
+def _bad_number(raw: Column, kind: str) -> Column:
+    if kind != "int":
+        return F.lit(False)
+    t = F.trim(raw)
+    return (t != "") & t.try_cast("int").isNull()
+
+
+def _element_parsers(text: Column, zstart: Column, zone: Zone):
+    """Functions of an element index giving its struct and whether a number in it is bad."""
+    elen = zone.element_length
+
+    def raw(i: Column, f: Field) -> Column:
+        return _slice(text, zstart + i * F.lit(elen) + F.lit(f.start - 1), f.length)
+
+    def element(i: Column) -> Column:
+        return F.struct(*[_value(raw(i, f), f.kind).alias(f.name) for f in zone.fields])
+
+    def element_bad(i: Column) -> Column:
+        out = F.lit(False)
+        for f in zone.fields:
+            out = out | _bad_number(raw(i, f), f.kind)
+        return out
+
+    return element, element_bad
+
+
+def read_lines(spark: SparkSession, path: str | Sequence[str], encoding: str = "UTF-8") -> DataFrame:
+    """Text lines of the files at ``path`` as ``(file, value)``, decoded from ``encoding``."""
+    df = spark.read.text(path if isinstance(path, str) else list(path))
+    value = F.col("value")
+    if encoding.upper().replace("-", "") not in ("UTF8",):
+        value = F.decode(value.cast("binary"), encoding)
+    return df.select(F.col("_metadata.file_path").alias("file"), value.alias("value"))
+
+
+def decode_records(lines: DataFrame, layout: Layout, text_col: str = "value",
+                   keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """``(records, rejects)`` of the text column ``text_col`` under ``layout``.
+
+    ``records`` has the ``keep`` columns, one column per fixed field and one
+    ``array<struct>`` per zone.  ``rejects`` has the ``keep`` columns, the raw
+    text and a ``reason``.
+    """
+    text = F.col(text_col)
+    fixed = {f.name: _value(F.substring(text, f.start, f.length), f.kind) for f in layout.fields}
+    bad_number = F.lit(False)
+    for f in layout.fields:
+        bad_number = bad_number | _bad_number(F.substring(text, f.start, f.length), f.kind)
+    start: Column = F.lit(layout.fixed_length + 1)
+    zones, expected, bad_count = {}, F.lit(layout.fixed_length), F.lit(False)
+    for z in layout.zones:
+        n = fixed[z.count_field]
+        bad_count = bad_count | n.isNull() | (n < 0)
+        elen = z.element_length
+        element, element_bad = _element_parsers(text, start, z)
+        count = F.greatest(F.coalesce(n, F.lit(0)), F.lit(0))
+        idx = F.sequence(F.lit(0), count - 1)
+        # An empty array of the element type when the count is 0.
+        empty = F.slice(F.array(element(F.lit(0))), 1, 0)
+        zones[z.name] = F.when(count > 0, F.transform(idx, element)).otherwise(empty)
+        bad_number = bad_number | F.coalesce(F.when(count > 0, F.exists(idx, element_bad)), F.lit(False))
+        start = start + count * F.lit(elen)
+        expected = expected + count * F.lit(elen)
+    reason = (F.when(F.length(text) < expected, F.lit("short"))
+              .when(bad_count, F.lit("bad_count"))
+              .when(bad_number, F.lit("bad_number")))
+    parsed = lines.select(*keep, text.alias("_text"), reason.alias("reason"),
+                          *[c.alias(name) for name, c in fixed.items()],
+                          *[c.alias(name) for name, c in zones.items()])
+    records = parsed.where(F.col("reason").isNull()).drop("_text", "reason")
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        *keep, F.col("_text").alias(text_col), "reason")
+    return records, rejects
+
+
+def explode_zone(records: DataFrame, zone: str, key: Sequence[str],
+                 rank: str | None = None) -> DataFrame:
+    """One row per element of ``zone``: the ``key`` columns, an optional 1-based ``rank``, the element fields."""
+    if rank:
+        exploded = records.select(*key, F.posexplode(zone).alias("_pos", "_el"))
+        return exploded.select(*key, (F.col("_pos") + 1).cast("int").alias(rank), "_el.*")
+    return records.select(*key, F.explode(zone).alias("_el")).select(*key, "_el.*")

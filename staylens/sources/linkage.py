@@ -1,0 +1,19 @@
+"""Linkage records: each stay key tied to the unit records it was built from.
+
+A linkage file has one fixed-width record per stay: the stay key, its
+extract and a repeated zone of unit-record numbers.  The caller supplies the
+layout; the result has one row per (stay, unit record).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from .fixed_width import Layout, decode_records, explode_zone
+
+
+def read_linkage(lines: DataFrame, layout: Layout, zone: str = "rums",
+                 key: tuple[str, ...] = ("finess", "cle_rsa", "annee", "mois")) -> DataFrame:
+    """One row per unit record of every valid linkage record."""
+    records, _ = decode_records(lines, layout)
+    return explode_zone(records, zone, list(key))
