@@ -18,10 +18,9 @@ Prefixes are case-sensitive on codes as delivered; a NULL duration or age
 fails a bound on it.
 
 Plan: stays are first narrowed by the stay-level criteria of the spec (or of
-any spec of a batch), which reach the Parquet scan.  Diagnoses and procedures
-are semi-joined to those candidate stays and gathered into sorted arrays per
-stay (one shuffle each, on the stay key the stays are partitioned by), then
-the array criteria are higher-order ``exists`` tests.  A batch evaluates all
+any spec of a batch), which reach the Parquet scan.  Stay rows, diagnoses and
+procedures are stacked and gathered per stay by one aggregate (one shuffle),
+then the array criteria are higher-order ``exists`` tests.  A batch evaluates all
 its specs in one pass and explodes the names of the cohorts a stay matches.
 """
 
@@ -37,10 +36,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
-from .diagnoses import positioned_diagnoses
-from .stays import unique_stays
+from .lookups import BROADCAST_MAX_ROWS
 
-DIAG_ARRAY = "array<struct<position:int,diag:string>>"
 PREPARED_COLUMNS = ["finess", "cle_rsa", "ghm", "duree", "agean", "diags", "actes"]
 
 
@@ -147,24 +144,54 @@ def prepare(rsa: DataFrame, das: DataFrame, actes: DataFrame,
             stay_filter: Column | None = None) -> DataFrame:
     """One row per stay with ``ghm``, ``duree``, ``agean`` and its child codes as arrays.
 
-    ``diags`` holds ``(position, diag)`` sorted by position then code;
-    ``actes`` holds every procedure code of the stay, repeats kept, sorted.
-    Stays without children get empty arrays, never NULL.  ``stay_filter``
-    (on ``ghm``, ``duree``, ``agean``) narrows the stays before any child row
-    is shuffled.
+    ``diags`` holds the distinct ``(position, diag)`` pairs (principal 1,
+    related 2, associated 5) sorted by position then code; ``actes`` holds
+    every procedure code of the stay, repeats kept, sorted.  Stays without
+    children get empty arrays, never NULL.  ``stay_filter`` (on ``ghm``,
+    ``duree``, ``agean``) narrows the stays; it is pushed into the stay scan.
+
+    The stay rows, associated diagnoses and procedures are stacked and
+    gathered by one aggregate on the stay key: a single shuffle, with a
+    map-side partial step that collapses stay copies and repeated diagnoses.
+    Child rows of keys without a (selected) stay are dropped after it.
     """
-    stays = unique_stays(rsa, ["ghm", "duree", "agean", "dp", "dr"], where=stay_filter)
-    diags = (positioned_diagnoses(stays, das)
-             .groupBy(*STAY_KEY)
-             .agg(F.sort_array(F.collect_list(F.struct("position", "diag"))).alias("diags")))
-    procs = (actes.select(*STAY_KEY, "cdccam")
-             .join(stays.select(*STAY_KEY), STAY_KEY, "left_semi")
-             .groupBy(*STAY_KEY)
-             .agg(F.sort_array(F.collect_list("cdccam")).alias("actes")))
-    return (stays.join(diags, STAY_KEY, "left").join(procs, STAY_KEY, "left")
-            .select(*STAY_KEY, "ghm", "duree", "agean",
-                    F.coalesce("diags", F.array().cast(DIAG_ARRAY)).alias("diags"),
-                    F.coalesce("actes", F.array().cast("array<string>")).alias("actes")))
+    stays = rsa if stay_filter is None else rsa.where(stay_filter)
+    if stay_filter is not None:
+        # A selective spec leaves few candidate stays: when their count is
+        # under the broadcast bound, child rows of other stays are dropped
+        # map-side, before the shuffle.
+        candidates = stays.select(*STAY_KEY)
+        if candidates.count() <= BROADCAST_MAX_ROWS:
+            das = das.join(F.broadcast(candidates), STAY_KEY, "left_semi")
+            actes = actes.join(F.broadcast(candidates), STAY_KEY, "left_semi")
+    diag_t = "struct<position:int,diag:string>"
+    none_diag, none_str, none_int = F.lit(None).cast(diag_t), F.lit(None).cast("string"), F.lit(None).cast("int")
+    stay_rows = stays.select(*STAY_KEY, F.lit(True).alias("_stay"), "ghm", "duree", "agean", "dp", "dr",
+                             none_diag.alias("_das"), none_str.alias("_acte"))
+    das_rows = das.where(F.col("diag").isNotNull() & (F.col("diag") != "")).select(
+        *STAY_KEY, F.lit(None).cast("boolean").alias("_stay"), none_str.alias("ghm"),
+        none_int.alias("duree"), none_int.alias("agean"), none_str.alias("dp"), none_str.alias("dr"),
+        F.struct(F.lit(5).alias("position"), F.col("diag").alias("diag")).alias("_das"),
+        none_str.alias("_acte"))
+    acte_rows = actes.select(
+        *STAY_KEY, F.lit(None).cast("boolean").alias("_stay"), none_str.alias("ghm"),
+        none_int.alias("duree"), none_int.alias("agean"), none_str.alias("dp"), none_str.alias("dr"),
+        none_diag.alias("_das"), F.col("cdccam").alias("_acte"))
+    grouped = (stay_rows.unionByName(das_rows).unionByName(acte_rows)
+               .groupBy(*STAY_KEY)
+               .agg(F.max("_stay").alias("_stay"), F.max("ghm").alias("ghm"), F.max("duree").alias("duree"),
+                    F.max("agean").alias("agean"), F.max("dp").alias("dp"), F.max("dr").alias("dr"),
+                    F.collect_set("_das").alias("_das"), F.collect_list("_acte").alias("_actes"))
+               .where(F.col("_stay")))
+
+    def own(pos: int, c: str) -> Column:
+        return F.when(F.col(c).isNotNull() & (F.col(c) != ""),
+                      F.struct(F.lit(pos).alias("position"), F.col(c).alias("diag")))
+
+    diags = F.sort_array(F.array_distinct(F.concat(
+        F.array_compact(F.array(own(1, "dp"), own(2, "dr"))), F.col("_das"))))
+    return grouped.select(*STAY_KEY, "ghm", "duree", "agean", diags.alias("diags"),
+                          F.sort_array("_actes").alias("actes"))
 
 
 def select_cohort(rsa: DataFrame, das: DataFrame, actes: DataFrame,
