@@ -139,3 +139,31 @@ def case_group_labels(rsa: DataFrame, ghm_groups: DataFrame) -> DataFrame:
                                .select("ghm", "anseqta", "domaine", "libelle"), source=ghm_groups)
     return counts.join(groups, ["ghm", "anseqta"], "left").select(
         "ghm", "anseqta", "n", "domaine", "libelle")
+
+
+def grouping_errors_by_facility(leg_text: DataFrame) -> DataFrame:
+    """The grouping error table per facility: occurrences and distinct stays per code."""
+    lines = leg_text.dropDuplicates(["fichier", "ligne"])
+    errors, _ = parse_error_lines(lines)
+    return (errors.groupBy("finess", "eg")
+            .agg(F.count(F.lit(1)).alias("nb_erreurs"),
+                 F.count_distinct("cle_rsa").alias("nb_sejours")))
+
+
+def drug_cost_by_facility(med: DataFrame) -> DataFrame:
+    """Drug spending per facility and drug code.
+
+    ``quantite`` is summed with returns (negative quantities) netted;
+    ``montant`` is the sum of quantity times unit price over lines with a
+    price, computed in decimals (the price read to 1/10000) so that the total
+    does not depend on the order of the lines, then rounded half-up to the
+    cent; lines without a price are counted apart.
+    """
+    priced = F.col("prix_unitaire").isNotNull()
+    price = F.col("prix_unitaire").cast("decimal(18,4)")
+    return (med.groupBy("finess", "ucd")
+            .agg(F.count(F.lit(1)).alias("n_lignes"),
+                 F.sum("quantite").cast("long").alias("quantite"),
+                 F.round(F.coalesce(F.sum(F.when(priced, F.col("quantite") * price)),
+                                    F.lit(0)), 2).cast("decimal(24,2)").alias("montant"),
+                 count_true(~priced).alias("n_sans_prix")))

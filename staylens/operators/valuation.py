@@ -142,3 +142,25 @@ def revenue_by_component(valuation: DataFrame) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(c).alias("component"), F.col(c).alias("amount"))
                      for c in COMPONENTS])
     return sums.select(F.inline(rows))
+
+
+def length_of_stay_bounds(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:
+    """Stays per tariff group and year against the tariff's length-of-stay bounds.
+
+    A stay below ``borne_basse`` nights or above ``borne_haute`` nights is
+    the basis of the short- and long-stay adjustments of its tariff.  Stays
+    of a group without a tariff, or with a NULL duration, count in
+    ``n_hors_tarif``.
+    """
+    stays = unique_stays(rsa, ["noghs", "anseqta", "duree"])
+    bounds = checked_broadcast(tariff_dedup(tarifs_ghs).select(
+        F.col("ghs").alias("noghs"), "anseqta", "borne_basse", "borne_haute"), source=tarifs_ghs)
+    d, lo, hi = F.col("duree"), F.col("borne_basse"), F.col("borne_haute")
+    priced = lo.isNotNull() & d.isNotNull()
+    return (stays.join(bounds, ["noghs", "anseqta"], "left")
+            .groupBy("anseqta", "noghs")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count_if(priced & (d < lo)).alias("n_sous_borne_basse"),
+                 F.count_if(priced & (d >= lo) & (d <= hi)).alias("n_entre_bornes"),
+                 F.count_if(priced & (d > hi)).alias("n_sur_borne_haute"),
+                 F.count_if(~priced).alias("n_hors_tarif")))

@@ -84,3 +84,13 @@ def case_group_labels(spark: SparkSession, root: str) -> DataFrame:
     """Stays per case group and tariff year with the case-group hierarchy."""
     return R.case_group_labels(read_table(spark, root, "rsa"),
                                read_table(spark, root, "ghm_groups"))
+
+
+def grouping_errors_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences and distinct stays per facility and grouping error code."""
+    return R.grouping_errors_by_facility(read_table(spark, root, "leg_text"))
+
+
+def drug_cost_by_facility(spark: SparkSession, root: str) -> DataFrame:
+    """Drug lines, net quantity and amount per facility and drug code."""
+    return R.drug_cost_by_facility(read_table(spark, root, "med"))

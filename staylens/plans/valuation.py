@@ -64,3 +64,8 @@ def valuation_by_facility(spark: SparkSession, root: str) -> DataFrame:
 def revenue_by_component(spark: SparkSession, root: str) -> DataFrame:
     """Revenue of valued stays per component."""
     return V.revenue_by_component(valuation_frame(spark, root))
+
+
+def length_of_stay_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Stays per tariff group below, within and above the tariff's length-of-stay bounds."""
+    return V.length_of_stay_bounds(read_table(spark, root, "rsa"), read_table(spark, root, "tarifs_ghs"))

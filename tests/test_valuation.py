@@ -10,7 +10,7 @@ from .helpers import assert_same_rows
 
 QUERIES = ["tariff_dedup", "supplement_rates", "stay_pricing", "billing_status",
            "stay_valuation", "valuation_by_status", "valuation_by_facility",
-           "revenue_by_component"]
+           "revenue_by_component", "length_of_stay_bounds"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
@@ -43,3 +43,8 @@ def test_coefficient_scales_and_rounds(spark):
         base = one[(r.finess, r.cle_rsa)].base
         assert r.base == (base * Decimal("0.5")).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         assert r.total == r.base + r.supp_nn1 + r.supp_nn2 + r.supp_nn3
+
+
+def test_bounds_partition_the_stays(spark):
+    for r in VP.length_of_stay_bounds(spark, data_dir("odd")).collect():
+        assert r.n == r.n_sous_borne_basse + r.n_entre_bornes + r.n_sur_borne_haute + r.n_hors_tarif
