@@ -21,6 +21,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    # Target size of a shuffle partition after coalescing, and of a scan split.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
@@ -32,8 +35,11 @@ def build_session(master: str | None = None, app_name: str = "staylens",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    ``shuffle_partitions`` should be sized so that one shuffle partition holds
-    roughly 100-200 MB at the target scale; AQE then coalesces small ones.
+    ``shuffle_partitions`` is the number of partitions a shuffle starts with:
+    size it so one partition holds at most a few hundred MB of the largest
+    shuffle at the target scale (for example the stay and procedure tables
+    divided by 128 MB); adaptive execution then coalesces small partitions
+    to the advisory size and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

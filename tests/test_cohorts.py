@@ -1,6 +1,6 @@
 import pytest
 
-from staylens.operators.cohorts import CohortSpec, run_cohorts, select_cohort
+from staylens.operators.cohorts import CohortSpec, select_cohort
 from staylens.plans import cohorts as CP
 from staylens.plans import ingest
 from staylens.plans.reference_sql import sql_text
