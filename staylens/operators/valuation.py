@@ -105,6 +105,17 @@ def _with_billing(stays: DataFrame, ano: DataFrame) -> DataFrame:
     return stays.join(latest, STAY_KEY, "left")
 
 
+def stay_inputs(rsa: DataFrame) -> DataFrame:
+    """The stay columns valuation reads, one row per stay."""
+    cols = list(dict.fromkeys(PRICING_INPUTS + STATUS_INPUTS))
+    return unique_stays(rsa, cols).select(*STAY_KEY, *cols)
+
+
+def billing_inputs(ano: DataFrame) -> DataFrame:
+    """The billing columns valuation reads: the latest record of each stay."""
+    return latest_billing(ano).select(*STAY_KEY, "factam", "code_retour", "recu_le", "n_envois")
+
+
 def billing_status(rsa: DataFrame, ano: DataFrame) -> DataFrame:
     """Each stay's valuation status from its codes and latest billing record."""
     stays = _with_billing(unique_stays(rsa, STATUS_INPUTS), ano)

@@ -69,3 +69,13 @@ def revenue_by_component(spark: SparkSession, root: str) -> DataFrame:
 def length_of_stay_bounds(spark: SparkSession, root: str) -> DataFrame:
     """Stays per tariff group below, within and above the tariff's length-of-stay bounds."""
     return V.length_of_stay_bounds(read_table(spark, root, "rsa"), read_table(spark, root, "tarifs_ghs"))
+
+
+def valuation_stay_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Stay inputs of the valuation: tariff group and year, supplements, status codes."""
+    return V.stay_inputs(read_table(spark, root, "rsa"))
+
+
+def valuation_billing_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Billing inputs of the valuation: each stay's latest billing record."""
+    return V.billing_inputs(read_table(spark, root, "ano"))

@@ -30,7 +30,8 @@ def read_code_list_csv(spark: SparkSession, paths: str | Sequence[str], columns:
     """Read ``;`` code-list files with a declared all-string schema.
 
     ``year_pattern`` is a regular expression with one group that extracts
-    the list year from each file's name (for example ``r"_(\\d{4})\\.csv$"``);
+    the list year from each file's path (for example ``r"_(\\d{4})\\.csv$"``
+    for one file per year, or ``r"_(\\d{4})/"`` for one folder per year);
     the year becomes column ``anseqta``.  Fields are trimmed and ``NA`` is
     read as NULL.
     """
@@ -41,5 +42,5 @@ def read_code_list_csv(spark: SparkSession, paths: str | Sequence[str], columns:
           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
           .csv(list(paths) if not isinstance(paths, str) else paths))
     if year_pattern:
-        df = df.withColumn("anseqta", F.regexp_extract(F.col("_metadata.file_name"), year_pattern, 1))
+        df = df.withColumn("anseqta", F.regexp_extract(F.col("_metadata.file_path"), year_pattern, 1))
     return df

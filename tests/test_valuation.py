@@ -10,7 +10,8 @@ from .helpers import assert_same_rows
 
 QUERIES = ["tariff_dedup", "supplement_rates", "stay_pricing", "billing_status",
            "stay_valuation", "valuation_by_status", "valuation_by_facility",
-           "revenue_by_component", "length_of_stay_bounds"]
+           "revenue_by_component", "length_of_stay_bounds", "valuation_stay_inputs",
+           "valuation_billing_inputs"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
