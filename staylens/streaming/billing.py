@@ -22,7 +22,10 @@ Plan:
   restarts neither lose nor double count records.
 
 State and progress live in the checkpoint folder, which must be on storage
-shared by the cluster.
+shared by the cluster.  The deduplication state grows with the number of
+distinct records, so unless the session already chose a state store the
+stream uses the RocksDB one, which keeps state on local disk instead of the
+executor heap (the choice is recorded in the checkpoint at the first start).
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ from ..operators.billing import OUTPUT, winner_struct
 from ..sources.schemas import ANO, STAY_KEY
 
 SNAPSHOT_COLUMN = "batch_id"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def billing_updates(records: DataFrame) -> DataFrame:
@@ -75,6 +80,8 @@ def run_latest_billing_stream(spark: SparkSession, source_dir: str, sink: str, c
     With ``available_now`` the query processes every file present and stops;
     otherwise it keeps running on a processing-time trigger.
     """
+    if not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE_STORE)
     reader = spark.readStream.schema(ANO)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
