@@ -54,8 +54,9 @@ def _measures():
         count_true(c("rsacmd") == "28"),
         sum_where("nbseance", c("rsacmd") == "28"),
         count_true(zero_night),
-        # Measure 8 is computed as the original table defines it; its
-        # author flags this definition as doubtful and gives no other.
+        # Measure 8 follows the table row's definition exactly (zero-night
+        # stays with severity J or T), although that definition is known to
+        # be doubtful and no corrected one is published.
         count_true(zero_night & in_set("rsacompx", ["J", "T"])),
         count_true((c("duree") > 0) & not_error),
         sum_where("duree", not_error),

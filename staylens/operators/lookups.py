@@ -1,4 +1,4 @@
-"""Reference tables (tariffs, supplements, procedure labels, case-group groupings)
+"""Lookup tables (tariffs, supplements, procedure labels, case-group groupings)
 and the size-checked broadcast used to join them to fact tables.
 
 Lookups are nomenclatures whose size does not grow with activity, but the

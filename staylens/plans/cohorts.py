@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import cohorts as C
 from ..sources.tables import read_table
 
-# The workshop's ad hoc example: obesity as an associated diagnosis, day
+# An ad hoc example: obesity as an associated diagnosis, day
 # sessions, ages 59 to 89, no cancer diagnosis.
 ADHOC_EXAMPLE = {"diags": ["E66"], "positions_diags": [5], "dureemax": 0, "ghm": ["28Z"],
                  "agemin": 59, "agemax": 89, "diags_exclus": ["C"]}

@@ -1,4 +1,4 @@
-"""Reference SQL of the queries that SQL can state exactly.
+"""SQL statements of the queries whose result SQL can state exactly.
 
 Each ``<query>.sql`` file in this folder computes the same rows as the query
 of that name, over views named after the store's tables.  They serve as

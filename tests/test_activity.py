@@ -1,7 +1,7 @@
 import pytest
 
 from staylens.plans import reports
-from staylens.plans.reference_sql import sql_text
+from staylens.plans.query_sql import sql_text
 
 from .conftest import data_dir
 from .helpers import assert_same_rows

@@ -3,7 +3,7 @@ import pytest
 from staylens.operators.cohorts import CohortSpec, select_cohort
 from staylens.plans import cohorts as CP
 from staylens.plans import ingest
-from staylens.plans.reference_sql import sql_text
+from staylens.plans.query_sql import sql_text
 
 from .conftest import data_dir
 from .helpers import assert_same_rows

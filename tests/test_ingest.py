@@ -5,7 +5,7 @@ import pytest
 from staylens.operators import ingest as I
 from staylens.plans import ingest as IP
 from staylens.plans import sources as SP
-from staylens.plans.reference_sql import sql_text
+from staylens.plans.query_sql import sql_text
 from staylens.sources.schemas import RSA
 
 from .conftest import data_dir

@@ -1,7 +1,7 @@
 import os
 
 from staylens.plans.merge import merge_extracts, read_store
-from staylens.plans.reference_sql import sql_text
+from staylens.plans.query_sql import sql_text
 from staylens.sources.schemas import RSA
 
 from .conftest import data_dir

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 
 from staylens.plans import ingest, valuation as VP
-from staylens.plans.reference_sql import sql_text
+from staylens.plans.query_sql import sql_text
 
 from .conftest import data_dir
 from .helpers import assert_same_rows
