@@ -9,18 +9,17 @@ groups: A excludes excluded stays; B excludes excluded stays and stays of
 group A; C excludes group A only, so excluded stays and group B stays may
 still count in C.
 
-Plan, reading each table once:
-
-1. Procedures are joined to all code lists at once (a size-checked
-   broadcast of the lists) and reduced to the set of ``list:year`` tags per
-   stay; only matching rows reach that aggregate, whose array holds at most
-   one tag per list and year.
-2. Unit passages are reduced to the stays having a '07' unit.
-3. Both are left-joined to the deduplicated stays on the stay key.  The
-   stays are already hash-partitioned on that key by the deduplication, so
-   the joins do not shuffle the stays again.
-4. All flags, exclusions and precedence are one projection; the class
-   memberships are an ``explode`` of the true ones.
+Plan, reading each table once and shuffling once (see :func:`classify`):
+
+1. Each stay row gets every code flag as a nullable boolean.
+2. Procedures are joined to all code lists at once (a size-checked
+   broadcast of the lists); each matching row becomes one boolean per list
+   and year.  Unit passages with a '07' type become a boolean too.
+3. The three kinds of rows are stacked and reduced per stay by one
+   hash aggregate of ``max`` over booleans, whose map-side partial step
+   collapses stay copies and repeated procedures before the shuffle.
+4. Exclusions and precedence are one projection; the class memberships
+   are an ``explode`` of the true ones.
 
 Flag rules follow the published three-valued logic: a comparison on a NULL
 code is unknown, a stay with an unknown flag in a group is absent from that
@@ -190,11 +189,6 @@ def _with_tags(stays: DataFrame, actes: DataFrame, ipa_lists: DataFrame) -> Data
     return stays.join(procedure_tags(actes, ipa_lists), STAY_KEY, "left")
 
 
-def _hit(cls: str) -> F.Column:
-    tag = F.concat(F.lit(cls + ":"), F.col("anseqta"))
-    return F.coalesce(F.array_contains(F.col("tags"), tag), F.lit(False))
-
-
 def _has_exception() -> F.Column:
     return F.coalesce(F.array_contains(F.col("tags"), F.lit(EXCEPTION_TAG)), F.lit(False))
 
@@ -251,31 +245,72 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     Output columns: the stay key, ``excluded``, ``in_group_a``, and one
     boolean ``member_<class>`` per class with a rule, true when the stay
     counts in that class after the group precedence rules.
+
+    Every stay-level flag is computed on the stay rows before any shuffle,
+    as a nullable boolean (NULL meaning unknown).  Stay rows, listed
+    procedures and '07' units are then stacked and reduced by one aggregate
+    on the stay key taking the ``max`` of each flag: rows of the other kinds
+    carry NULL, which ``max`` ignores, so an unknown stay flag stays unknown.
+    All buffers are booleans, so the aggregate is hash-based with a map-side
+    partial step, and the whole classification shuffles once.
     """
-    stays = stays_for_classification(rsa)
-    df = (_with_tags(stays, actes, ipa_lists)
-          .join(unit07_stays(rsa_um), STAY_KEY, "left"))
     fa, fb, fc = a_flags(), b_flags(), c_flags()
-    excl = exclusion_by_code() | (is_eq("nbrum", 1) & F.coalesce(F.col("has_unit07"), F.lit(False)))
-    in_a = _group_gate(fa)
-    keep_b_codes = _group_gate(fb) & ~(F.coalesce(fb["groupe_b_3"], F.lit(False)) & _has_exception())
-    gate_c = _group_gate(fc)
+    stay_flags = {**fa, **fb, **fc, "_excl_code": exclusion_by_code(), "_one_unit": is_eq("nbrum", 1)}
+    stay_flags.update({f"_year_{y}": F.col("anseqta") == F.lit(y) for y in ANNEX_YEARS})
+    tag_names = [EXCEPTION_TAG] + [f"{cls}:{y}" for cls in PROCEDURE_CLASSES for y in ANNEX_YEARS]
+    tag_cols = {f"_tag_{i}": t for i, t in enumerate(tag_names)}
+    bool_null = F.lit(None).cast("boolean")
+    every = [*stay_flags, *tag_cols, "_unit07", "_stay"]
+
+    def row(values: dict[str, F.Column]) -> list[F.Column]:
+        return [*STAY_KEY, *[values.get(c, bool_null).alias(c) for c in every]]
+
+    stays = rsa.select(*row({**stay_flags, "_stay": F.lit(True)}))
+    tags = checked_broadcast(code_list_tags(ipa_lists), source=ipa_lists,
+                             fanout=len(SPECIALTIES) + 1)
+    hits = (actes.select(*STAY_KEY, "cdccam").join(tags, F.col("cdccam") == tags.code)
+            .select(*row({c: F.col("tag") == F.lit(t) for c, t in tag_cols.items()})))
+    units = rsa_um.where(prefix("typaut1", "07")).select(*row({"_unit07": F.lit(True)}))
+    per_stay = (stays.unionByName(hits).unionByName(units)
+                .groupBy(*STAY_KEY).agg(*[F.max(c).alias(c) for c in every])
+                .where(F.col("_stay")))
+
+    def flag(c: str) -> F.Column:
+        return F.col(c)
+
+    def has(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(False))
+
+    def hit(cls: str) -> F.Column:
+        out = F.lit(False)
+        for y in ANNEX_YEARS:
+            i = tag_names.index(f"{cls}:{y}")
+            out = out | (has(f"_year_{y}") & has(f"_tag_{i}"))
+        return out
+
+    excl = has("_excl_code") | (has("_one_unit") & has("_unit07"))
+    in_a = _group_gate({k: flag(k) for k in fa})
+    keep_b_codes = (_group_gate({k: flag(k) for k in fb})
+                    & ~(has("groupe_b_3") & has(f"_tag_{tag_names.index(EXCEPTION_TAG)}")))
+    gate_c = _group_gate({k: flag(k) for k in fc})
+    df = per_stay.select(*STAY_KEY, excl.alias("excluded"), in_a.alias("in_group_a"),
+                         keep_b_codes.alias("_keep_b"), gate_c.alias("_gate_c"),
+                         *[F.col(c) for c in [*fa, *fb, *fc]],
+                         *[hit(c).alias(f"_hit_{c}") for c in PROCEDURE_CLASSES])
     not_ab = ~F.col("excluded") & ~F.col("in_group_a")
     members = {}
-    for k, v in fa.items():
-        members[k] = F.col("in_group_a") & ~F.col("excluded") & F.coalesce(v, F.lit(False))
-    for k, v in fb.items():
-        members[k] = keep_b_codes & not_ab & F.coalesce(v, F.lit(False))
-    members["groupe_b_2"] = _hit("groupe_b_2") & not_ab
-    members["groupe_b_5"] = _hit("groupe_b_5") & not_ab
-    for k, v in fc.items():
-        members[k] = gate_c & ~F.col("in_group_a") & F.coalesce(v, F.lit(False))
-    members["groupe_c_76"] = _hit("groupe_c_76") & ~F.col("in_group_a")
+    for k in fa:
+        members[k] = F.col("in_group_a") & ~F.col("excluded") & has(k)
+    for k in fb:
+        members[k] = F.col("_keep_b") & not_ab & has(k)
+    members["groupe_b_2"] = F.col("_hit_groupe_b_2") & not_ab
+    members["groupe_b_5"] = F.col("_hit_groupe_b_5") & not_ab
+    for k in fc:
+        members[k] = F.col("_gate_c") & ~F.col("in_group_a") & has(k)
+    members["groupe_c_76"] = F.col("_hit_groupe_c_76") & ~F.col("in_group_a")
     ordered = [v for v, _ in CLASS_LABELS if v in members]
-    return (df.select(*STAY_KEY, excl.alias("excluded"), in_a.alias("in_group_a"),
-                      "tags", "anseqta", *[c for c in STAY_COLUMNS if c != "anseqta"])
-            .select(*STAY_KEY, "excluded", "in_group_a",
-                    *[members[v].alias(f"member_{v}") for v in ordered]))
+    return df.select(*STAY_KEY, "excluded", "in_group_a",
+                     *[members[v].alias(f"member_{v}") for v in ordered])
 
 
 def memberships(classified: DataFrame) -> DataFrame:
