@@ -2,23 +2,33 @@
 
 Extracts ``(finess, annee, mois)`` are merged in increasing ``(annee, mois)``.
 A stay delivered again in a later extract replaces its earlier row; rows
-with a NULL key are not stored.  Each step keeps, per stay, the row of the
-greatest ``(annee, mois)``, so merging is idempotent (re-merging an extract
-changes nothing) and an extract older than the stored row never overwrites it.
+with a NULL key are not stored; exact copies count once.
 
-Layout under ``store``:
+The store is a log of merged extracts plus a manifest:
 
-* ``version=<v>/`` a full snapshot of the store after step ``v``;
-* ``_merged/version=<v>/`` the extracts merged by step ``v`` (the manifest).
+* ``extracts/annee=<a>/mois=<m>/finess=<f>/`` the rows of one merged extract;
+* ``_merged/version=<v>/`` the extracts recorded by step ``v``.
 
-A step writes its snapshot, then its manifest entry.  A run first reads the
-manifest, so a stopped run resumes at the first extract not yet recorded, and
-a step interrupted before its manifest entry is redone with the same result.
-All extracts of one period are merged in one step: facilities never share a
-stay key, so this equals merging them one after another.
+A step writes the rows of its extracts and nothing else: each extract goes
+to its own partition folder with dynamic partition overwrite, so the cost of
+a step grows with the extracts it merges, not with the store, and merging an
+extract again replaces its folder with the same rows (idempotent).  Then the
+step appends its manifest entry.  A run first reads the manifest, so a
+stopped run resumes at the first extract not yet recorded; a step stopped
+before its manifest entry is redone with the same result.
+
+Reading the store applies the upserts: per stay, the row of the greatest
+``(annee, mois)`` among recorded extracts (one aggregate on the stay key,
+whose map-side step collapses copies before the shuffle).  This equals
+upserting the extracts one after another in increasing order, and an extract
+older than a stay's stored row never overwrites it.  ``compact_store`` writes
+that result as a snapshot, so frequent readers scan one row per stay; reads
+then combine the newest snapshot with the extracts recorded after it.
 
-The list of extracts is collected to the driver: it has one row per facility
-and month, not per stay.
+All extracts of one period are merged in one step: facilities never share a
+stay key, so this equals merging them one after another.  The extract list
+and the manifest are collected to the driver: one row per facility and
+month, not per stay.
 """
 
 from __future__ import annotations
@@ -35,7 +45,10 @@ from ..sources.schemas import RSA, STAY_KEY
 from ..sources.tables import read_table
 
 EXTRACT = ["finess", "annee", "mois"]
+LOG = "extracts"
 MANIFEST = "_merged"
+SNAPSHOTS = "_snapshots"
+MANIFEST_SCHEMA = "finess string, annee int, mois int, version int"
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -48,7 +61,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def merged_extracts(spark: SparkSession, store: str) -> DataFrame | None:
     """The manifest: ``(finess, annee, mois, version)`` of every merged extract."""
-    return _read_or_none(spark, os.path.join(store, MANIFEST))
+    return _read_or_none(spark, os.path.join(store, MANIFEST), MANIFEST_SCHEMA)
 
 
 def latest_per_stay(rows: DataFrame) -> DataFrame:
@@ -59,11 +72,23 @@ def latest_per_stay(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*STAY_KEY).agg(best).select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def merge_step(store_rows: DataFrame | None, incoming: DataFrame) -> DataFrame:
+def append_extracts(incoming: DataFrame, store: str) -> None:
+    """Write the keyed rows of ``incoming`` into the log, one folder per extract.
+
+    Only the folders of extracts present in ``incoming`` are replaced.  Rows
+    are first clustered by extract (a shuffle of the incoming rows only), so
+    a task writes whole extract folders instead of every task writing a small
+    file into every folder; adaptive execution splits a large extract over
+    several tasks.
+    """
     rows = incoming.where(F.col("finess").isNotNull() & F.col("cle_rsa").isNotNull())
-    if store_rows is not None:
-        rows = store_rows.unionByName(rows)
-    return latest_per_stay(rows)
+    (rows.hint("rebalance", *EXTRACT).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("annee", "mois", "finess").parquet(os.path.join(store, LOG)))
+
+
+def _record(spark: SparkSession, store: str, batch: list[tuple], version: int) -> None:
+    (spark.createDataFrame([(*e, version) for e in batch], MANIFEST_SCHEMA)
+     .write.mode("overwrite").parquet(os.path.join(store, MANIFEST, f"version={version}")))
 
 
 def merge_extracts(spark: SparkSession, rsa: DataFrame, store: str,
@@ -85,32 +110,59 @@ def merge_extracts(spark: SparkSession, rsa: DataFrame, store: str,
     pending = sorted((e for e in extracts if e not in done or e in forced),
                      key=lambda e: (e[1], e[2], e[0]))
     periods = sorted({(e[1], e[2]) for e in pending})
-    steps = 0
-    for annee, mois in periods:
-        if max_steps is not None and steps >= max_steps:
+    for step, (annee, mois) in enumerate(periods):
+        if max_steps is not None and step >= max_steps:
             break
         batch = [e for e in pending if (e[1], e[2]) == (annee, mois)]
-        incoming = rsa.where((F.col("annee") == annee) & (F.col("mois") == mois)
-                             & F.col("finess").isin([e[0] for e in batch]))
-        current = (None if version < 0 else
-                   spark.read.schema(rsa.schema).parquet(os.path.join(store, f"version={version}")))
+        append_extracts(rsa.where((F.col("annee") == annee) & (F.col("mois") == mois)
+                                  & F.col("finess").isin([e[0] for e in batch])), store)
         version += 1
-        merge_step(current, incoming).write.mode("overwrite").parquet(
-            os.path.join(store, f"version={version}"))
-        (spark.createDataFrame(batch, "finess string, annee int, mois int")
-         .withColumn("version", F.lit(version))
-         .write.mode("overwrite").parquet(os.path.join(store, MANIFEST, f"version={version}")))
-        steps += 1
+        _record(spark, store, batch, version)
     return read_store(spark, store)
 
 
+def _snapshot(spark: SparkSession, store: str) -> tuple[DataFrame, int] | None:
+    """The newest snapshot and the manifest version it covers, if any."""
+    marks = _read_or_none(spark, os.path.join(store, SNAPSHOTS, "_covers"), "version int")
+    if marks is None:
+        return None
+    covered = marks.agg(F.max("version")).first()[0]
+    if covered is None:
+        return None
+    rows = spark.read.schema(RSA).parquet(os.path.join(store, SNAPSHOTS, f"version={covered}"))
+    return rows, covered
+
+
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The newest snapshot of the store (empty before the first merge)."""
+    """The merged store: one row per stay, from the recorded extracts (empty before any)."""
     manifest = merged_extracts(spark, store)
     if manifest is None:
         return spark.createDataFrame([], RSA)
+    snap = _snapshot(spark, store)
+    recorded = manifest if snap is None else manifest.where(F.col("version") > snap[1])
+    log = spark.read.schema(RSA).parquet(os.path.join(store, LOG))
+    rows = log.join(recorded.select(*EXTRACT).distinct(), EXTRACT, "left_semi")
+    if snap is not None:
+        rows = snap[0].unionByName(rows)
+    return latest_per_stay(rows.select(*RSA.fieldNames()))
+
+
+def compact_store(spark: SparkSession, store: str) -> DataFrame:
+    """Write the merged store as a snapshot covering the manifest's newest version.
+
+    Later reads start from it and add only extracts recorded afterwards.  A
+    snapshot is written before its mark, so a stopped compaction leaves the
+    previous one in use.
+    """
+    manifest = merged_extracts(spark, store)
+    if manifest is None:
+        return read_store(spark, store)
     newest = manifest.agg(F.max("version")).first()[0]
-    return spark.read.schema(RSA).parquet(os.path.join(store, f"version={newest}"))
+    read_store(spark, store).write.mode("overwrite").parquet(
+        os.path.join(store, SNAPSHOTS, f"version={newest}"))
+    (spark.createDataFrame([(newest,)], "version int").write.mode("append")
+     .parquet(os.path.join(store, SNAPSHOTS, "_covers")))
+    return read_store(spark, store)
 
 
 def incremental_extract_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import os
 
-from staylens.plans.merge import merge_extracts, read_store
+from staylens.plans.merge import compact_store, merge_extracts, read_store
 from staylens.plans.query_sql import sql_text
 from staylens.sources.schemas import RSA
 
@@ -42,3 +42,37 @@ def test_later_extract_replaces_earlier_row(spark, tmp_out):
     rows = [tuple(d[f.name] for f in RSA.fields) for d in (first, second, keyless)]
     out = merge_extracts(spark, spark.createDataFrame(rows, RSA), os.path.join(tmp_out, "s")).collect()
     assert [(r.mois, r.duree) for r in out] == [(2, 4)]
+
+
+def _files(path):
+    found = {}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                full = os.path.join(folder, name)
+                found[full] = os.stat(full).st_mtime_ns
+    return found
+
+
+def test_rerun_rewrites_only_its_own_extract(spark, tmp_out):
+    rsa = _rsa(spark)
+    path = os.path.join(tmp_out, "store")
+    merge_extracts(spark, rsa, path)
+    before = _files(os.path.join(path, "extracts"))
+    one = rsa.select("finess", "annee", "mois").orderBy("annee", "mois", "finess").first()
+    merge_extracts(spark, rsa, path, force=[tuple(one)])
+    after = _files(os.path.join(path, "extracts"))
+    folder = os.path.join(path, "extracts", f"annee={one.annee}", f"mois={one.mois}",
+                          f"finess={one.finess}")
+    untouched = {f: t for f, t in before.items() if not f.startswith(folder + os.sep)}
+    assert untouched and all(after.get(f) == t for f, t in untouched.items())
+
+
+def test_compacted_store_then_later_extracts(spark, tmp_out):
+    rsa = _rsa(spark)
+    full = sorted(tuple(r) for r in merge_extracts(spark, rsa, os.path.join(tmp_out, "a")).collect())
+    path = os.path.join(tmp_out, "b")
+    merge_extracts(spark, rsa, path, max_steps=5)
+    compact_store(spark, path)
+    merge_extracts(spark, rsa, path)
+    assert sorted(tuple(r) for r in read_store(spark, path).collect()) == full
