@@ -15,11 +15,16 @@ Plan:
   count of distinct records.  A late record that is older than the stored
   one loses the ``max``, so it never replaces a newer record.
 * Update mode emits, per micro-batch, the absolute current row of every stay
-  the batch touched.  ``foreachBatch`` upserts them into the latest-record
-  table: snapshot ``b`` is snapshot ``b - 1`` minus the touched stays plus
-  their new rows.  Micro-batch ids are consecutive and a batch's content is
-  fixed by the checkpoint, so a replayed batch rewrites the same snapshot:
-  restarts neither lose nor double count records.
+  the batch touched.  ``foreachBatch`` writes exactly those rows to the
+  change folder ``batch_id=<b>`` of the sink, so a micro-batch costs what it
+  touched, not the size of the table.  Micro-batch ids increase and a
+  batch's content is fixed by the checkpoint, so a replayed batch rewrites
+  the same folder with the same rows: restarts neither lose nor double count
+  records.
+* The latest-record table is the upsert of the changes in batch order: per
+  stay, the row of the greatest ``batch_id`` (one aggregate on the stay key).
+  ``compact_latest_billing`` writes that table as a snapshot; later reads
+  start from the newest snapshot and add only the changes after it.
 
 State and progress live in the checkpoint folder, which must be on storage
 shared by the cluster.  The deduplication state grows with the number of
@@ -32,13 +37,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators.billing import OUTPUT, winner_struct
 from ..sources.schemas import ANO, STAY_KEY
 
 SNAPSHOT_COLUMN = "batch_id"
+CHANGES = "changes"
+SNAPSHOTS = "_snapshots"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -53,23 +62,15 @@ def billing_updates(records: DataFrame) -> DataFrame:
                                     "dt_sortie", "recu_le"]], "n_envois").select(*OUTPUT)
 
 
-def _snapshot_path(sink: str, batch_id: int) -> str:
-    return os.path.join(sink, f"{SNAPSHOT_COLUMN}={batch_id}")
+def _change_path(sink: str, batch_id: int) -> str:
+    return os.path.join(sink, CHANGES, f"{SNAPSHOT_COLUMN}={batch_id}")
 
 
-def upsert_snapshot(sink: str):
-    """A ``foreachBatch`` function that upserts updated stays into the sink's snapshots."""
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        if batch_id == 0:
-            merged = updates
-        else:
-            previous = (spark.read.schema(updates.schema)
-                        .parquet(_snapshot_path(sink, batch_id - 1)))
-            merged = (previous.join(updates.select(*STAY_KEY), STAY_KEY, "left_anti")
-                      .unionByName(updates))
-        merged.write.mode("overwrite").parquet(_snapshot_path(sink, batch_id))
-    return upsert
+def write_changes(sink: str):
+    """A ``foreachBatch`` function writing a micro-batch's updated stays to its change folder."""
+    def write(updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("overwrite").parquet(_change_path(sink, batch_id))
+    return write
 
 
 def run_latest_billing_stream(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
@@ -88,16 +89,73 @@ def run_latest_billing_stream(spark: SparkSession, source_dir: str, sink: str, c
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     writer = (billing_updates(reader.parquet(source_dir)).writeStream
-              .outputMode("update").foreachBatch(upsert_snapshot(sink))
+              .outputMode("update").foreachBatch(write_changes(sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _output_schema(spark: SparkSession):
+    return billing_updates(spark.createDataFrame([], ANO)).schema
+
+
+def _newest_snapshot(spark: SparkSession, sink: str) -> int | None:
+    marks = os.path.join(sink, SNAPSHOTS, "_covers")
+    try:
+        return spark.read.schema("batch_id long").parquet(marks).agg(F.max("batch_id")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def _latest(spark: SparkSession, sink: str, upto: int | None = None) -> DataFrame:
+    """Per stay, its row from the newest change (or snapshot), reading changes up to ``upto``."""
+    schema = _output_schema(spark)
+    covered = _newest_snapshot(spark, sink)
+    try:
+        changes = spark.read.schema(StructType(schema.fields).add(SNAPSHOT_COLUMN, "long")).parquet(
+            os.path.join(sink, CHANGES))
+    except AnalysisException:
+        changes = None
+    parts = []
+    if covered is not None:
+        parts.append(spark.read.schema(schema).parquet(
+            os.path.join(sink, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={covered}"))
+            .withColumn(SNAPSHOT_COLUMN, F.lit(covered).cast("long")))
+    if changes is not None:
+        if covered is not None:
+            changes = changes.where(F.col(SNAPSHOT_COLUMN) > covered)
+        if upto is not None:
+            changes = changes.where(F.col(SNAPSHOT_COLUMN) <= upto)
+        parts.append(changes)
+    if not parts:
+        return spark.createDataFrame([], schema).select(*OUTPUT)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    rest = [c for c in OUTPUT if c not in STAY_KEY]
+    newest = F.max(F.struct(F.col(SNAPSHOT_COLUMN), *[F.col(c) for c in rest])).alias("r")
+    return (rows.groupBy(*STAY_KEY).agg(newest)
+            .select(*STAY_KEY, *[F.col(f"r.{c}").alias(c) for c in rest]).select(*OUTPUT))
+
+
 def read_latest_billing(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest snapshot of the latest-record table."""
-    snaps = spark.read.parquet(sink)
-    newest = snaps.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
-    if newest is None:
-        return spark.createDataFrame([], billing_updates(spark.createDataFrame([], ANO)).schema)
-    return spark.read.parquet(_snapshot_path(sink, newest)).select(*OUTPUT)
+    """The latest-record table: per stay, its row from the newest change (or snapshot)."""
+    return _latest(spark, sink)
+
+
+def compact_latest_billing(spark: SparkSession, sink: str) -> DataFrame:
+    """Write the latest-record table as a snapshot covering the changes written so far.
+
+    The snapshot is written before its mark, so a stopped compaction leaves
+    the previous snapshot in use; changes written meanwhile have greater
+    batch ids and are read after the snapshot.
+    """
+    try:
+        newest = (spark.read.schema("batch_id long").parquet(os.path.join(sink, CHANGES))
+                  .agg(F.max(SNAPSHOT_COLUMN)).first()[0])
+    except AnalysisException:
+        newest = None
+    if newest is not None:
+        _latest(spark, sink, upto=newest).write.mode("overwrite").parquet(
+            os.path.join(sink, SNAPSHOTS, f"{SNAPSHOT_COLUMN}={newest}"))
+        (spark.createDataFrame([(int(newest),)], "batch_id long").write.mode("append")
+         .parquet(os.path.join(sink, SNAPSHOTS, "_covers")))
+    return read_latest_billing(spark, sink)
