@@ -1,9 +1,12 @@
 """Delivery-defect counts per facility and table: copies, orphans, conflicts, missing keys.
 
-Per table, whole rows are first counted by multiplicity (a grouped
-aggregate whose map-side step collapses copies), then the distinct rows are
-left-joined to the stay keys to find orphans, and the counts are summed per
-facility.  The per-table results are stacked into one report.
+Per table, rows are clustered by stay key once; whole rows are then counted
+by multiplicity, distinct rows are left-joined to the stay keys to find
+orphans (rsa: rows per key to find conflicts), and the counts are summed per
+facility.  Grouping by all columns and joining on the stay key both accept
+a partitioning on the stay key, so each table is shuffled once.  No key is
+hot: a stay has a bounded number of rows, whatever the facility's size.
+The per-table results are stacked into one report.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ CHILD_TABLES = ("rsa_um", "actes", "das", "med", "ano")
 
 
 def _table_quality(name: str, df: DataFrame, keys: DataFrame | None) -> DataFrame:
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_mult"))
+    distinct_rows = (df.repartition(*STAY_KEY).groupBy(*df.columns)
+                     .agg(F.count(F.lit(1)).alias("_mult")))
     null_key = F.col("finess").isNull() | F.col("cle_rsa").isNull()
     if keys is None:
         per_key = distinct_rows.groupBy(*STAY_KEY).agg(F.count(F.lit(1)).alias("_variants"))
