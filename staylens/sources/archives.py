@@ -4,14 +4,17 @@ Facilities deliver each month's files as one zip archive named
 ``<finess>.<annee>.<mois>.zip``.  The chosen facilities and periods become a
 glob on the file names, so only those archives are listed and read.  Each
 archive is unpacked inside one task by a ``mapInPandas`` function (Spark has
-no zip reader) that yields the member files' text lines in bounded batches;
-an archive must therefore fit in one task's memory.  Everything after the
+no zip reader).  Members are decompressed and decoded in fixed-size blocks
+and their lines yielded in bounded batches, so a task holds the compressed
+archive (read by Spark's binary file source, from any cluster file system)
+and one block of text, never a whole member.  Everything after the
 unpacking (decoding records, joining, aggregating) is ordinary Spark work on
 the returned lines.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import zipfile
 from collections.abc import Iterator, Sequence
@@ -23,6 +26,8 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "archive string, member string, line_no int, line string"
 NAME_PATTERN = r"([^/]+)\.(\d{4})\.(\d{1,2})\.zip$"
 BATCH_LINES = 50_000
+# Bytes of a member decompressed and decoded at a time.
+BLOCK_BYTES = 8 << 20
 
 
 def archive_glob(finess: Sequence[str] = (), periods: Sequence[tuple[int, int]] = ()) -> str:
@@ -57,6 +62,28 @@ def list_archives(spark: SparkSession, folder: str, finess: Sequence[str] = (),
     return _archives(spark, folder, finess, periods).select("path", "length", "finess", "annee", "mois")
 
 
+def member_lines(stream, encoding: str, block_bytes: int = BLOCK_BYTES) -> Iterator[list[str]]:
+    """Lines of a binary stream, in lists, decoded block by block.
+
+    Records may hold control characters, so lines end at line feeds only; a
+    carriage return before the line feed is dropped, and a final line feed
+    does not start an empty line.
+    """
+    decoder = codecs.getincrementaldecoder(encoding)()
+    rest = ""
+    while True:
+        block = stream.read(block_bytes)
+        text = rest + decoder.decode(block, final=not block)
+        if not block:
+            if text:
+                yield [text[:-1] if text.endswith("\r") else text]
+            return
+        lines = text.split("\n")
+        rest = lines.pop()
+        if lines:
+            yield [x[:-1] if x.endswith("\r") else x for x in lines]
+
+
 def _unzip(encoding: str):
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -65,20 +92,25 @@ def _unzip(encoding: str):
                     for member in zf.namelist():
                         if member.endswith("/"):
                             continue
-                        text = zf.read(member).decode(encoding)
-                        # Records may hold control characters: split on line feeds only.
-                        lines = [x[:-1] if x.endswith("\r") else x for x in text.split("\n")]
-                        if lines and lines[-1] == "":
-                            lines.pop()
-                        for lo in range(0, len(lines), BATCH_LINES):
-                            chunk = lines[lo:lo + BATCH_LINES]
-                            yield pd.DataFrame({
-                                "archive": path, "member": member,
-                                "line_no": range(lo + 1, lo + 1 + len(chunk)),
-                                "line": chunk})
+                        with zf.open(member) as stream:
+                            pending: list[str] = []
+                            first = 1
+                            for lines in member_lines(stream, encoding):
+                                pending.extend(lines)
+                                while len(pending) >= BATCH_LINES:
+                                    chunk, pending = pending[:BATCH_LINES], pending[BATCH_LINES:]
+                                    yield _frame(path, member, first, chunk)
+                                    first += len(chunk)
+                            if pending:
+                                yield _frame(path, member, first, pending)
     return unpack
 
 
+def _frame(path: str, member: str, first: int, lines: list[str]) -> pd.DataFrame:
+    return pd.DataFrame({"archive": path, "member": member,
+                         "line_no": range(first, first + len(lines)), "line": lines})
+
+
 def scan_archives(spark: SparkSession, folder: str, finess: Sequence[str] = (),
                   periods: Sequence[tuple[int, int]] = (), encoding: str = "utf-8",
                   member_glob: str | None = None) -> DataFrame:

@@ -1,0 +1,45 @@
+import io
+import zipfile
+
+from staylens.sources.archives import BATCH_LINES, _unzip, archive_glob, member_lines
+
+import pandas as pd
+
+
+def _lines(data: bytes, encoding="utf-8", block=3):
+    return [x for part in member_lines(io.BytesIO(data), encoding, block) for x in part]
+
+
+def test_lines_end_at_line_feeds_only_whatever_the_block_size():
+    # Made-up record text: control characters inside records, CRLF endings, accents.
+    data = "a\x0bb\x1cc\r\néte\n\nlast".encode("utf-8")
+    for block in (1, 2, 3, 5, 1 << 20):
+        assert _lines(data, block=block) == ["a\x0bb\x1cc", "éte", "", "last"]
+
+
+def test_final_line_feed_starts_no_empty_line():
+    assert _lines(b"x\n") == ["x"]
+    assert _lines(b"x\r\n\r\n") == ["x", ""]
+    assert _lines(b"") == []
+
+
+def test_latin1_members():
+    assert _lines("Hôpital;1\r\n".encode("latin-1"), "latin-1") == ["Hôpital;1"]
+
+
+def test_unzip_numbers_lines_across_batches():
+    n = BATCH_LINES + 7
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("x.rsa", "".join(f"{i}\n" for i in range(1, n + 1)))
+        zf.writestr("dir/", "")
+    batch = pd.DataFrame({"path": ["file:/a/010000017.2023.12.zip"], "content": [buf.getvalue()]})
+    out = pd.concat(list(_unzip("utf-8")(iter([batch]))))
+    assert list(out["line_no"]) == list(range(1, n + 1))
+    assert list(out["line"]) == [str(i) for i in range(1, n + 1)]
+    assert set(out["member"]) == {"x.rsa"}
+
+
+def test_archive_glob():
+    assert archive_glob() == "*.*.*.zip"
+    assert archive_glob(["1", "2"], [(2023, 3)]) == "{1,2}.{2023}.{03,3}.zip"
