@@ -175,3 +175,33 @@ def length_of_stay_bounds(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:
                  F.count_if(priced & (d >= lo) & (d <= hi)).alias("n_entre_bornes"),
                  F.count_if(priced & (d > hi)).alias("n_sur_borne_haute"),
                  F.count_if(~priced).alias("n_hors_tarif")))
+
+
+def long_stay_extra(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:
+    """Stays above their tariff's upper length-of-stay bound, per tariff year and group.
+
+    Each night beyond ``borne_haute`` is an extra day paid at the tariff's
+    daily rate ``tarif_exh``: ``jours_exh`` sums the extra days,
+    ``montant_exh`` their amount (days times rate, exact in cents), and
+    ``jours_sans_tarif_exh`` the extra days whose tariff has no rate.  Stays
+    without a tariff or a duration are not counted.
+
+    The tariff join (a size-checked broadcast) and the bound test run on the
+    raw stay rows before copies are removed, so only stays above their bound
+    reach the shuffle.
+    """
+    bounds = checked_broadcast(tariff_dedup(tarifs_ghs).select(
+        F.col("ghs").alias("noghs"), "anseqta", "borne_haute", "tarif_exh"), source=tarifs_ghs)
+    above = (rsa.select(*STAY_KEY, "noghs", "anseqta", "duree")
+             .join(bounds, ["noghs", "anseqta"])
+             .where(F.col("duree") > F.col("borne_haute"))
+             .distinct()
+             .withColumn("_days", F.col("duree") - F.col("borne_haute")))
+    days = F.col("_days")
+    return above.groupBy("anseqta", "noghs").agg(
+        F.count(F.lit(1)).alias("n_sejours"),
+        F.sum(days).cast("long").alias("jours_exh"),
+        F.coalesce(F.sum(F.when(F.col("tarif_exh").isNull(), days)), F.lit(0)).cast("long")
+        .alias("jours_sans_tarif_exh"),
+        F.coalesce(F.sum(days * F.col("tarif_exh")), F.lit(Decimal("0.00"))).cast(TOTAL)
+        .alias("montant_exh"))

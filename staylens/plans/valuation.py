@@ -79,3 +79,8 @@ def valuation_stay_inputs(spark: SparkSession, root: str) -> DataFrame:
 def valuation_billing_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Billing inputs of the valuation: each stay's latest billing record."""
     return V.billing_inputs(read_table(spark, root, "ano"))
+
+
+def long_stay_extra(spark: SparkSession, root: str) -> DataFrame:
+    """Extra days above the tariff's upper bound and their amount, per tariff year and group."""
+    return V.long_stay_extra(read_table(spark, root, "rsa"), read_table(spark, root, "tarifs_ghs"))

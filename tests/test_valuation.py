@@ -11,7 +11,7 @@ from .helpers import assert_same_rows
 QUERIES = ["tariff_dedup", "supplement_rates", "stay_pricing", "billing_status",
            "stay_valuation", "valuation_by_status", "valuation_by_facility",
            "revenue_by_component", "length_of_stay_bounds", "valuation_stay_inputs",
-           "valuation_billing_inputs"]
+           "valuation_billing_inputs", "long_stay_extra"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
@@ -49,3 +49,37 @@ def test_coefficient_scales_and_rounds(spark):
 def test_bounds_partition_the_stays(spark):
     for r in VP.length_of_stay_bounds(spark, data_dir("odd")).collect():
         assert r.n == r.n_sous_borne_basse + r.n_entre_bornes + r.n_sur_borne_haute + r.n_hors_tarif
+
+
+def test_long_stay_extra_agrees_with_the_bounds(spark):
+    root = data_dir("odd")
+    above = {(r.anseqta, r.noghs): r.n_sur_borne_haute
+             for r in VP.length_of_stay_bounds(spark, root).collect() if r.n_sur_borne_haute}
+    extra = {(r.anseqta, r.noghs): r for r in VP.long_stay_extra(spark, root).collect()}
+    assert {k: r.n_sejours for k, r in extra.items()} == above
+    assert all(r.jours_exh >= r.n_sejours >= 1 and 0 <= r.jours_sans_tarif_exh <= r.jours_exh
+               for r in extra.values())
+
+
+def test_long_stay_extra_prices_each_extra_day(spark):
+    from pyspark.sql import functions as F
+    from staylens.operators.valuation import long_stay_extra
+    from staylens.sources.tables import read_table
+    root = data_dir("sf0.001")
+    rsa, tarifs = read_table(spark, root, "rsa"), read_table(spark, root, "tarifs_ghs")
+    one = (rsa.where(F.col("duree").isNotNull()).select("noghs", "anseqta").distinct()
+           .join(tarifs.where("seq = 1 AND tarif_exh IS NOT NULL")
+                 .select(F.col("ghs").alias("noghs"), "anseqta", "borne_haute", "tarif_exh"),
+                 ["noghs", "anseqta"]).first())
+    # Made-up stays of one priced group: two copies of a stay two nights above
+    # the bound, one stay at the bound, and one without a duration.
+    cols = rsa.columns
+    base = rsa.where((F.col("noghs") == one.noghs) & (F.col("anseqta") == one.anseqta)).limit(1)
+    def stay(key, nights):
+        return base.withColumn("cle_rsa", F.lit(key)).withColumn("duree", F.lit(nights).cast("int"))
+    rows = (stay("9000000001", one.borne_haute + 2).unionByName(stay("9000000001", one.borne_haute + 2))
+            .unionByName(stay("9000000002", one.borne_haute))
+            .unionByName(stay("9000000003", None))).select(*cols)
+    (r,) = long_stay_extra(rows, tarifs).collect()
+    assert (r.n_sejours, r.jours_exh, r.jours_sans_tarif_exh) == (1, 2, 0)
+    assert r.montant_exh == 2 * one.tarif_exh
