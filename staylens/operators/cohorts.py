@@ -32,7 +32,7 @@ from dataclasses import asdict, dataclass, fields
 from functools import reduce
 from importlib import resources
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
@@ -219,13 +219,18 @@ def run_cohorts(rsa: DataFrame, das: DataFrame, actes: DataFrame,
 
 # --- catalogue --------------------------------------------------------------
 
-def load_catalogue(path: str | None = None) -> list[dict]:
+def load_catalogue(path: str | None = None, spark: SparkSession | None = None) -> list[dict]:
     """Cohort definitions ``{theme, cohort, spec}`` from a JSON file.
 
     Without a path, the example catalogue shipped with the library is used.
+    With a session, the file is read through Spark's file systems, so a
+    catalogue kept on cluster storage (HDFS, object stores) can be named;
+    it is a small configuration file, read whole.
     """
     if path is None:
         text = resources.files("staylens.operators").joinpath("cohort_catalogue.json").read_text("utf-8")
+    elif spark is not None:
+        text = spark.read.option("wholetext", True).option("encoding", "UTF-8").text(path).first()[0]
     else:
         with open(path, encoding="utf-8") as fh:
             text = fh.read()

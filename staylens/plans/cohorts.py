@@ -44,7 +44,7 @@ def cohort_batch(spark: SparkSession, root: str, specs: Mapping | None = None) -
 
 def cohort_catalogue(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """The catalogue's definitions with the number of stays each selects in this store."""
-    entries = C.load_catalogue(path)
+    entries = C.load_catalogue(path, spark)
     cat = C.catalogue_frame(spark, entries)
     names = {e["cohort"]: e["spec"] for e in entries}
     counts = (C.run_cohorts(*_tables(spark, root), names, columns=())
@@ -57,5 +57,5 @@ def cohort_catalogue(spark: SparkSession, root: str, path: str | None = None) ->
 def cohort_theme(spark: SparkSession, root: str, theme: str = "Chirurgie bariatrique",
                  path: str | None = None) -> DataFrame:
     """Run every catalogue cohort of one theme."""
-    specs = C.theme_specs(C.load_catalogue(path), theme)
+    specs = C.theme_specs(C.load_catalogue(path, spark), theme)
     return C.run_cohorts(*_tables(spark, root), specs)

@@ -73,3 +73,18 @@ def test_catalogue_and_theme(spark):
     counts = {r.cohort: r.n_stays for r in cat if r.theme == "Chirurgie bariatrique"}
     got = {r.cohort: r["count"] for r in theme.groupBy("cohort").count().collect()}
     assert {k: v for k, v in counts.items() if v} == got
+
+
+def test_catalogue_read_through_spark(spark, tmp_path):
+    from staylens.operators.cohorts import load_catalogue
+    # A made-up two-entry catalogue with a non-ASCII theme name.
+    text = ('{"cohorts": [{"theme": "Médecine", "cohort": "a", "spec": {"ghm": ["05K"]}},'
+            ' {"theme": "Médecine", "cohort": "b", "spec": {"diags": ["I21"], "agemin": 18}}]}')
+    path = tmp_path / "catalogue.json"
+    path.write_text(text, encoding="utf-8")
+    entries = load_catalogue(str(path), spark)
+    assert entries == load_catalogue(str(path))
+    assert [e["theme"] for e in entries] == ["Médecine", "Médecine"]
+    root = data_dir("sf0.001")
+    cat = CP.cohort_catalogue(spark, root, str(path)).collect()
+    assert sorted(r.cohort for r in cat) == ["a", "b"]
