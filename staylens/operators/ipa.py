@@ -28,6 +28,8 @@ group's flag table, and set membership (``in``) of a NULL code is false.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -239,13 +241,21 @@ def excluded(rsa: DataFrame, rsa_um: DataFrame) -> DataFrame:
 
 # --- fused classification ---------------------------------------------------
 
-def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: DataFrame) -> DataFrame:
+def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: DataFrame,
+             rules: Mapping[str, F.Column] | None = None) -> DataFrame:
     """One row per stay with every flag, the exclusions and the counted memberships.
 
     Output columns: the stay key, ``excluded``, ``in_group_a``, and one
     boolean ``member_<class>`` per class with a rule, true when the stay
     counts in that class after the group precedence rules.
 
+    ``rules`` extends the classification through data: each entry names a
+    class of group A, B or C (``groupe_a_...``, ``groupe_b_...``,
+    ``groupe_c_...``) and gives its rule as a boolean column over the stay
+    table.  A known class gets the new rule; a new name adds a class to its
+    group, under the group's precedence, with no label.  Classes defined by
+    procedure lists and group D cannot be given a stay rule.
+
     Every stay-level flag is computed on the stay rows before any shuffle,
     as a nullable boolean (NULL meaning unknown).  Stay rows, listed
     procedures and '07' units are then stacked and reduced by one aggregate
@@ -255,6 +265,12 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     partial step, and the whole classification shuffles once.
     """
     fa, fb, fc = a_flags(), b_flags(), c_flags()
+    groups = {"groupe_a_": fa, "groupe_b_": fb, "groupe_c_": fc}
+    for name, rule in (rules or {}).items():
+        group = groups.get(name[:len("groupe_a_")])
+        if group is None or name in PROCEDURE_CLASSES or len(name) <= len("groupe_a_"):
+            raise ValueError(f"{name!r} is not a stay-rule class of group A, B or C")
+        group[name] = rule
     stay_flags = {**fa, **fb, **fc, "_excl_code": exclusion_by_code(), "_one_unit": is_eq("nbrum", 1)}
     stay_flags.update({f"_year_{y}": F.col("anseqta") == F.lit(y) for y in ANNEX_YEARS})
     tag_names = [EXCEPTION_TAG] + [f"{cls}:{y}" for cls in PROCEDURE_CLASSES for y in ANNEX_YEARS]
@@ -308,7 +324,8 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     for k in fc:
         members[k] = F.col("_gate_c") & ~F.col("in_group_a") & has(k)
     members["groupe_c_76"] = F.col("_hit_groupe_c_76") & ~F.col("in_group_a")
-    ordered = [v for v, _ in CLASS_LABELS if v in members]
+    labelled = [v for v, _ in CLASS_LABELS]
+    ordered = [v for v in labelled if v in members] + [v for v in members if v not in labelled]
     return df.select(*STAY_KEY, "excluded", "in_group_a",
                      *[members[v].alias(f"member_{v}") for v in ordered])
 

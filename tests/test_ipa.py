@@ -45,3 +45,45 @@ def test_report_sums_to_group_counts(spark):
     for q in (C.ipa_counts_a, C.ipa_counts_b, C.ipa_counts_c):
         counts.update({r.var: r.n for r in q(spark, root).collect()})
     assert per_class == counts
+
+
+def _classify(spark, root, rules=None):
+    from staylens.operators import ipa
+    from staylens.sources.tables import read_table
+    tables = [read_table(spark, root, n) for n in ("rsa", "rsa_um", "actes", "ipa_lists")]
+    return ipa.memberships(ipa.classify(*tables, rules=rules))
+
+
+def _counts(members):
+    return {r.var: r["count"] for r in members.groupBy("var").count().collect()}
+
+
+def test_user_rule_restating_a_default_changes_nothing(spark):
+    from staylens.operators import ipa
+    root = data_dir("odd")
+    same = {"groupe_b_1": ipa.b_flags()["groupe_b_1"], "groupe_a_2": ipa.a_flags()["groupe_a_2"]}
+    assert _counts(_classify(spark, root, same)) == _counts(_classify(spark, root))
+
+
+def test_user_rule_adds_a_class_under_its_group_precedence(spark):
+    from pyspark.sql import functions as F
+    from staylens.sources.tables import read_table
+    root = data_dir("sf0.001")
+    base = _counts(_classify(spark, root))
+    members = _classify(spark, root, {"groupe_c_99": F.col("agean") >= 80})
+    got = _counts(members)
+    assert got.get("groupe_c_99", 0) > 0
+    assert {k: v for k, v in got.items() if k[:9] in ("groupe_a_", "groupe_b_")} == \
+        {k: v for k, v in base.items() if k[:9] in ("groupe_a_", "groupe_b_")}
+    new = members.where("var = 'groupe_c_99'").select("finess", "cle_rsa")
+    in_a = members.where("var like 'groupe_a_%'").select("finess", "cle_rsa").distinct()
+    assert new.join(in_a, ["finess", "cle_rsa"]).count() == 0
+    ages = read_table(spark, root, "rsa").select("finess", "cle_rsa", "agean").distinct()
+    assert new.join(ages, ["finess", "cle_rsa"]).where("NOT agean >= 80 OR agean IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("name", ["groupe_b_2", "groupe_c_76", "groupe_d_1", "groupe_a_", "other"])
+def test_user_rule_names_must_be_stay_rule_classes(spark, name):
+    from pyspark.sql import functions as F
+    with pytest.raises(ValueError):
+        _classify(spark, data_dir("sf0.001"), {name: F.lit(True)})
