@@ -38,7 +38,7 @@ from ..functions.exprs import flag_sum_positive, in_ranges, in_set, is_eq, prefi
 from ..functions.labels import CLASS_LABELS
 from ..sources.schemas import STAY_KEY
 from .lookups import checked_broadcast
-from .stays import unique_stays
+from .stays import row_hash, unique_stays
 
 EXCEPTION_LIST = "a_033"
 ANNEX_LIST = "annexes_ipa"
@@ -242,7 +242,7 @@ def excluded(rsa: DataFrame, rsa_um: DataFrame) -> DataFrame:
 # --- fused classification ---------------------------------------------------
 
 def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: DataFrame,
-             rules: Mapping[str, F.Column] | None = None) -> DataFrame:
+             rules: Mapping[str, F.Column] | None = None, fingerprint: bool = False) -> DataFrame:
     """One row per stay with every flag, the exclusions and the counted memberships.
 
     Output columns: the stay key, ``excluded``, ``in_group_a``, and one
@@ -256,6 +256,11 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     group, under the group's precedence, with no label.  Classes defined by
     procedure lists and group D cannot be given a stay rule.
 
+    With ``fingerprint``, the output also has ``conflict``: the stay key has
+    rows that differ in some column of the stay table (exact copies do not
+    conflict).  It is a minimum and maximum of a whole-row hash taken in the
+    same aggregate, so checking keys costs no extra pass over the stays.
+
     Every stay-level flag is computed on the stay rows before any shuffle,
     as a nullable boolean (NULL meaning unknown).  Stay rows, listed
     procedures and '07' units are then stacked and reduced by one aggregate
@@ -281,14 +286,17 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     def row(values: dict[str, F.Column]) -> list[F.Column]:
         return [*STAY_KEY, *[values.get(c, bool_null).alias(c) for c in every]]
 
-    stays = rsa.select(*row({**stay_flags, "_stay": F.lit(True)}))
+    fp = [row_hash(rsa).alias("_fp")] if fingerprint else []
+    no_fp = [F.lit(None).cast("long").alias("_fp")] if fingerprint else []
+    stays = rsa.select(*row({**stay_flags, "_stay": F.lit(True)}), *fp)
     tags = checked_broadcast(code_list_tags(ipa_lists), source=ipa_lists,
                              fanout=len(SPECIALTIES) + 1)
     hits = (actes.select(*STAY_KEY, "cdccam").join(tags, F.col("cdccam") == tags.code)
-            .select(*row({c: F.col("tag") == F.lit(t) for c, t in tag_cols.items()})))
-    units = rsa_um.where(prefix("typaut1", "07")).select(*row({"_unit07": F.lit(True)}))
+            .select(*row({c: F.col("tag") == F.lit(t) for c, t in tag_cols.items()}), *no_fp))
+    units = rsa_um.where(prefix("typaut1", "07")).select(*row({"_unit07": F.lit(True)}), *no_fp)
+    fp_range = [F.min("_fp").alias("_fp_lo"), F.max("_fp").alias("_fp_hi")] if fingerprint else []
     per_stay = (stays.unionByName(hits).unionByName(units)
-                .groupBy(*STAY_KEY).agg(*[F.max(c).alias(c) for c in every])
+                .groupBy(*STAY_KEY).agg(*[F.max(c).alias(c) for c in every], *fp_range)
                 .where(F.col("_stay")))
 
     def flag(c: str) -> F.Column:
@@ -312,7 +320,8 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     df = per_stay.select(*STAY_KEY, excl.alias("excluded"), in_a.alias("in_group_a"),
                          keep_b_codes.alias("_keep_b"), gate_c.alias("_gate_c"),
                          *[F.col(c) for c in [*fa, *fb, *fc]],
-                         *[hit(c).alias(f"_hit_{c}") for c in PROCEDURE_CLASSES])
+                         *[hit(c).alias(f"_hit_{c}") for c in PROCEDURE_CLASSES],
+                         *([(F.col("_fp_lo") != F.col("_fp_hi")).alias("conflict")] if fingerprint else []))
     not_ab = ~F.col("excluded") & ~F.col("in_group_a")
     members = {}
     for k in fa:
@@ -326,7 +335,7 @@ def classify(rsa: DataFrame, rsa_um: DataFrame, actes: DataFrame, ipa_lists: Dat
     members["groupe_c_76"] = F.col("_hit_groupe_c_76") & ~F.col("in_group_a")
     labelled = [v for v, _ in CLASS_LABELS]
     ordered = [v for v in labelled if v in members] + [v for v in members if v not in labelled]
-    return df.select(*STAY_KEY, "excluded", "in_group_a",
+    return df.select(*STAY_KEY, "excluded", "in_group_a", *(["conflict"] if fingerprint else []),
                      *[members[v].alias(f"member_{v}") for v in ordered])
 
 

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ipa
-from ..operators.stays import row_hash
 from ..session import work_dir
-from ..sources.schemas import STAY_KEY
 from ..sources.tables import read_table
 
 
@@ -106,14 +104,9 @@ class ConflictingStaysError(ValueError):
     """Raised when rows of one stay key disagree, so the key does not name one stay."""
 
 
-def check_unique_stays(rsa: DataFrame) -> None:
-    """Fail if a stay key has rows that differ after exact copies are removed."""
-    fp = rsa.select(*STAY_KEY, row_hash(rsa).alias("_fp"))
-    bad = (fp.groupBy(*STAY_KEY).agg(F.min("_fp").alias("lo"), F.max("_fp").alias("hi"))
-           .where(F.col("lo") != F.col("hi")).limit(5).collect())
-    if bad:
-        keys = ", ".join(f"({r.finess}, {r.cle_rsa})" for r in bad)
-        raise ConflictingStaysError(f"stay keys with differing rows: {keys}")
+# Class name under which stays with differing rows are counted during the
+# report's aggregate; such rows stop the job and are never written.
+_CONFLICT = "_conflict"
 
 
 def ipa_report_job(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -122,12 +115,20 @@ def ipa_report_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     Reads the code lists with their declared schema, refuses a stay table
     whose key is not unique once copies are removed, and writes the report
     to ``out`` as Parquet.  Returns the written table.
+
+    The key check shares the classification's single pass: stays whose rows
+    differ are counted per facility beside the classes, that small result is
+    checkpointed, and the report is written only when no stay conflicts.
     """
     rsa, rsa_um, actes, ipa_lists = _inputs(spark, root, "rsa", "rsa_um", "actes", "ipa_lists")
-    check_unique_stays(rsa)
-    members = ipa.memberships(ipa.classify(rsa, rsa_um, actes, ipa_lists))
-    report = ipa.class_counts(members, by=["finess"])
-    report.write.mode("overwrite").parquet(out)
+    classified = ipa.classify(rsa, rsa_um, actes, ipa_lists, fingerprint=True)
+    marked = classified.withColumn(f"member_{_CONFLICT}", F.col("conflict"))
+    counts = ipa.class_counts(ipa.memberships(marked), by=["finess"]).checkpoint(eager=True)
+    bad = counts.where(F.col("var") == _CONFLICT).orderBy("finess").limit(5).collect()
+    if bad:
+        where = ", ".join(f"{r.finess} ({r.n} stays)" for r in bad)
+        raise ConflictingStaysError(f"stay keys with differing rows, by facility: {where}")
+    counts.where(F.col("var") != _CONFLICT).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -87,3 +87,27 @@ def test_user_rule_names_must_be_stay_rule_classes(spark, name):
     from pyspark.sql import functions as F
     with pytest.raises(ValueError):
         _classify(spark, data_dir("sf0.001"), {name: F.lit(True)})
+
+
+def test_report_refuses_stay_keys_whose_rows_differ(spark, tmp_out):
+    import os
+    from pyspark.sql import functions as F
+    from staylens.sources.tables import read_table, table_path
+    src = data_dir("sf0.001")
+    store = os.path.join(tmp_out, "store")
+    for name in ("rsa_um", "actes", "ipa_lists"):
+        read_table(spark, src, name).write.parquet(table_path(store, name))
+    rsa = read_table(spark, src, "rsa")
+    one = rsa.orderBy("finess", "cle_rsa").limit(1)
+    # A made-up second delivery of one stay that differs from the first in its duration.
+    changed = one.withColumn("duree", F.coalesce(F.col("duree"), F.lit(0)) + 1).select(*rsa.columns)
+    rsa.unionByName(one).unionByName(changed).write.parquet(table_path(store, "rsa"))
+    with pytest.raises(C.ConflictingStaysError):
+        C.ipa_report_job(spark, store, os.path.join(tmp_out, "report"))
+    assert not os.path.exists(os.path.join(tmp_out, "report"))
+    # Exact copies alone are accepted.
+    copies = os.path.join(tmp_out, "copies")
+    for name in ("rsa_um", "actes", "ipa_lists"):
+        read_table(spark, src, name).write.parquet(table_path(copies, name))
+    rsa.unionByName(one).write.parquet(table_path(copies, "rsa"))
+    assert C.ipa_report_job(spark, copies, os.path.join(tmp_out, "ok")).count() > 0
