@@ -6,11 +6,13 @@ received at the same instant are ordered by ``factam``, ``code_retour`` and
 ``cle_chainage`` in binary order, the greatest winning.  ``n_envois`` counts
 the distinct records of the stay.
 
-Plan: one grouped aggregate on the stay key.  The winner is the ``max`` of a
-struct whose fields are the ordering columns followed by the rest of the
-record, and the count is an exact distinct count of whole records.  Both
-have map-side partial steps, so a stay re-sent many times collapses before
-the shuffle.
+Plan: whole records are first made distinct, a hash aggregate whose
+map-side partial step collapses copies before the shuffle; then one grouped
+aggregate on the stay key takes the winner, the ``max`` of a struct whose
+fields are the ordering columns followed by the rest of the record, and
+counts the distinct records.  Raw rows therefore pass through a hash
+aggregate rather than a sort; only distinct records are sorted for the
+struct ``max``.
 """
 
 from __future__ import annotations
@@ -31,15 +33,12 @@ def winner_struct() -> Column:
     return F.struct(*[F.col(c) for c in ORDER_FIELDS + OTHER_FIELDS])
 
 
-def record_struct(df: DataFrame) -> Column:
-    return F.struct(*[F.col(c) for c in df.columns])
-
 
 def latest_billing(ano: DataFrame) -> DataFrame:
     """One row per stay present in ``ano``: its latest record and ``n_envois``."""
-    agg = ano.groupBy(*STAY_KEY).agg(
+    agg = ano.distinct().groupBy(*STAY_KEY).agg(
         F.max(winner_struct()).alias("w"),
-        F.count_distinct(record_struct(ano)).alias("n_envois"))
+        F.count(F.lit(1)).alias("n_envois"))
     return agg.select(*STAY_KEY, *[F.col(f"w.{c}").alias(c) for c in
                                    ["cle_chainage", "factam", "code_retour", "dt_entree",
                                     "dt_sortie", "recu_le"]], "n_envois").select(*OUTPUT)
