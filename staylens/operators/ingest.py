@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
-from .stays import row_hash, stay_keys
+from .stays import stay_keys
 
 PROCEDURE_CODE = r"^[A-Z]{4}[0-9]{3}$"
 
@@ -33,20 +33,26 @@ def _blank(c: str):
 
 
 def stay_key_summary(rsa: DataFrame) -> DataFrame:
-    """Per stay key with a non-blank key: one row, fingerprint range, row count, ghm check."""
+    """Per stay key with a non-blank key: one row, distinct row variants, row count, ghm check.
+
+    Rows are first counted per distinct whole row, a hash aggregate whose
+    map-side partial step collapses copies before the shuffle; the variants
+    of each key are then gathered, so the per-key step sees distinct rows
+    only.  A key conflicts when it has more than one variant.
+    """
     cols = rsa.columns
     keyed = rsa.where(~(_blank("finess") | _blank("cle_rsa")))
+    variants = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     bad_ghm = F.col("ghm").isNull() | (F.length("ghm") != 6)
-    return keyed.groupBy(*STAY_KEY).agg(
+    return variants.groupBy(*STAY_KEY).agg(
         F.any_value(F.struct(*[F.col(c) for c in cols])).alias("row"),
-        F.min(row_hash(rsa, cols)).alias("fp_lo"),
-        F.max(row_hash(rsa, cols)).alias("fp_hi"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_variants"),
+        F.sum("_copies").alias("n_rows"),
         F.max(bad_ghm).alias("bad_ghm"))
 
 
 def loaded_stays(summary: DataFrame, columns: list[str]) -> DataFrame:
-    ok = (F.col("fp_lo") == F.col("fp_hi")) & ~F.col("bad_ghm")
+    ok = (F.col("n_variants") == 1) & ~F.col("bad_ghm")
     return summary.where(ok).select(*[F.col(f"row.{c}").alias(c) for c in columns])
 
 
@@ -54,8 +60,8 @@ def rejected_stays(rsa: DataFrame, summary: DataFrame) -> DataFrame:
     """Input rows of rejected stays with ``reason``: missing_key, conflict or bad_ghm."""
     missing = (rsa.where(_blank("finess") | _blank("cle_rsa"))
                .withColumn("reason", F.lit("missing_key")))
-    bad = (summary.where((F.col("fp_lo") != F.col("fp_hi")) | F.col("bad_ghm"))
-           .select(*STAY_KEY, F.when(F.col("fp_lo") != F.col("fp_hi"), F.lit("conflict"))
+    bad = (summary.where((F.col("n_variants") > 1) | F.col("bad_ghm"))
+           .select(*STAY_KEY, F.when(F.col("n_variants") > 1, F.lit("conflict"))
                    .otherwise(F.lit("bad_ghm")).alias("reason")))
     keyed = rsa.where(~(_blank("finess") | _blank("cle_rsa")))
     return missing.unionByName(keyed.join(bad, STAY_KEY).select(*rsa.columns, "reason"))
@@ -63,12 +69,12 @@ def rejected_stays(rsa: DataFrame, summary: DataFrame) -> DataFrame:
 
 def stay_counts(summary: DataFrame) -> DataFrame:
     """One row: stays loaded, copies dropped, stays rejected for conflict or case group."""
-    ok = (F.col("fp_lo") == F.col("fp_hi")) & ~F.col("bad_ghm")
+    ok = (F.col("n_variants") == 1) & ~F.col("bad_ghm")
     return summary.agg(
         F.count_if(ok).alias("stays_loaded"),
         F.coalesce(F.sum(F.when(ok, F.col("n_rows") - 1)), F.lit(0)).cast("long").alias("copies_dropped"),
-        F.count_if(F.col("fp_lo") != F.col("fp_hi")).alias("stays_conflicting"),
-        F.count_if((F.col("fp_lo") == F.col("fp_hi")) & F.col("bad_ghm")).alias("stays_bad_ghm"))
+        F.count_if(F.col("n_variants") > 1).alias("stays_conflicting"),
+        F.count_if((F.col("n_variants") == 1) & F.col("bad_ghm")).alias("stays_bad_ghm"))
 
 
 def ingest_stays(rsa: DataFrame) -> tuple[DataFrame, DataFrame]:
