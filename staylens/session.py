@@ -10,7 +10,6 @@ fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,7 +58,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     The checkpoint directory is read from the session.  When it is unset and
     the session is local, a temporary folder is created and registered as the
     checkpoint directory; on a cluster an unset directory is an error, since a
-    machine-local folder would not be visible to every executor.
+    machine-local folder would not be visible to every executor.  The path keeps
+    its scheme (``file:``, ``hdfs:``, ...), so it never moves to another file system.
     """
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -67,7 +67,4 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="staylens-")
         spark.sparkContext.setCheckpointDir(base)
-    base = base.rstrip("/")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
