@@ -170,5 +170,13 @@ def quality_rules(docs: DataFrame, references: DataFrame | None = None, *, text_
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     mean = (F.col("char_distance") + F.coalesce("word_distance", "char_distance")) / 2
     far = F.coalesce(mean > max_distance, F.lit(False))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far) \
-        .select(*own, *ADDED)
+    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far).select(*own, *ADDED)
+
+
+def keep_good_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that ``quality_rules`` keeps, with the columns of ``docs``.
+
+    The verdicts are staged first: Spark would move a filter on them below the projections and
+    compute their nested expressions anew for every word.
+    """
+    return staged(quality_rules(docs, **settings), "quality_verdicts").where("kept").select(*docs.columns)
