@@ -18,7 +18,7 @@ from staylens.llm.tables import read, staged
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    return quality_rules.quality_rules(docs).where("kept").select(*docs.columns)
+    return quality_rules.keep_good_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
