@@ -10,6 +10,8 @@ small histogram row per task and language.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,17 +33,13 @@ COMMON_WORDS = {
     "nl": ["de", "van", "het", "een", "en", "in", "is", "dat", "op", "te", "met", "voor"],
 }
 
-ADDED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-         "kept", "char_distance", "word_distance"]
+MEASURED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+ADDED = [*MEASURED, "base_failed", "kept", "char_distance", "word_distance"]
 
 
 def _count(text: Column, characters: str) -> Column:
-    """Characters of ``text`` in a class, in code points."""
-    return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
-
-
-def _words(text: Column) -> Column:
-    return F.filter(F.split(text, f"{SPACE}+"), lambda w: w != "")
+    """Characters of ``text`` in a class, in code points; cheapest for rare ones."""
+    return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
 
 
 def _once(value: Column, use) -> Column:
@@ -56,24 +54,12 @@ def _shares(counts: Column) -> Column:
         all_.isNotNull(), F.transform(x, lambda n: n / all_))))
 
 
-def _histograms(docs: DataFrame, text: str, words: str, lang: str, chars: str, common: str) -> DataFrame:
-    """Adds the shares of character classes and of common words (null without a word list)."""
-    t, w = F.col(text), F.col(words)
-    symbols = _count(t, SYMBOLS)
-    letters, capitals = _count(t, r"\p{L}\p{M}"), _count(t, r"\p{Lu}")
-    marks = _count(t, r".,;:!?'\"()\-")
-    classes = F.array(*[x.cast("double") for x in (letters - capitals, capitals, symbols, marks)])
-    lists = F.create_map(*[x for k, v in COMMON_WORDS.items()
-                           for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    listed, seen = free_names(docs.columns, "listed", "seen")
-    every = sorted({x for v in COMMON_WORDS.values() for x in v})
+def _common_shares(words: str, listed: str, seen: str) -> Column:
+    """Shares of the listed words and of all others; null without a list."""
     counts = F.transform(F.col(listed), lambda c: F.size(F.filter(F.col(seen), lambda x: x == c)))
-    rest = lambda n: F.size(w) - F.aggregate(n, F.lit(0), lambda a, b: a + b)
-    return (docs.withColumn(chars, _shares(classes)).withColumn(listed, lists[F.col(lang)])
-            .withColumn(seen, F.filter(F.split(F.lower(t), f"{SPACE}+"), lambda x: x.isin(every)))
-            .withColumn(common, _shares(_once(counts, lambda n: F.transform(
-                F.concat(n, F.array(rest(n))), lambda x: x.cast("double")))))
-            .drop(listed, seen))
+    rest = lambda n: F.size(words) - F.aggregate(n, F.lit(0), lambda a, b: a + b)
+    return _shares(_once(counts, lambda n: F.transform(
+        F.concat(n, F.array(rest(n))), lambda x: x.cast("double"))))
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -83,25 +69,51 @@ def _distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
 
 
-def _prepared(docs: DataFrame, text_col: str, lang_col: str) -> tuple[DataFrame, list[str]]:
-    names = free_names(docs.columns, "text_", "words", "lang_", "chars", "common")
-    text, words, lang, chars, common = names
-    docs = (docs.withColumn(text, F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-            .withColumn(lang, F.coalesce(F.col(lang_col).cast("string"), F.lit("")))
-            .withColumn(words, _words(F.col(text))))
-    return _histograms(docs, *names), names
-
+def measure(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
+            columns: Sequence[str] | None = None) -> DataFrame:
+    """``columns`` of ``docs`` with its counts and histograms, staged so that texts are read once.
 
-def language_references(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
-                        min_words: int = 50) -> DataFrame:
-    """Mean histograms ``(lang, chars, common)`` of all documents with ``min_words`` words or more.
+    Adds the counts of ``quality_rules``, the language (empty if null) as ``language__``, and the
+    shares of character classes and common words as ``chars__`` and ``common__``.
+    """
+    own = [c for c in (columns or docs.columns) if c not in ADDED]
+    text, words, listed, seen, windows, lines = free_names(
+        [*docs.columns, *MEASURED], "text_", "words", "listed", "seen", "windows", "lines")
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(""))
+    lists = F.create_map(*[x for k, v in COMMON_WORDS.items()
+                           for x in (F.lit(k), F.array(*map(F.lit, v)))])
+    every = sorted({x for v in COMMON_WORDS.values() for x in v})
+    t, w = F.col(text), F.col(words)
+    rows = docs.select(*docs.columns, F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias(text))
+    trimmed = F.btrim(t, F.lit(" \t\n\x0b\x0c\r"))
+    rows = rows.withColumn(words, F.when(trimmed != "", F.split(trimmed, f"{SPACE}+")).otherwise(
+        F.array().cast("array<string>")))
+    rows = (rows.withColumn(listed, lists[lang]).withColumn(seen, F.filter(w, lambda x: x.isin(every)))
+            .withColumn(windows, F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
+                                             lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
+            .withColumn(lines, F.filter(F.split(t, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))))
+    word_chars = F.length(F.regexp_replace(t, f"{SPACE}+", ""))
+    capitals, digits, symbols, marks = (_count(t, c) for c in (
+        r"\p{Lu}", r"0-9", SYMBOLS, r".,;:!?'\"()\-"))
+    kinds = F.array(*[x.cast("double") for x in (
+        word_chars - capitals - digits - symbols - marks, capitals, symbols, marks)])
+    return staged(rows.select(
+        *own, F.size(w).cast("long").alias(MEASURED[0]), word_chars.cast("long").alias(MEASURED[1]),
+        symbols.cast("long").alias(MEASURED[2]),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias(MEASURED[3]),
+        _repeat_words(windows).cast("long").alias(MEASURED[4]), lang.alias("language__"),
+        _shares(kinds).alias("chars__"), _common_shares(words, listed, seen).alias("common__")), "quality_counts")
+
+
+def language_references(measured: DataFrame, min_words: int = 50) -> DataFrame:
+    """Mean histograms ``(lang, chars, common)`` of all measured documents of ``min_words`` or more.
 
     ``lang`` is empty for documents without a language; their row holds the mean character
     classes of all documents.
     """
-    rows, (_, words, lang, chars, common) = _prepared(docs.select(text_col, lang_col), text_col, lang_col)
-    shares = F.concat(F.col(chars), F.coalesce(common, F.array().cast("array<double>")))
-    sums = (rows.where(F.size(words) >= min_words).select(F.col(lang).alias("lang"), F.posexplode(shares))
+    shares = F.concat("chars__", F.coalesce("common__", F.array().cast("array<double>")))
+    sums = (measured.where(F.col("n_words") >= min_words)
+            .select(F.col("language__").alias("lang"), F.posexplode(shares))
             .groupBy("lang", "pos").agg(F.sum("col").alias("total"), F.count("*").alias("n")))
     sums = sums.where("lang <> ''").unionByName(
         sums.where(F.col("pos") < CLASSES).groupBy(F.lit("").alias("lang"), "pos")
@@ -113,70 +125,53 @@ def language_references(docs: DataFrame, *, text_col: str = "text", lang_col: st
         F.when(F.size("means") > CLASSES, F.expr(f"slice(means, {CLASSES + 1}, size(means))")).alias("common"))
 
 
-def _repeat_words(words: str, windows: str) -> Column:
+def _repeat_words(windows: str) -> Column:
     """Words inside three-word windows that occur twice or more, told apart by 64-bit hashes.
 
-    Equal windows are neighbours once sorted; the places of those that have one are put back in
-    order, and each covers the words up to the next one's start, three at most.
+    Each window becomes one number, the top bits of its hash before its place, so that sorting
+    plain numbers brings equal windows together.  The places of those whose neighbour has the
+    same full hash cover the words up to the next such place, three at most.
     """
-    placed = F.array_sort(F.transform(F.col(windows), lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-    same = lambda rows, k, h: F.coalesce(F.get(rows, k)["h"] == h, F.lit(False))
-    repeated = lambda rows: F.array_sort(F.transform(
-        F.filter(rows, lambda x, k: same(rows, k - 1, x["h"]) | same(rows, k + 1, x["h"])), lambda x: x["i"]))
-    covered = lambda at: F.aggregate(
-        F.transform(at, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - i, F.lit(3)))),
+    hashes, place = F.col(windows), F.lit((1 << 30) - 1)
+    packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(~((1 << 30) - 1)).bitwiseOR(i.cast("long"))))
+    at = lambda x: x.bitwiseAND(place).cast("int")
+    near = lambda rows, k, x: F.coalesce(F.get(hashes, at(F.get(rows, k))) == F.get(hashes, at(x)), F.lit(False))
+    repeated = lambda rows: F.sort_array(F.transform(
+        F.filter(rows, lambda x, k: near(rows, k - 1, x) | near(rows, k + 1, x)), at))
+    covered = lambda places: F.aggregate(
+        F.transform(places, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(places, k + 1) - i, F.lit(3)))),
         F.lit(0), lambda a, b: a + b)
-    return F.when(F.size(F.array_distinct(F.col(windows))) < F.size(F.col(windows)),
-                  _once(placed, lambda rows: _once(repeated(rows), covered))).otherwise(0)
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes),
+                  _once(packed, lambda rows: _once(repeated(rows), covered))).otherwise(0)
 
 
 def quality_rules(docs: DataFrame, references: DataFrame | None = None, *, text_col: str = "text",
-                  lang_col: str = "lang", min_words: int = 50, max_distance: float = 0.2) -> DataFrame:
-    """Adds counts, distances and the verdict ``kept`` to each row of ``docs``.
+                  lang_col: str = "lang", min_words: int = 50, max_distance: float = 0.2,
+                  columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``docs`` (its ``columns``, all by default) with counts, distances and a verdict.
 
     Counts: ``n_words`` (parted by ASCII white space), ``word_chars``, ``n_symbols`` (of
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one) and
     ``n_repeat_words``.  ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than half of them in repeated windows.  ``char_distance`` and ``word_distance`` are the
-    Jensen-Shannon distances to ``references`` (computed from ``docs`` if not given); a text whose
-    mean distance exceeds ``max_distance`` is not kept.
+    Jensen-Shannon distances to ``references`` (those of ``docs`` if not given); a text whose mean
+    distance exceeds ``max_distance`` is not ``kept``.
 
     Defined cases: null texts count as empty and fail.  A null language is judged by the
     characters of all languages, and one without a word list by characters only; a distance that
     cannot be computed is null and rejects nothing.  Repeated rows are judged alike.  Columns of
     ``docs`` that have the name of an added one are replaced.
     """
+    own = [c for c in (columns or docs.columns) if c not in ADDED]
+    rows = measure(docs, text_col=text_col, lang_col=lang_col, columns=own)
     if references is None:
-        references = language_references(docs, text_col=text_col, lang_col=lang_col, min_words=min_words)
-    own = [c for c in docs.columns if c not in ADDED]
-    rows, (text, words, lang, chars, common) = _prepared(docs.select(*own), text_col, lang_col)
-    windows, lines, key, ref_chars, ref_common = free_names(
-        rows.columns, "windows", "lines", "key", "ref_chars", "ref_common")
+        references = language_references(rows, min_words)
     # A table of one row per language, small on disk: Spark sends it to every task by its size.
-    references = staged(references.coalesce(1), "language_references").toDF(key, ref_chars, ref_common)
-    w = F.col(words)
-    rows = (rows.join(references, F.col(lang) == F.col(key), "left")
-            .withColumn(windows, F.transform(F.slice(w, 1, F.greatest(F.size(w) - 2, F.lit(0))),
-                                             lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2))))
-            .withColumn(lines, F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))))
-    rows = rows.select(
-        *own, F.size(w).cast("long").alias("n_words"),
-        F.length(F.regexp_replace(text, f"{SPACE}+", "")).cast("long").alias("word_chars"),
-        _count(F.col(text), SYMBOLS).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
-        _repeat_words(words, windows).cast("long").alias("n_repeat_words"),
-        _distance(F.col(chars), F.col(ref_chars)).alias("char_distance"),
-        _distance(F.col(common), F.col(ref_common)).alias("word_distance"))
+    references = staged(references.coalesce(1), "language_references").toDF("lang__", "ref_chars__", "ref_common__")
+    rows = rows.join(references, F.col("language__") == F.col("lang__"), "left").select(
+        *own, *MEASURED, _distance(F.col("chars__"), F.col("ref_chars__")).alias("char_distance"),
+        _distance(F.col("common__"), F.col("ref_common__")).alias("word_distance"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     mean = (F.col("char_distance") + F.coalesce("word_distance", "char_distance")) / 2
     far = F.coalesce(mean > max_distance, F.lit(False))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far).select(*own, *ADDED)
-
-
-def keep_good_documents(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` that ``quality_rules`` keeps, with the columns of ``docs``.
-
-    The verdicts are staged first: Spark would move a filter on them below the projections and
-    compute their nested expressions anew for every word.
-    """
-    return staged(quality_rules(docs, **settings), "quality_verdicts").where("kept").select(*docs.columns)

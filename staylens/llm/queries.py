@@ -103,5 +103,4 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for each document."""
-    return quality_rules.quality_rules(read(spark, root, "documents").select("doc_id", "text", "lang")).select(
-        "doc_id", *quality_rules.ADDED)
+    return quality_rules.quality_rules(read(spark, root, "documents"), columns=["doc_id"])
