@@ -107,8 +107,9 @@ class ToxicTagger:
 
     @staticmethod
     def evidence(tokens: np.ndarray) -> float:
-        """Log of the surprise that no token is toxic."""
-        return float(np.log(1e-6 - np.log1p(-np.minimum(tokens, 1 - 1e-9)).sum()))
+        """Log odds of the likeliest toxic token; unlike a sum it does not grow with the length."""
+        top = min(max(float(tokens.max(initial=0.0)), 1e-6), 1 - 1e-6)
+        return float(np.log(top / (1 - top)))
 
     def score(self, tokens: np.ndarray) -> float:
         a, b = self.scale
@@ -116,20 +117,27 @@ class ToxicTagger:
 
 
 def token_labels(documents: list[np.ndarray], toxic: np.ndarray, features: np.ndarray,
-                 ratio: float = 15.0, evidence: float = 24.0) -> np.ndarray:
+                 ratio: float = 15.0, evidence: float = 45.0) -> np.ndarray:
     """Which words (rows of ``features``) mark toxic spans, by how many documents use them.
 
     A feature marks its words if toxic documents use it ``ratio`` times as often as others, and if
-    the likelihood ratio is too high for chance among so many features.
+    the likelihood ratio is too high for chance among so many features.  Of equal word pairs only the
+    first counts, so that copies of one toxic text do not make all its words suspicious.
     """
     used = np.zeros((2, _BUCKETS + 1))
-    for words, label in zip(documents, toxic):
-        used[int(label), np.unique(features[words])] += 1
+    words = np.concatenate(documents)
+    pairs = words.copy()
+    pairs[1:] += words[:-1] * len(features)
+    fresh = np.zeros(len(words), dtype=bool)
+    fresh[np.unique(pairs, return_index=True)[1]] = True
+    ends = np.cumsum([len(d) for d in documents])
+    for one, new, label in zip(documents, np.split(fresh, ends[:-1]), toxic):
+        used[int(label), np.unique(features[one[new]])] += 1
     size = np.array([[(toxic == 0).sum()], [(toxic == 1).sum()]])
     share, overall = used / size, used.sum(axis=0) / size.sum()
     with np.errstate(divide="ignore", invalid="ignore"):
-        surprise = 2 * np.nansum(used * np.log(share / overall) + (size - used) * np.log(
-            (1 - share) / (1 - overall)), axis=0)
+        surprise = 2 * (np.nansum(used * np.log(share / overall), axis=0)
+                        + np.nansum((size - used) * np.log((1 - share) / (1 - overall)), axis=0))
     marks = (share[1] > ratio * share[0]) & (surprise > evidence)
     marks[_BUCKETS] = False
     return marks[features].any(axis=1)
