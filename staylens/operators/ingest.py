@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from ..sources.schemas import STAY_KEY
 from .stays import stay_keys
 
-PROCEDURE_CODE = r"^[A-Z]{4}[0-9]{3}$"
+PROCEDURE_CODE = r"^[A-Z]{4}[0-9]{3}\z"
 
 
 def _blank(c: str):

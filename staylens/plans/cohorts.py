@@ -46,10 +46,12 @@ def cohort_catalogue(spark: SparkSession, root: str, path: str | None = None) ->
     """The catalogue's definitions with the number of stays each selects in this store."""
     entries = C.load_catalogue(path, spark)
     cat = C.catalogue_frame(spark, entries)
-    names = {e["cohort"]: e["spec"] for e in entries}
+    # Cohorts of different themes may share a name.
+    key = F.concat_ws(" / ", "theme", "cohort")
+    names = {f"{e['theme']} / {e['cohort']}": e["spec"] for e in entries}
     counts = (C.run_cohorts(*_tables(spark, root), names, columns=())
-              .groupBy("cohort").agg(F.count(F.lit(1)).alias("n_stays")))
-    return (F.broadcast(cat).join(counts, "cohort", "left")
+              .groupBy(F.col("cohort").alias("key")).agg(F.count(F.lit(1)).alias("n_stays")))
+    return (cat.withColumn("key", key).join(counts, "key", "left")
             .select("theme", "cohort", "criteria",
                     F.coalesce("n_stays", F.lit(0)).cast("long").alias("n_stays")))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 def _fields(line: Column) -> Column:
     clean = F.regexp_replace(line, r"[\r\s]+$", "")
-    parts = F.transform(F.split(clean, ";", -1), lambda x: F.trim(x))
+    parts = F.transform(F.split(clean, ";", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
     return F.when((F.size(parts) > 0) & (F.element_at(parts, -1) == ""),
                   F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)).cast("int"))
                   ).otherwise(parts)
@@ -31,7 +31,7 @@ def _fields(line: Column) -> Column:
 def with_parsed_fields(leg_text: DataFrame) -> DataFrame:
     """Adds ``fields``, ``n_codes`` and ``valid`` to the raw lines."""
     fields = F.col("fields")
-    count_txt = F.element_at(fields, 3)
+    count_txt = F.get(fields, F.lit(2))
     n = F.when(count_txt.rlike(r"^[0-9]+$"), count_txt.try_cast("long"))
     valid = ((F.size(fields) >= 3) & n.isNotNull() & (F.size(fields) == n + 3)
              & ~F.exists(fields, lambda x: x == ""))
@@ -45,8 +45,8 @@ def error_rows(parsed: DataFrame) -> DataFrame:
     codes = F.slice(F.col("fields"), 4, F.greatest(F.col("n_codes"), F.lit(0)).cast("int"))
     return (parsed.where("valid")
             .select("fichier", "ligne_no",
-                    F.element_at("fields", 1).alias("finess"),
-                    F.element_at("fields", 2).alias("cle_rsa"),
+                    F.get("fields", F.lit(0)).alias("finess"),
+                    F.get("fields", F.lit(1)).alias("cle_rsa"),
                     F.posexplode(codes).alias("pos", "eg"))
             .select("fichier", "ligne_no", "finess", "cle_rsa",
                     (F.col("pos") + 1).cast("int").alias("rang"), "eg"))

@@ -13,7 +13,8 @@ from .fixed_width import Layout, decode_records, explode_zone
 
 
 def read_linkage(lines: DataFrame, layout: Layout, zone: str = "rums",
-                 key: tuple[str, ...] = ("finess", "cle_rsa", "annee", "mois")) -> DataFrame:
-    """One row per unit record of every valid linkage record."""
-    records, _ = decode_records(lines, layout)
-    return explode_zone(records, zone, list(key))
+                 key: tuple[str, ...] = ("finess", "cle_rsa", "annee", "mois")
+                 ) -> tuple[DataFrame, DataFrame]:
+    """``(rows, rejects)``: a row per unit record of each valid record, and the malformed records."""
+    records, rejects = decode_records(lines, layout)
+    return explode_zone(records, zone, list(key)), rejects

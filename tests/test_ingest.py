@@ -72,3 +72,12 @@ def test_error_rejects_are_written(spark, tmp_out):
     rejected = res.quarantine.collect()
     assert rejected and all(r.fichier and r.ligne_no is not None for r in rejected)
     assert any(";x;" in r.ligne for r in rejected)
+
+
+def test_short_and_padded_error_lines(spark):
+    """Made-up lines: too short, empty, missing, and padded with tabs."""
+    from staylens.sources.error_files import parse_error_lines
+    lines = [("f", i, x) for i, x in enumerate(["", "abc", "a;b", None, "1;2;1;\t001 ;\r", "1;3;1;001"])]
+    rows, rejects = parse_error_lines(spark.createDataFrame(lines, "fichier string, ligne_no int, ligne string"))
+    assert sorted(r.ligne_no for r in rejects.collect()) == [0, 1, 2, 3]
+    assert {r.eg for r in rows.collect()} == {"001"}

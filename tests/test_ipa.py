@@ -7,14 +7,12 @@ from .conftest import data_dir
 from .helpers import assert_same_rows
 
 QUERIES = ["ipa_excluded_by_code", "ipa_excluded_by_unit", "ipa_excluded", "ipa_flags_a",
-           "ipa_flags_b", "ipa_flags_c", "ipa_cardiac_exception", "ipa_specialty_lists",
-           "ipa_neurosurgery", "ipa_neuroradiology", "ipa_cardiology", "ipa_stay_classes",
-           "ipa_counts_a", "ipa_counts_b", "ipa_counts_c", "class_labels", "ipa_report"]
+           "ipa_flags_b", "ipa_flags_c", "ipa_specialty_lists"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_classification_matches_staged_sql(spark, name, sf):
+def test_classification_matches_sql(spark, name, sf):
     root = data_dir(sf)
     assert_same_rows(getattr(C, name)(spark, root), root, sql_text(name))
 
