@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import MAX_CHARS
+from .samples import labelled_sample
 from .tables import free_names
 
 SPACE, OTHER, FIRST = 0, 1, 2
@@ -125,13 +125,10 @@ def fit(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang
 
     Their first ``chars_per_language`` characters together make up the language's sample.
     """
-    window = Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"))
-    rows = (docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-            .where("lang is not null").where(F.length("text").between(200, MAX_CHARS))
-            .withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= documents_per_language)
-            .orderBy("lang", "rank").select("lang", "text").toPandas())
+    rows = labelled_sample(docs, docs.select(id_col, lang_col), lang_col, documents_per_language,
+                           id_col=id_col, text_col=text_col).sample(frac=1, random_state=1)
     samples: dict[str, str] = {}
-    for lang, text in rows.itertuples(index=False):
+    for text, lang in rows.itertuples(index=False):
         samples[lang] = (samples.get(lang, "") + " " + text)[:chars_per_language]
     return CrossParser(samples)
 
