@@ -155,12 +155,12 @@ def drug_cost_by_facility(med: DataFrame) -> DataFrame:
 
     ``quantite`` is summed with returns (negative quantities) netted;
     ``montant`` is the sum of quantity times unit price over lines with a
-    price, computed in decimals (the price read to 1/10000) so that the total
+    price, computed in decimals (the price read to ten places) so that the total
     does not depend on the order of the lines, then rounded half-up to the
     cent; lines without a price are counted apart.
     """
     priced = F.col("prix_unitaire").isNotNull()
-    price = F.col("prix_unitaire").cast("decimal(18,4)")
+    price = F.col("prix_unitaire").cast("decimal(22,10)")
     return (med.groupBy("finess", "ucd")
             .agg(F.count(F.lit(1)).alias("n_lignes"),
                  F.sum("quantite").cast("long").alias("quantite"),

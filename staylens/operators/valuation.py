@@ -205,3 +205,32 @@ def long_stay_extra(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:
         .alias("jours_sans_tarif_exh"),
         F.coalesce(F.sum(days * F.col("tarif_exh")), F.lit(Decimal("0.00"))).cast(TOTAL)
         .alias("montant_exh"))
+
+
+def stay_revenue(rsa: DataFrame, ano: DataFrame, tarifs_ghs: DataFrame, tarifs_supp: DataFrame,
+                 tarifs_exb: DataFrame, k: Decimal | float | int = 1) -> DataFrame:
+    """Status and all six amounts per stay, length-of-stay adjustments included.
+
+    ``exb`` is the deduction of a stay below its tariff's lower bound (the flat amount, or else the
+    nightly one for each missing night) and ``exh`` the extra of one above the upper bound.  Both
+    are 0.00 for stays that are not valued, within the bounds or without a duration or rate.
+    """
+    cols = list(dict.fromkeys([*PRICING_INPUTS, *STATUS_INPUTS, "duree"]))
+    priced = _priced(_with_billing(unique_stays(rsa, cols), ano), tarifs_ghs, tarifs_supp, k)
+    bounds = checked_broadcast(tariff_dedup(tarifs_ghs).select(
+        F.col("ghs").alias("noghs"), "anseqta", "borne_basse", "borne_haute", "tarif_exh"), source=tarifs_ghs)
+    deductions = checked_broadcast(tarifs_exb.select(
+        F.col("ghs").alias("noghs"), "anseqta", "forfait_exb", "tarif_exb").distinct(), source=tarifs_exb)
+    rows = priced.join(bounds, ["noghs", "anseqta"], "left").join(deductions, ["noghs", "anseqta"], "left")
+
+    kk, zero, nights = F.lit(Decimal(str(k))), F.lit(Decimal("0.00")).cast(AMOUNT), F.col("duree")
+    short = F.coalesce("forfait_exb", F.col("tarif_exb") * (F.col("borne_basse") - nights))
+    rows = rows.withColumns({
+        "status": _status(F.col("_billed").isNotNull(), F.col("factam")),
+        "exb": F.coalesce(F.when(nights < F.col("borne_basse"), _money(-short * kk)), zero),
+        "exh": F.coalesce(F.when(nights > F.col("borne_haute"), _money(
+            F.col("tarif_exh") * (nights - F.col("borne_haute")) * kk)), zero)})
+    amounts = ["base", "exb", "exh", *[name for name, _, _ in SUPPLEMENTS]]
+    rows = rows.select(*STAY_KEY, "status", *[
+        F.when(F.col("status") == "valued", F.col(c)).otherwise(zero).alias(c) for c in amounts])
+    return rows.withColumn("total", sum((F.col(c) for c in amounts[1:]), F.col(amounts[0])).cast(AMOUNT))

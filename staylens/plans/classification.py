@@ -124,7 +124,7 @@ def ipa_report_job(spark: SparkSession, root: str, out: str) -> DataFrame:
     classified = ipa.classify(rsa, rsa_um, actes, ipa_lists, fingerprint=True)
     marked = classified.withColumn(f"member_{_CONFLICT}", F.col("conflict"))
     counts = ipa.class_counts(ipa.memberships(marked), by=["finess"]).checkpoint(eager=True)
-    bad = counts.where(F.col("var") == _CONFLICT).orderBy("finess").limit(5).collect()
+    bad = counts.where(F.col("var") == _CONFLICT).orderBy("finess").collect()
     if bad:
         where = ", ".join(f"{r.finess} ({r.n} stays)" for r in bad)
         raise ConflictingStaysError(f"stay keys with differing rows, by facility: {where}")

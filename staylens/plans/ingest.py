@@ -20,6 +20,7 @@ from ..operators.billing import latest_billing
 from ..operators.diagnoses import positioned_diagnoses
 from ..operators.stays import unique_stays
 from ..session import work_dir
+from ..sources.code_lists import parse_code_lists
 from ..sources.error_files import parse_error_lines
 from ..sources.tables import read_table
 from .output import write_table
@@ -117,3 +118,15 @@ def ingest_diagnoses(spark: SparkSession, root: str) -> DataFrame:
     """Positioned diagnoses of every stay: principal, related and associated."""
     stays = unique_stays(read_table(spark, root, "rsa"), ["dp", "dr"])
     return positioned_diagnoses(stays, read_table(spark, root, "das"))
+
+
+def load_code_lists_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    """Load the delivered code-list files as one table; write the rejected lines beside it."""
+    lists, rejects = parse_code_lists(read_table(spark, root, "raw_text"))
+    return IngestResult(write_table(lists, os.path.join(out, "table")),
+                        write_table(rejects, os.path.join(out, "quarantine")))
+
+
+def load_code_lists(spark: SparkSession, root: str) -> DataFrame:
+    """The code lists of the activity classification, from their delivered files."""
+    return load_code_lists_job(spark, root, _out(spark, "load_code_lists")).table

@@ -55,7 +55,9 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -139,11 +141,17 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     if manifest is None:
         return spark.createDataFrame([], RSA)
     snap = _snapshot(spark, store)
-    recorded = manifest if snap is None else manifest.where(F.col("version") > snap[1])
     log = spark.read.schema(RSA).parquet(os.path.join(store, LOG))
+    recorded = manifest
+    if snap is not None:
+        # An extract merged again after the snapshot corrects it, and may drop stays: the snapshot
+        # says nothing about its facility any more, whose whole log is read instead.
+        covered, recorded = manifest.where(F.col("version") <= snap[1]), manifest.where(F.col("version") > snap[1])
+        corrected = recorded.join(covered, EXTRACT, "left_semi").select("finess").distinct()
+        recorded = recorded.unionByName(covered.join(corrected, "finess", "left_semi"))
     rows = log.join(recorded.select(*EXTRACT).distinct(), EXTRACT, "left_semi")
     if snap is not None:
-        rows = snap[0].unionByName(rows)
+        rows = snap[0].join(corrected, "finess", "left_anti").select(*log.columns).unionByName(rows)
     return latest_per_stay(rows.select(*RSA.fieldNames()))
 
 
@@ -157,7 +165,9 @@ def compact_store(spark: SparkSession, store: str) -> DataFrame:
     manifest = merged_extracts(spark, store)
     if manifest is None:
         return read_store(spark, store)
-    newest = manifest.agg(F.max("version")).first()[0]
+    newest, snap = manifest.agg(F.max("version")).first()[0], _snapshot(spark, store)
+    if snap is not None and snap[1] == newest:
+        return read_store(spark, store)
     read_store(spark, store).write.mode("overwrite").parquet(
         os.path.join(store, SNAPSHOTS, f"version={newest}"))
     (spark.createDataFrame([(newest,)], "version int").write.mode("append")

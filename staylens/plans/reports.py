@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity
+from ..operators import activity, corrections, patients
 from ..operators import reports as R
 from ..sources.tables import read_table
 
@@ -94,3 +94,14 @@ def grouping_errors_by_facility(spark: SparkSession, root: str) -> DataFrame:
 def drug_cost_by_facility(spark: SparkSession, root: str) -> DataFrame:
     """Drug lines, net quantity and amount per facility and drug code."""
     return R.drug_cost_by_facility(read_table(spark, root, "med"))
+
+
+def patient_readmissions(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Stays followed by a readmission within ``days`` days, per facility."""
+    return patients.patient_readmissions(read_table(spark, root, "rsa"), read_table(spark, root, "ano"), days)
+
+
+def correction_worklist(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
+    """The stays to correct, with every reason and their original record numbers."""
+    return corrections.correction_worklist(
+        *[read_table(spark, root, t) for t in ("rsa", "leg_text", "ano", "tra")], year)

@@ -84,3 +84,9 @@ def valuation_billing_inputs(spark: SparkSession, root: str) -> DataFrame:
 def long_stay_extra(spark: SparkSession, root: str) -> DataFrame:
     """Extra days above the tariff's upper bound and their amount, per tariff year and group."""
     return V.long_stay_extra(read_table(spark, root, "rsa"), read_table(spark, root, "tarifs_ghs"))
+
+
+def stay_revenue(spark: SparkSession, root: str, k: Decimal | float | int = 1) -> DataFrame:
+    """Each stay's revenue with its short-stay deduction and long-stay extra."""
+    return V.stay_revenue(*[read_table(spark, root, t) for t in
+                            ("rsa", "ano", "tarifs_ghs", "tarifs_supp", "tarifs_exb")], k)

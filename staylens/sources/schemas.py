@@ -9,8 +9,8 @@ changing a column type.
 
 from __future__ import annotations
 
-from pyspark.sql.types import (DateType, DecimalType, DoubleType, IntegerType,
-                               StringType, StructField, StructType,
+from pyspark.sql.types import (ArrayType, DateType, DecimalType, DoubleType, IntegerType,
+                               LongType, StringType, StructField, StructType,
                                TimestampNTZType)
 
 S, I = StringType(), IntegerType()
@@ -71,6 +71,12 @@ CCAM_LABELS = _schema(("code", S), ("libelle", S), ("regroupement", S))
 
 GHM_GROUPS = _schema(("ghm", S), ("anseqta", S), ("domaine", S), ("libelle", S))
 
+TRA = _schema(("finess", S), ("cle_rsa", S), ("nas", S), ("rum", ArrayType(S)))
+
+RAW_TEXT = _schema(("fichier", S), ("ligne_no", LongType()), ("ligne", S))
+
+TARIFS_EXB = _schema(("ghs", S), ("anseqta", S), ("forfait_exb", MONEY), ("tarif_exb", MONEY))
+
 TABLES: dict[str, StructType] = {
     "rsa": RSA,
     "rsa_um": RSA_UM,
@@ -84,6 +90,9 @@ TABLES: dict[str, StructType] = {
     "ipa_lists": IPA_LISTS,
     "ccam_labels": CCAM_LABELS,
     "ghm_groups": GHM_GROUPS,
+    "tra": TRA,
+    "raw_text": RAW_TEXT,
+    "tarifs_exb": TARIFS_EXB,
 }
 
 # The stay key: cle_rsa restarts in every facility, so it is only unique

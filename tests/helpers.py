@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["rsa", "rsa_um", "actes", "das", "med", "ano", "leg_text", "tarifs_ghs",
-          "tarifs_supp", "ipa_lists", "ccam_labels", "ghm_groups"]
+          "tarifs_supp", "ipa_lists", "ccam_labels", "ghm_groups", "tra", "tarifs_exb"]
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

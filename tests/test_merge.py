@@ -76,3 +76,20 @@ def test_compacted_store_then_later_extracts(spark, tmp_out):
     compact_store(spark, path)
     merge_extracts(spark, rsa, path)
     assert sorted(tuple(r) for r in read_store(spark, path).collect()) == full
+
+
+def test_correction_after_compaction_replaces_and_removes_stays(spark, tmp_out):
+    def rows(*stays):  # made-up deliveries: (key, month, nights)
+        made = [dict(finess="F1", cle_rsa=k, annee=2023, mois=m, duree=d) for k, m, d in stays]
+        return spark.createDataFrame([tuple(r.get(c) for c in RSA.fieldNames()) for r in made], RSA)
+    first, corrected = rows(("1", 1, 2), ("1", 2, 9), ("2", 2, 4)), rows(("1", 2, 3))
+    found = []
+    for name in ("plain", "compacted"):
+        path = os.path.join(tmp_out, name)
+        merge_extracts(spark, first, path)
+        if name == "compacted":
+            compact_store(spark, path)
+            compact_store(spark, path)
+        merge_extracts(spark, corrected, path, force=[("F1", 2023, 2)])
+        found.append([(r.cle_rsa, r.mois, r.duree) for r in read_store(spark, path).collect()])
+    assert found == [[("1", 2, 3)]] * 2
