@@ -2,9 +2,10 @@
 
 Addresses, IPs, cards and phone numbers in a standard format are found by pattern.  They are the
 seeds of a bootstrap: the words around them form lexical patterns ("call me at _"), and Spark
-scores the graph of patterns and what stands in their gap.  A pattern that nearly always holds
-one kind of data passes that kind on to the unknown identifiers in its gap, which then vouch for
-further patterns.  All counts are over distinct identifiers, so copies of a text add nothing.
+scores the graph of patterns and what stands in their gap.  A pattern whose known identifiers are
+nearly all of one kind passes that kind on to the unknown ones in its gap that can be of it, which
+then vouch for further patterns.  All counts are over distinct identifiers, so copies of a text
+add nothing.
 """
 
 from __future__ import annotations
@@ -28,6 +29,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier in an unknown format: a run with a digit or an at sign.
 _UNKNOWN = re.compile(r"\(?[0-9][0-9() .-]{5,}[0-9]|[^\s\"'=:,;|]*[0-9@][^\s\"'=:,;|]*")
+#: What data of each kind looks like in any format, lower case; dates are no phone numbers.
+_LIKELY = [
+    r"^[^@]+@[^@]+$",
+    r"^[0-9a-f]+([.-][0-9a-f]+){3,7}(/[0-9]+)?$",
+    r"^([0-9][ .-]*){12,19}$",
+    r"^(?!(19|20)[0-9]{2}([-./])[0-9]{1,2}\2[0-9]{1,2}$|[0-9]{1,2}([-./])[0-9]{1,2}\3(19|20)[0-9]{2}$)"
+    r"[+(]*([0-9][ ()./-]*){6,15}$",
+]
 
 
 def _luhn(digits: str) -> bool:
@@ -103,22 +112,32 @@ def discover(found: DataFrame, *, rounds: int = 3, min_seeds: int = 5, confidenc
     """Unknown mentions that patterns identify: ``(text_key, start, end, kind)``, distinct.
 
     A pattern (the words before, or the word on either side) counts for a kind if at least
-    ``min_seeds`` distinct identifiers of that kind stand in it and they are ``confidence`` of all.
+    ``min_seeds`` distinct identifiers of that kind stand in it and they are ``confidence`` of those
+    of any known kind.  However many unknown ones stand there too, each is taken if it looks like
+    that kind, if two or more lead-ins say the same, or if the pattern holds hardly anything else.
     Each round passes kinds on along such patterns; it ends early when nothing new is found.
     """
     pattern = F.explode(F.array(F.concat(F.lit("b "), "before"), F.concat_ws(" _ ", F.lit("a"), F.element_at(
         F.split("before", " "), -1), "after"))).alias("pattern")
     graph = staged(found.where("before <> ''").select("form", "kind", pattern).distinct(), "pii_graph")
+    likely = F.lit(False)
+    for kind, looks in enumerate(_LIKELY):
+        likely = likely | ((F.col("new") == kind) & F.col("form").rlike(looks))
     learned = None
     for _ in range(rounds):
         kinds = graph if learned is None else graph.join(learned, "form", "left").withColumn(
             "kind", F.when(F.col("kind") < 0, F.coalesce("new", "kind")).otherwise(F.col("kind"))).drop("new")
         counts = kinds.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
-        strong = (counts.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(
-            F.col("kind") >= 0, F.struct("n", "kind"))).alias("top"))
-            .where((F.col("top.n") >= min_seeds) & (F.col("top.n") >= confidence * F.col("all")))
-            .select("pattern", F.col("top.kind").alias("new"), (F.col("top.n") / F.col("all")).alias("sure")))
-        fresh = (kinds.where("kind < 0").join(strong, "pattern").groupBy("form", "new").agg(F.sum("sure").alias("sure"))
+        known = F.col("kind") >= 0
+        strong = (counts.groupBy("pattern").agg(F.sum("n").alias("all"), F.sum(F.when(known, F.col("n"))).alias("known"),
+                                                F.max(F.when(known, F.struct("n", "kind"))).alias("top"))
+            .where((F.col("top.n") >= min_seeds) & (F.col("top.n") >= confidence * F.col("known")))
+            .select("pattern", F.col("top.kind").alias("new"), (F.col("top.n") / F.col("known")).alias("sure"),
+                    (F.col("top.n") >= confidence * F.col("all")).alias("pure")))
+        fresh = (kinds.where("kind < 0").join(strong, "pattern").groupBy("form", "new").agg(
+                    F.sum("sure").alias("sure"), F.max("pure").alias("pure"),
+                    F.count(F.when(F.col("pattern").startswith("b "), 1)).alias("lead_ins"))
+                 .where(likely | F.col("pure") | (F.col("lead_ins") >= 2))
                  .groupBy("form").agg(F.max(F.struct("sure", "new")).alias("best")).select("form", "best.new"))
         fresh = staged(fresh if learned is None else fresh.unionByName(learned), "pii_learned")
         grown = fresh.count() > (0 if learned is None else learned.count())

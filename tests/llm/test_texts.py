@@ -88,6 +88,17 @@ def test_context_finds_unknown_identifiers(spark):
     assert not got[50].base_spans and len(got[50].spans) == 1
 
 
+def test_context_finds_as_many_unknown_identifiers_as_known(spark):
+    """Made-up numbers: half of them, or all but five, are in a format of their own; dates are no numbers."""
+    rows = [(f"so call me at +1 (612) 555-{1000 + i} today", 1) for i in range(20)]
+    rows += [(f"so call me at 0612 555 {100 + i} today", 1) for i in range(20)]
+    rows += [(f"please fax us under +1 (612) 556-{1000 + i} now", 1) for i in range(5)]
+    rows += [(f"please fax us under 0613 555 {100 + i} now", 1) for i in range(9)]
+    rows += [(f"please fax us under 2024-05-{10 + i} now", 0) for i in range(9)]
+    got = pii.find_personal_data(spark.createDataFrame(rows, "text string, n int")).collect()
+    assert [(r.text, len(r.spans)) for r in got if len(r.spans) != r.n] == []
+
+
 def test_mixing_moves_shares_towards_targets(spark):
     rows = [(i, "word " * 10 + str(i), "big" if i % 10 else "small", None if i % 7 == 0 else "en", 1) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens int")
