@@ -108,14 +108,14 @@ def mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
         scan, "text_key long, start int, end int, kind int, form string, before string, after string")
 
 
-def discover(found: DataFrame, *, rounds: int = 3, min_seeds: int = 5, confidence: float = 0.9) -> DataFrame:
+def discover(found: DataFrame, *, min_seeds: int = 5, confidence: float = 0.9) -> DataFrame:
     """Unknown mentions that patterns identify: ``(text_key, start, end, kind)``, distinct.
 
     A pattern (the words before, or the word on either side) counts for a kind if at least
     ``min_seeds`` distinct identifiers of that kind stand in it and they are ``confidence`` of those
     of any known kind.  However many unknown ones stand there too, each is taken if it looks like
     that kind, if two or more lead-ins say the same, or if the pattern holds hardly anything else.
-    Each round passes kinds on along such patterns; it ends early when nothing new is found.
+    Each round passes kinds on along such patterns, until one finds nothing new.
     """
     pattern = F.explode(F.array(F.concat(F.lit("b "), "before"), F.concat_ws(" _ ", F.lit("a"), F.element_at(
         F.split("before", " "), -1), "after"))).alias("pattern")
@@ -123,8 +123,8 @@ def discover(found: DataFrame, *, rounds: int = 3, min_seeds: int = 5, confidenc
     likely = F.lit(False)
     for kind, looks in enumerate(_LIKELY):
         likely = likely | ((F.col("new") == kind) & F.col("form").rlike(looks))
-    learned = None
-    for _ in range(rounds):
+    learned, n_learned = None, 0
+    while True:
         kinds = graph if learned is None else graph.join(learned, "form", "left").withColumn(
             "kind", F.when(F.col("kind") < 0, F.coalesce("new", "kind")).otherwise(F.col("kind"))).drop("new")
         counts = kinds.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
@@ -140,9 +140,8 @@ def discover(found: DataFrame, *, rounds: int = 3, min_seeds: int = 5, confidenc
                  .where(likely | F.col("pure") | (F.col("lead_ins") >= 2))
                  .groupBy("form").agg(F.max(F.struct("sure", "new")).alias("best")).select("form", "best.new"))
         fresh = staged(fresh if learned is None else fresh.unionByName(learned), "pii_learned")
-        grown = fresh.count() > (0 if learned is None else learned.count())
-        learned = fresh
-        if not grown:
+        before, learned, n_learned = n_learned, fresh, fresh.count()
+        if n_learned == before:
             break
     return found.where("kind < 0").join(learned, "form").select(
         "text_key", "start", "end", F.col("new").alias("kind")).distinct()

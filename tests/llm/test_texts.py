@@ -99,6 +99,14 @@ def test_context_finds_as_many_unknown_identifiers_as_known(spark):
     assert [(r.text, len(r.spans)) for r in got if len(r.spans) != r.n] == []
 
 
+def test_context_follows_long_chains_of_patterns(spark):
+    """Made-up numbers: each group stands in two patterns, and only the first has a standard format."""
+    number = lambda k, i: f"0612 {500 + k} {100 + i}" if k else f"+1 (612) 555-{1000 + i}"
+    rows = [(f"so ring desk{k} at{k} {number(j, i)} now{k}",) for k in range(6) for j in (k, k + 1) for i in range(5)]
+    got = pii.find_personal_data(spark.createDataFrame(rows, "text string")).collect()
+    assert [r.text for r in got if len(r.spans) != 1] == []
+
+
 def test_mixing_moves_shares_towards_targets(spark):
     rows = [(i, "word " * 10 + str(i), "big" if i % 10 else "small", None if i % 7 == 0 else "en", 1) for i in range(3000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, tokens int")
