@@ -19,8 +19,8 @@ from .tables import free_names, staged
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "#*$%&|<>"
-#: Letters that are not capitals, capitals, symbols, punctuation.  Digits say little about prose.
-CLASSES = 4
+#: Letters that are not capitals, capitals, digits, symbols, punctuation.
+CLASSES = 5
 
 #: Very common words by language, lower case.
 COMMON_WORDS = {
@@ -66,7 +66,9 @@ def _distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance (base 2, 0 to 1) of two lists of shares; null if one is null."""
     term = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
     terms = F.zip_with(p, q, lambda a, b: (term(a, b) + term(b, a)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)))
+    # The greatest of null and 0 would be 0, a perfect match.
+    return F.when(p.isNotNull() & q.isNotNull(), F.sqrt(F.greatest(
+        F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))))
 
 
 def measure(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
@@ -96,7 +98,7 @@ def measure(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
     capitals, digits, symbols, marks = (_count(t, c) for c in (
         r"\p{Lu}", r"0-9", SYMBOLS, r".,;:!?'\"()\-"))
     kinds = F.array(*[x.cast("double") for x in (
-        word_chars - capitals - digits - symbols - marks, capitals, symbols, marks)])
+        word_chars - capitals - digits - symbols - marks, capitals, digits, symbols, marks)])
     return staged(rows.select(
         *own, F.size(w).cast("long").alias(MEASURED[0]), word_chars.cast("long").alias(MEASURED[1]),
         symbols.cast("long").alias(MEASURED[2]),
