@@ -2,8 +2,9 @@
 
 Each document gets two histograms: shares of character classes, and shares of its language's
 common words.  The references are the mean histograms of all documents of a language.  A
-document whose Jensen-Shannon distance to them is large (symbol clutter, shouting, tables,
-lists without sentences) is rejected, if it is long enough to judge.  Repetition has its own
+document with a large Jensen-Shannon distance to either (symbol clutter, shouting, tables; lists
+without sentences) is rejected, if it is long enough to judge.  What is large follows from the
+spread of each distance in the language.  Repetition has its own
 counts.  Everything is built-in Spark expressions over whole texts; the only shuffle carries one
 small histogram row per task and language.
 """
@@ -108,23 +109,35 @@ def measure(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang",
 
 
 def language_references(measured: DataFrame, min_words: int = 50) -> DataFrame:
-    """Mean histograms ``(lang, chars, common)`` of all measured documents of ``min_words`` or more.
+    """``(lang, chars, common, char_limit, word_limit)`` of all measured documents of ``min_words`` or more.
 
-    ``lang`` is empty for documents without a language; their row holds the mean character
-    classes of all documents.
+    ``chars`` and ``common`` are mean histograms.  The limits are the upper fences of the distances
+    to them: the third quartile and 1.5 times the range between the quartiles.  ``word_limit`` is at
+    most the distance of a text without any common word.  ``lang`` is empty for documents without
+    a language; their row holds the mean character classes of all documents.
     """
+    long = measured.where(F.col("n_words") >= min_words)
     shares = F.concat("chars__", F.coalesce("common__", F.array().cast("array<double>")))
-    sums = (measured.where(F.col("n_words") >= min_words)
-            .select(F.col("language__").alias("lang"), F.posexplode(shares))
+    sums = (long.select(F.col("language__").alias("lang"), F.posexplode(shares))
             .groupBy("lang", "pos").agg(F.sum("col").alias("total"), F.count("*").alias("n")))
     sums = sums.where("lang <> ''").unionByName(
         sums.where(F.col("pos") < CLASSES).groupBy(F.lit("").alias("lang"), "pos")
         .agg(F.sum("total").alias("total"), F.sum("n").alias("n")))
     means = F.transform(F.array_sort(F.collect_list(F.struct("pos", (F.col("total") / F.col("n")).alias("mean")))),
                         lambda x: x["mean"])
-    return sums.groupBy("lang").agg(means.alias("means")).select(
+    means = staged(sums.groupBy("lang").agg(means.alias("means")).select(
         "lang", F.slice("means", 1, CLASSES).alias("chars"),
         F.when(F.size("means") > CLASSES, F.expr(f"slice(means, {CLASSES + 1}, size(means))")).alias("common"))
+        .coalesce(1), "language_means")
+    fence = lambda q: F.get(q, F.lit(1)) + 1.5 * (F.get(q, F.lit(1)) - F.get(q, F.lit(0)))
+    spread = lambda p, q: fence(F.percentile_approx(_distance(F.col(p), F.col(q)), [0.25, 0.75]))
+    # The row without a language is judged by all documents, so each counts there as well.
+    limits = (long.select("chars__", "common__", F.explode(F.array_distinct(F.array("language__", F.lit("")))).alias("lang"))
+              .join(F.broadcast(means), "lang").groupBy("lang")
+              .agg(spread("chars__", "chars").alias("char_limit"), spread("common__", "common").alias("word_limit")))
+    none = F.transform("common", lambda x, i: F.when(i == F.size("common") - 1, 1.0).otherwise(0.0))
+    return means.join(limits, "lang").withColumn("word_limit", F.when(
+        F.col("common").isNotNull(), F.least("word_limit", _distance(none, F.col("common")) - 1e-9)))
 
 
 def _repeat_words(windows: str) -> Column:
@@ -156,8 +169,10 @@ def quality_rules(docs: DataFrame, references: DataFrame | None = None, *, text_
     ``#*$%&|<>``), ``n_dup_lines`` (lines with a word that equal an earlier one) and
     ``n_repeat_words``.  ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than half of them in repeated windows.  ``char_distance`` and ``word_distance`` are the
-    Jensen-Shannon distances to ``references`` (those of ``docs`` if not given); a text whose mean
-    distance exceeds ``max_distance`` is not ``kept``.
+    Jensen-Shannon distances to ``references`` (those of ``docs`` if not given); a text is not
+    ``kept`` if their mean exceeds ``max_distance``, or if either alone exceeds its limit there.
+    These limits count as ``max_distance`` at least; for characters, which vary more in short
+    texts, a quarter more.
 
     Defined cases: null texts count as empty and fail.  A null language is judged by the
     characters of all languages, and one without a word list by characters only; a distance that
@@ -169,11 +184,16 @@ def quality_rules(docs: DataFrame, references: DataFrame | None = None, *, text_
     if references is None:
         references = language_references(rows, min_words)
     # A table of one row per language, small on disk: Spark sends it to every task by its size.
-    references = staged(references.coalesce(1), "language_references").toDF("lang__", "ref_chars__", "ref_common__")
+    references = staged(references.coalesce(1), "language_references").toDF(
+        "lang__", "ref_chars__", "ref_common__", "char_limit__", "word_limit__")
     rows = rows.join(references, F.col("language__") == F.col("lang__"), "left").select(
         *own, *MEASURED, _distance(F.col("chars__"), F.col("ref_chars__")).alias("char_distance"),
-        _distance(F.col("common__"), F.col("ref_common__")).alias("word_distance"))
+        _distance(F.col("common__"), F.col("ref_common__")).alias("word_distance"),
+        "char_limit__", "word_limit__")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     mean = (F.col("char_distance") + F.coalesce("word_distance", "char_distance")) / 2
-    far = F.coalesce(mean > max_distance, F.lit(False))
+    beyond = lambda distance, *limits: F.coalesce(distance > F.greatest(*limits, F.lit(0.0)), F.lit(False))
+    far = (beyond(mean, F.lit(max_distance))
+           | beyond(F.col("char_distance"), F.col("char_limit__"), F.lit(1.25 * max_distance))
+           | beyond(F.col("word_distance"), F.col("word_limit__"), F.lit(max_distance)))
     return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & ~far).select(*own, *ADDED)

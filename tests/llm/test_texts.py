@@ -32,13 +32,14 @@ def test_quality_counts_like_brute_force(spark):
     assert not got[0].kept and not got[7].kept
 
 
-def test_quality_rules_reject_clutter_in_any_language(spark):
-    """Made-up prose is kept; clutter and numbers are not."""
+def test_quality_rules_reject_by_either_distance(spark):
+    """Made-up prose is kept; lists without common words, clutter and numbers are not."""
     draw = np.random.default_rng(3)
     word = lambda: "".join(draw.choice(list("abcdefghijklmnoprstu"), 6))
     prose = lambda: " ".join(str(draw.choice(["the", "of", "and", "to", "in"])) if draw.random() < 0.3 else word()
                              for _ in range(300)) + "."
     rows = [(lang, prose(), True) for lang in ["en", None, "xx"] for _ in range(40)]
+    rows += [("en", " ".join(word() for _ in range(300)) + ".", False)]
     rows += [(lang, " ".join(word() + "$#|" for _ in range(300)), False) for lang in ["en", None, "xx"]]
     rows += [(lang, " ".join(map(str, range(1000, 1300))), False) for lang in ["en", None, "xx"]]
     got = quality_rules.quality_rules(spark.createDataFrame(rows, "lang string, text string, good boolean")).collect()
