@@ -144,20 +144,23 @@ def _repeat_words(windows: str) -> Column:
     """Words inside three-word windows that occur twice or more, told apart by 64-bit hashes.
 
     Each window becomes one number, the top bits of its hash before its place, so that sorting
-    plain numbers brings equal windows together.  The places of those whose neighbour has the
-    same full hash cover the words up to the next such place, three at most.
+    plain numbers brings equal windows together.  Where different hashes share their top bits,
+    full hashes are sorted instead.  The places of windows whose neighbour has the same full hash
+    cover the words up to the next such place, three at most.
     """
-    hashes, place = F.col(windows), F.lit((1 << 30) - 1)
-    packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(~((1 << 30) - 1)).bitwiseOR(i.cast("long"))))
-    at = lambda x: x.bitwiseAND(place).cast("int")
-    near = lambda rows, k, x: F.coalesce(F.get(hashes, at(F.get(rows, k))) == F.get(hashes, at(x)), F.lit(False))
-    repeated = lambda rows: F.sort_array(F.transform(
-        F.filter(rows, lambda x, k: near(rows, k - 1, x) | near(rows, k + 1, x)), at))
+    hashes, place = F.col(windows), (1 << 30) - 1
+    top = lambda h: h.bitwiseAND(~place)
+    packed = F.transform(F.sort_array(F.transform(hashes, lambda h, i: top(h).bitwiseOR(i.cast("long")))),
+                         lambda x: x.bitwiseAND(F.lit(place)).cast("int"))
+    full = F.transform(F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), lambda x: x["i"])
+    distinct = F.size(F.array_distinct(hashes))
+    order = F.when(F.size(F.array_distinct(F.transform(hashes, top))) < distinct, full).otherwise(packed)
+    near = lambda rows, k, i: F.coalesce(F.get(hashes, F.get(rows, k)) == F.get(hashes, i), F.lit(False))
+    repeated = lambda rows: F.sort_array(F.filter(rows, lambda i, k: near(rows, k - 1, i) | near(rows, k + 1, i)))
     covered = lambda places: F.aggregate(
         F.transform(places, lambda i, k: F.least(F.lit(3), F.coalesce(F.get(places, k + 1) - i, F.lit(3)))),
         F.lit(0), lambda a, b: a + b)
-    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes),
-                  _once(packed, lambda rows: _once(repeated(rows), covered))).otherwise(0)
+    return F.when(distinct < F.size(hashes), _once(order, lambda rows: _once(repeated(rows), covered))).otherwise(0)
 
 
 def quality_rules(docs: DataFrame, references: DataFrame | None = None, *, text_col: str = "text",

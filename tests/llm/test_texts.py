@@ -32,6 +32,11 @@ def test_quality_counts_like_brute_force(spark):
     assert not got[0].kept and not got[7].kept
 
 
+def test_repeated_windows_are_found_between_similar_hashes(spark):
+    df = spark.createDataFrame([([7 << 40, (7 << 40) + 1, 7 << 40],), ([5, 1 << 50, 1 << 51],)], "w array<long>")
+    assert [r.n for r in df.select(quality_rules._repeat_words("w").alias("n")).collect()] == [5, 0]
+
+
 def test_quality_rules_reject_by_either_distance(spark):
     """Made-up prose is kept; lists without common words, clutter and numbers are not."""
     draw = np.random.default_rng(3)
