@@ -10,6 +10,7 @@ length in parallel, and a lookup in the patterns gives each piece its sequence a
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +25,9 @@ from .tables import free_names, staged
 #: Words whose tokens a worker remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
 _WORKER: dict = {}
+#: White space for ``str.split`` but not for tokenizers, and words parted by all other white space.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 class WordTokenizer:
@@ -56,7 +60,7 @@ class WordTokenizer:
             self.words[word] = ids.tobytes()
 
     def __call__(self, text: str) -> bytes:
-        words = text.split()
+        words = _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
         new = list(set(words).difference(self.words))
         if new:
             if len(self.words) + len(new) > REMEMBERED_WORDS:

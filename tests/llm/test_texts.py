@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import tokenizers
 from pyspark.sql import functions as F
 
 from staylens.llm import chat, language_id, mixing, packing, pii, quality_model, quality_rules, toxicity
@@ -85,6 +86,18 @@ def test_packing_holds_everything_near_the_bound(spark):
     assert packing.pack(df.limit(0), capacity=100).count() == 0
 
 
+def test_words_have_the_tokens_of_the_whole_text(tmp_path):
+    models = tokenizers.models.WordLevel({"<end>": 0, "<unk>": 1, "ab": 2, "cd": 3, "\x1c": 4, "\x1f": 5}, unk_token="<unk>")
+    whole = tokenizers.Tokenizer(models)
+    whole.pre_tokenizer = tokenizers.pre_tokenizers.Split(tokenizers.Regex(r"\p{L}+|[^\s\p{L}]"), "removed", invert=True)
+    whole.add_special_tokens(["<end>"])
+    whole.save(str(tmp_path / "words.json"))
+    by_word = packing.WordTokenizer(str(tmp_path / "words.json"))
+    for code in [*range(0x21), 0x85, 0xA0, 0x1680, *range(0x2000, 0x2030), 0x205F, 0x3000]:
+        text = f"ab{chr(code)}cd {chr(code)} ab"
+        assert np.frombuffer(by_word(text), "<u4").tolist() == whole.encode(text).ids, hex(code)
+
+
 def test_personal_data_like_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
