@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (chat, embeddings, language_id, mixing, packing, pii, quality_model, quality_rules,
-               simhash, toxicity)
+from . import (chat, collocations, divergence, embeddings, language_id, mixing, packing, pii, quality_model,
+               quality_rules, simhash, token_files, toxicity)
+from ..session import work_dir
 from .samples import fold, labelled_sample
 from .tables import read
 
@@ -104,3 +105,22 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_rules(spark: SparkSession, root: str) -> DataFrame:
     """Counts, distances and verdict of the quality rules for each document."""
     return quality_rules.quality_rules(read(spark, root, "documents"), columns=["doc_id"])
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The collocations of each language, over all documents."""
+    return collocations.collocations(read(spark, root, "documents"))
+
+
+def source_distances(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that mark them."""
+    return divergence.source_divergence(read(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as token ids, written to files and read back: places, lengths and checksums."""
+    files = work_dir(spark, "token_files")
+    token_files.write_tokens(read(spark, root, "documents"),
+                             os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), files)
+    return token_files.read_tokens(spark, files).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

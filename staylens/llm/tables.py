@@ -14,15 +14,17 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, schema: str | None = None) -> DataFrame:
     """``df`` written as Parquet under the session's shared work folder and read back.
 
+    ``schema`` reads it with other types that are stored alike, such as a vector as its parts.
+
     This cuts the lineage: a lost executor costs only its own running tasks, and
     values that are not stable when recomputed (row numbers, samples) are fixed.
     """
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(schema or df.schema).parquet(path)
 
 
 def free_names(columns: Iterable[str], *wanted: str) -> list[str]:
