@@ -1,9 +1,9 @@
 """Token ids on disk: bit planes, compressed, with an index to find any part of the corpus.
 
 Documents stand in ascending order of their ids.  Their token ids are cut into blocks of a fixed
-size, and each block is transposed: its first plane holds the lowest bit (or byte) of all its ids,
-the next plane the second one, and so on.  Planes of high bits are nearly constant and compress to
-almost nothing.  A row of the file is a chunk of whole documents: their ids and lengths, and the
+size, and each block is transposed: its first plane holds the lowest byte (or bit) of all its ids,
+the next plane the second one, and so on.  High planes are nearly constant and compress to almost
+nothing.  A row of the file is a chunk of whole documents: their ids and lengths, and the
 compressed planes of their blocks.  The index tells where in the corpus each chunk begins.
 
 Both are Parquet datasets, so Spark writes them to any file system, and a task that is repeated
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words whose tokens a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 _WORKER: dict = {}
 _BETWEEN_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
@@ -63,13 +63,15 @@ class ByteLevelTokenizer:
         if _BETWEEN_WHITE_SPACE.search(text) or any(s in text for s in self.special):
             return self._encode(text).tobytes()
         first, *words = text.split(" ")
-        new = list(set(words).difference(self.words))
-        if new:
+        found = list(map(self.words.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
             if len(self.words) + len(new) > REMEMBERED_WORDS:
                 self.words = {}
                 new = list(set(words))
             self._learn(new)
-        return self._encode(first).tobytes() + b"".join(map(self.words.__getitem__, words))
+            found = map(self.words.__getitem__, words)
+        return self._encode(first).tobytes() + b"".join(found)
 
 
 def _tokenizer(path: str) -> ByteLevelTokenizer:
@@ -80,8 +82,8 @@ def _tokenizer(path: str) -> ByteLevelTokenizer:
     return _WORKER[path]
 
 
-def to_planes(ids: np.ndarray, bits: bool = True) -> np.ndarray:
-    """The planes of unsigned 32-bit ``ids``, one in each row: 32 of bits, or 4 of bytes."""
+def to_planes(ids: np.ndarray, bits: bool = False) -> np.ndarray:
+    """The planes of unsigned 32-bit ``ids``, one in each row: 4 of bytes, or 32 of ``bits``."""
     columns = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
     if not bits:
         return np.ascontiguousarray(columns.T)
@@ -95,14 +97,14 @@ def from_planes(planes: np.ndarray, size: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, *, end_id: int = 2, bits: bool = True,
+def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, *, end_id: int = 2, bits: bool = False,
                  block_ids: int = 1 << 16, chunk_ids: int = 1 << 18, id_col: str = "doc_id",
                  text_col: str = "text") -> None:
     """Writes the token ids of whole texts, each followed by ``end_id``, to the new folder ``path``.
 
     Documents go by id, null ids first; rows with equal ids go by text and all stay.  Null and empty texts
-    have the end id only.  Blocks of ``block_ids`` ids are split into planes of ``bits``, or of bytes.  A
-    chunk ends with the document that brings it to ``chunk_ids`` ids.
+    have the end id only.  Blocks of ``block_ids`` ids are split into planes of bytes, which pack
+    faster, or of ``bits``.  A chunk ends with the document that brings it to ``chunk_ids`` ids.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 
