@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import cohort_index
 from ..operators import cohorts as C
+from ..session import work_dir
 from ..sources.tables import read_table
+from .output import write_table
 
 # An ad hoc example: obesity as an associated diagnosis, day
 # sessions, ages 59 to 89, no cancer diagnosis.
@@ -61,3 +65,18 @@ def cohort_theme(spark: SparkSession, root: str, theme: str = "Chirurgie bariatr
     """Run every catalogue cohort of one theme."""
     specs = C.theme_specs(C.load_catalogue(path, spark), theme)
     return C.run_cohorts(*_tables(spark, root), specs)
+
+
+def cohort_catalogue_run_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Run the store's cohort table over all stays.
+
+    Writes the matches to ``<out>/table`` and variables that no stay has to ``<out>/unknown_variables``.
+    """
+    catalogue, stays = read_table(spark, root, "cohorts"), _tables(spark, root)
+    write_table(cohort_index.unknown_variables(catalogue, stays[0]), os.path.join(out, "unknown_variables"))
+    return write_table(cohort_index.run_catalogue(catalogue, *stays), os.path.join(out, "table"))
+
+
+def cohort_catalogue_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every definition of the cohort table with its stays and the variables it asks for."""
+    return cohort_catalogue_run_job(spark, root, work_dir(spark, "cohort_catalogue_run"))

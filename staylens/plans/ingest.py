@@ -14,6 +14,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import ingest as I
 from ..operators.billing import latest_billing
@@ -22,6 +23,7 @@ from ..operators.stays import unique_stays
 from ..session import work_dir
 from ..sources.code_lists import parse_code_lists
 from ..sources.error_files import parse_error_lines
+from ..sources.raw_records import RECORD_COLUMNS, decode_records
 from ..sources.tables import read_table
 from .output import write_table
 
@@ -130,3 +132,27 @@ def load_code_lists_job(spark: SparkSession, root: str, out: str) -> IngestResul
 def load_code_lists(spark: SparkSession, root: str) -> DataFrame:
     """The code lists of the activity classification, from their delivered files."""
     return load_code_lists_job(spark, root, _out(spark, "load_code_lists")).table
+
+
+def load_raw_records_job(spark: SparkSession, root: str, out: str) -> IngestResult:
+    """Load delivered raw stay records: each line is decoded once, then feeds four tables.
+
+    ``<out>/records`` holds good records with their zones as arrays, and rejected lines beside them.
+    ``<out>/stays``, ``units``, ``diagnoses`` and ``procedures`` have one row per stay or zone; the file and
+    line number keep records apart that were sent twice.
+    """
+    decoded = decode_records(read_table(spark, root, "raw_text"))
+    path = os.path.join(out, "records")
+    decoded.withColumn("rejected", F.col("reason").isNotNull()).write.partitionBy("rejected").parquet(path)
+    written = spark.read.schema(decoded.schema.add("rejected", "boolean")).parquet(path)
+    records, key = written.where("not rejected").select(*RECORD_COLUMNS), ["fichier", "ligne_no", "finess", "cle_rsa"]
+    write_table(records.drop("um", "das", "actes"), os.path.join(out, "stays"))
+    write_table(records.select(*key, F.inline("um")), os.path.join(out, "units"))
+    write_table(records.select(*key, F.explode("das").alias("diag")), os.path.join(out, "diagnoses"))
+    write_table(records.select(*key, F.inline("actes")), os.path.join(out, "procedures"))
+    return IngestResult(records, written.where("rejected").select("fichier", "ligne_no", "ligne", "reason"))
+
+
+def load_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered raw stay records with their units, diagnoses and procedures."""
+    return load_raw_records_job(spark, root, _out(spark, "load_raw_records")).table

@@ -77,6 +77,12 @@ RAW_TEXT = _schema(("fichier", S), ("ligne_no", LongType()), ("ligne", S))
 
 TARIFS_EXB = _schema(("ghs", S), ("anseqta", S), ("forfait_exb", MONEY), ("tarif_exb", MONEY))
 
+COHORTS = _schema(
+    ("theme", S), ("cohorte", S), ("diags", ArrayType(S)), ("positions_diags", ArrayType(I)),
+    ("diags_exclus", ArrayType(S)), ("ghm", ArrayType(S)), ("actes", ArrayType(S)), ("dureemax", I),
+    ("agemin", I), ("agemax", I), ("vars", ArrayType(S)),
+)
+
 TABLES: dict[str, StructType] = {
     "rsa": RSA,
     "rsa_um": RSA_UM,
@@ -93,6 +99,7 @@ TABLES: dict[str, StructType] = {
     "tra": TRA,
     "raw_text": RAW_TEXT,
     "tarifs_exb": TARIFS_EXB,
+    "cohorts": COHORTS,
 }
 
 # The stay key: cle_rsa restarts in every facility, so it is only unique
