@@ -8,6 +8,8 @@ row per group and per task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,20 +33,20 @@ def out_of_period(rsa: DataFrame, year: int = 2023) -> DataFrame:
             .select("finess", "cle_rsa", "ansor", "moissor", "annee", "mois"))
 
 
-def _mode_counts(rsa: DataFrame, name: str, first: str, second: str) -> DataFrame:
-    stays = unique_stays(rsa, [first, second], where=F.col("rsacmd") != "90")
-    return (stays.groupBy(paste_na(first, second).alias(name))
+def _mode_counts(rsa: DataFrame, name: str, first: str, second: str, by: Sequence[str]) -> DataFrame:
+    stays = unique_stays(rsa, [*by, first, second], where=F.col("rsacmd") != "90")
+    return (stays.groupBy(*by, paste_na(first, second).alias(name))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def entry_modes(rsa: DataFrame) -> DataFrame:
-    """Stays outside major category 90 by entry mode and origin (``mep``)."""
-    return _mode_counts(rsa, "mep", "echpmsi", "prov")
+def entry_modes(rsa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stays outside major category 90 by entry mode and origin (``mep``), and ``by`` columns."""
+    return _mode_counts(rsa, "mep", "echpmsi", "prov", by)
 
 
-def exit_modes(rsa: DataFrame) -> DataFrame:
-    """Stays outside major category 90 by exit mode and destination (``msd``)."""
-    return _mode_counts(rsa, "msd", "schpmsi", "dest")
+def exit_modes(rsa: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Stays outside major category 90 by exit mode and destination (``msd``), and ``by`` columns."""
+    return _mode_counts(rsa, "msd", "schpmsi", "dest", by)
 
 
 def entry_mode_shares(rsa: DataFrame) -> DataFrame:
@@ -86,15 +88,15 @@ def case_mix_by_facility(rsa: DataFrame) -> DataFrame:
             .orderBy("finess", F.desc("n"), "anseqta", "ghm"))
 
 
-def unit_supplements(rsa_um: DataFrame) -> DataFrame:
-    """Table 1.D.2.SUM: supplement days by authorisation type and supplement kind.
+def unit_supplements(rsa_um: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Table 1.D.2.SUM: supplement days by authorisation type and supplement kind, and ``by`` columns.
 
     Unit passages are taken as delivered.  Only the listed authorisation
     families count; a NULL ``nbsupp1`` counts as 0.
     """
     typaut = F.substring("typaut1", 1, 2)
     return (rsa_um.where(in_set(typaut, SUPPLEMENT_UNIT_TYPES))
-            .groupBy(typaut.alias("typaut"), "natsupp1")
+            .groupBy(*by, typaut.alias("typaut"), "natsupp1")
             .agg(F.coalesce(F.sum("nbsupp1"), F.lit(0)).cast("long").alias("n")))
 
 

@@ -145,14 +145,16 @@ def valuation_by_status(valuation: DataFrame, by: list[str] | None = None) -> Da
         F.count(F.lit(1)).alias("n"), F.sum("total").cast(TOTAL).alias("total"))
 
 
-def revenue_by_component(valuation: DataFrame) -> DataFrame:
-    """Revenue of valued stays per component: four rows, 0.00 when there are none."""
+def revenue_by_component(valuation: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Revenue of valued stays per component (and ``by`` columns): four rows, 0.00 when there are none."""
+    by = list(by or [])
     zero = F.lit(Decimal("0.00")).cast(TOTAL)
-    sums = valuation.where(F.col("status") == "valued").agg(
-        *[F.coalesce(F.sum(c).cast(TOTAL), zero).alias(c) for c in COMPONENTS])
+    valued = F.col("status") == "valued"
+    sums = valuation.groupBy(*by).agg(
+        *[F.coalesce(F.sum(F.when(valued, F.col(c))).cast(TOTAL), zero).alias(c) for c in COMPONENTS])
     rows = F.array(*[F.struct(F.lit(c).alias("component"), F.col(c).alias("amount"))
                      for c in COMPONENTS])
-    return sums.select(F.inline(rows))
+    return sums.select(*by, F.inline(rows))
 
 
 def length_of_stay_bounds(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:

@@ -13,9 +13,8 @@ from ..sources.tables import read_table
 
 def scan_extract(spark: SparkSession, root: str, finess: Sequence[str] = (), annee: int = 2023,
                  mois: Sequence[int] = (12,)) -> DataFrame:
-    """Stay rows of the chosen extracts, column names in lower case."""
-    rows = extract.scan_extract(read_table(spark, root, "rsa"), finess, annee, mois)
-    return rows.select("finess", "annee", "mois", "cle_rsa", "ghm", "anseqta", "noghs", "duree")
+    """Stay rows of the chosen extracts with all their columns, names in lower case."""
+    return extract.scan_extract(read_table(spark, root, "rsa"), finess, annee, mois)
 
 
 def scan_code_lists(spark: SparkSession, root: str) -> DataFrame:

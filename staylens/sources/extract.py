@@ -9,11 +9,15 @@ produce upper-case names.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.lookups import checked_broadcast
+from .error_files import with_parsed_fields
+from .schemas import STAY_KEY
+
 
 def lower_names(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.lower() for c in df.columns])
@@ -31,3 +35,25 @@ def scan_extract(rsa: DataFrame, finess: Sequence[str] = (), annee: int = 2023,
     if finess:
         cond = cond & F.col("finess").isin([str(f) for f in finess])
     return df.where(cond)
+
+
+def scope_tables(tables: Mapping[str, DataFrame], finess: Sequence[str] = (), annee: int = 2023,
+                 mois: Sequence[int] = (12,)) -> dict[str, DataFrame]:
+    """``tables`` of a store, limited to the stays of the chosen extracts.
+
+    ``rsa`` keeps the rows of these extracts.  Tables with a stay key keep the rows of their stays, and
+    ``leg_text`` the lines that name one; other tables stay whole.  The stay keys reach the other tables as a
+    broadcast while they are few; beyond that Spark joins by shuffle and first drops most other rows with
+    a Bloom filter of the keys.
+    """
+    stays = scan_extract(tables["rsa"], finess, annee, mois)
+    keys = checked_broadcast(stays.select(*STAY_KEY).distinct())
+    out = {"rsa": stays}
+    for name, df in tables.items():
+        if name == "leg_text":
+            named = with_parsed_fields(df).select(*df.columns, *[
+                F.get("fields", F.lit(i)).alias(k) for i, k in enumerate(STAY_KEY)])
+            out[name] = named.join(keys, STAY_KEY, "left_semi").select(*df.columns)
+        elif name != "rsa":
+            out[name] = df.join(keys, STAY_KEY, "left_semi") if {*STAY_KEY} <= {*df.columns} else df
+    return out
