@@ -28,6 +28,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: str | Column) -> Column:
+    """The text without white space around it: blanks, tabs, line ends, no-break spaces."""
+    return F.btrim(col(c), F.lit(" \t\n\v\f\r\u00a0"))
+
+
 def in_set(c: str | Column, values: Iterable[str]) -> Column:
     """Membership that is false for NULL input."""
     return F.coalesce(col(c).isin(list(values)), F.lit(False))

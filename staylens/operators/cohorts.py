@@ -220,21 +220,22 @@ def run_cohorts(rsa: DataFrame, das: DataFrame, actes: DataFrame,
 # --- catalogue --------------------------------------------------------------
 
 def load_catalogue(path: str | None = None, spark: SparkSession | None = None) -> list[dict]:
-    """Cohort definitions ``{theme, cohort, spec}`` from a JSON file.
+    """Cohort definitions ``{theme, cohort, spec}`` from a JSON file, or from all files of a folder.
 
     Without a path, the example catalogue shipped with the library is used.
     With a session, the file is read through Spark's file systems, so a
     catalogue kept on cluster storage (HDFS, object stores) can be named;
-    it is a small configuration file, read whole.
+    catalogues are small configuration files, read whole.
     """
     if path is None:
-        text = resources.files("staylens.operators").joinpath("cohort_catalogue.json").read_text("utf-8")
+        texts = [resources.files("staylens.operators").joinpath("cohort_catalogue.json").read_text("utf-8")]
     elif spark is not None:
-        text = spark.read.option("wholetext", True).option("encoding", "UTF-8").text(path).first()[0]
+        files = spark.read.option("wholetext", True).option("encoding", "UTF-8").text(path).collect()
+        texts = [r.value for r in files]
     else:
         with open(path, encoding="utf-8") as fh:
-            text = fh.read()
-    entries = json.loads(text)["cohorts"]
+            texts = [fh.read()]
+    entries = [e for text in texts for e in json.loads(text)["cohorts"]]
     for e in entries:
         CohortSpec.from_dict(e["spec"])
     return entries

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.exprs import trimmed
 from ..sources.schemas import STAY_KEY
 from .stays import stay_keys
 
@@ -29,7 +30,7 @@ PROCEDURE_CODE = r"^[A-Z]{4}[0-9]{3}\z"
 
 
 def _blank(c: str):
-    return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+    return F.col(c).isNull() | (trimmed(c) == "")
 
 
 def stay_key_summary(rsa: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import codes as K
-from ..functions.exprs import flag_sum_positive, in_ranges, in_set, is_eq, prefix, root
+from ..functions.exprs import flag_sum_positive, in_ranges, in_set, is_eq, prefix, root, trimmed
 from ..functions.labels import CLASS_LABELS
 from ..sources.schemas import STAY_KEY
 from .lookups import checked_broadcast
@@ -63,7 +63,7 @@ STAY_COLUMNS = ["rsacmd", "typesej", "ghm", "dp", "dr", "nbrum", "nbsupnn1", "nb
 def exception_codes(ipa_lists: DataFrame) -> DataFrame:
     """Codes of the cardiac-surgery exception list, trimmed; year and phase ignored."""
     return (ipa_lists.where(F.col("liste") == EXCEPTION_LIST)
-            .select(F.trim("code").alias("code")).distinct())
+            .select(trimmed("code").alias("code")).distinct())
 
 
 def specialty_list(ipa_lists: DataFrame, pattern: str = "chirurgie") -> DataFrame:
@@ -75,7 +75,7 @@ def specialty_list(ipa_lists: DataFrame, pattern: str = "chirurgie") -> DataFram
     """
     return (ipa_lists.where((F.col("liste") == ANNEX_LIST) & in_set("anseqta", ANNEX_YEARS)
                             & F.col("titre").rlike(pattern))
-            .select(F.trim("code").alias("code"), "anseqta").distinct())
+            .select(trimmed("code").alias("code"), "anseqta").distinct())
 
 
 def code_list_tags(ipa_lists: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def code_list_tags(ipa_lists: DataFrame) -> DataFrame:
     tags = [F.when(F.col("liste") == EXCEPTION_LIST, F.lit(EXCEPTION_TAG))]
     tags += [F.when(annex & F.col("titre").rlike(p), F.concat(F.lit(cls + ":"), F.col("anseqta")))
              for p, cls in SPECIALTIES.items()]
-    return (ipa_lists.select(F.trim("code").alias("code"),
+    return (ipa_lists.select(trimmed("code").alias("code"),
                              F.explode(F.array_compact(F.array(*tags))).alias("tag"))
             .distinct())
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..operators import ingest as I
 from ..operators.billing import latest_billing
 from ..operators.diagnoses import positioned_diagnoses
+from ..operators.linkage import unit_records
 from ..operators.stays import unique_stays
 from ..session import work_dir
 from ..sources.code_lists import parse_code_lists
@@ -134,6 +135,16 @@ def load_code_lists(spark: SparkSession, root: str) -> DataFrame:
     return load_code_lists_job(spark, root, _out(spark, "load_code_lists")).table
 
 
+def decode_stay_records(spark: SparkSession, root: str) -> DataFrame:
+    """Good raw stay records, decoded without writing them."""
+    return decode_records(read_table(spark, root, "raw_text")).where("reason is null").select(*RECORD_COLUMNS)
+
+
+def ingest_linkage(spark: SparkSession, root: str) -> DataFrame:
+    """The original unit records of every stay, and how many stays claim each."""
+    return unit_records(read_table(spark, root, "tra"))
+
+
 def load_raw_records_job(spark: SparkSession, root: str, out: str) -> IngestResult:
     """Load delivered raw stay records: each line is decoded once, then feeds four tables.
 

@@ -107,6 +107,7 @@ def merge_extracts(spark: SparkSession, rsa: DataFrame, store: str,
         for r in manifest.collect():
             done.add((r.finess, r.annee, r.mois))
             version = max(version, r.version)
+    rsa = rsa.where(" and ".join(f"{c} is not null" for c in dict.fromkeys([*EXTRACT, *STAY_KEY])))
     extracts = [tuple(r) for r in rsa.select(*EXTRACT).distinct().collect()]
     forced = {tuple(f) for f in force}
     pending = sorted((e for e in extracts if e not in done or e in forced),

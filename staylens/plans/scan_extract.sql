@@ -1,3 +1,3 @@
 -- Stay rows of the December 2023 extracts of every facility, copies included.
-SELECT finess, annee, mois, cle_rsa, ghm, anseqta, noghs, duree FROM rsa
+SELECT * FROM rsa
 WHERE annee = 2023 AND mois IN (12)

@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ..functions.exprs import trimmed
+
 
 def clean_code_lists(ipa_lists: DataFrame) -> DataFrame:
     """One row per distinct (liste, anseqta, trimmed code, titre), smallest phase kept."""
-    code = F.trim("code")
+    code = trimmed("code")
     return (ipa_lists.where(code != "")
             .groupBy("liste", "anseqta", code.alias("code"), "titre")
             .agg(F.min("phase").alias("phase")))

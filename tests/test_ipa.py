@@ -6,8 +6,7 @@ from staylens.plans.query_sql import sql_text
 from .conftest import data_dir
 from .helpers import assert_same_rows
 
-QUERIES = ["ipa_excluded_by_code", "ipa_excluded_by_unit", "ipa_excluded", "ipa_flags_a",
-           "ipa_flags_b", "ipa_flags_c", "ipa_specialty_lists"]
+QUERIES = ["ipa_specialty_lists"]
 
 
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])

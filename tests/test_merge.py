@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from staylens.plans.merge import compact_store, merge_extracts, read_store
 from staylens.plans.query_sql import sql_text
 from staylens.sources.schemas import RSA
@@ -93,3 +95,11 @@ def test_correction_after_compaction_replaces_and_removes_stays(spark, tmp_out):
         merge_extracts(spark, corrected, path, force=[("F1", 2023, 2)])
         found.append([(r.cle_rsa, r.mois, r.duree) for r in read_store(spark, path).collect()])
     assert found == [[("1", 2, 3)]] * 2
+
+
+def test_rows_without_a_key_are_not_stored(spark, tmp_out):
+    rsa = _rsa(spark).limit(50)
+    bad = rsa.withColumn("finess", F.lit(None).cast("string")).unionByName(rsa.withColumn("annee", F.lit(None).cast("int")))
+    whole = merge_extracts(spark, rsa.unionByName(bad), os.path.join(tmp_out, "store"))
+    assert whole.where("finess is null or annee is null").count() == 0
+    assert whole.count() == rsa.select("finess", "cle_rsa").distinct().count()

@@ -185,3 +185,16 @@ def test_flags_are_booleans(spark):
     rsa = spark.createDataFrame([stay(ghm="14Z14A", dp="Z360")], RSA)
     assert dict(ipa.flags_a(rsa).dtypes)["groupe_a_1"] == "boolean"
     assert ipa.flags_a(rsa).where(F.col("groupe_a_2")).count() == 1
+
+
+def test_flag_tables_show_codes_before_any_precedence(spark):
+    rsa = spark.createDataFrame([stay(cle=str(i), ghm=g, dp=dp, dr=dr, noghs=gh)
+                                 for i, (g, dp, dr, gh, _) in enumerate(SCENARIOS)], RSA)
+    found = {}
+    for flags in (ipa.flags_a, ipa.flags_b, ipa.flags_c):
+        for r in flags(rsa).collect():
+            found.setdefault(int(r.cle_rsa), []).extend(k for k, v in r.asDict().items() if k.startswith("groupe_") and v)
+    # Stays that other groups or an exclusion keep out of a class still carry its flag.
+    hidden = {10: ["groupe_a_2"], 11: ["groupe_a_3"], 15: ["groupe_b_3"], 21: ["groupe_c_71"]}
+    want = {i: sorted(set(c) | set(hidden.get(i, []))) for i, (*_, c) in enumerate(SCENARIOS) if c or i in hidden}
+    assert {i: sorted(c) for i, c in found.items()} == want
