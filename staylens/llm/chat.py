@@ -44,7 +44,7 @@ def branches(messages: DataFrame) -> DataFrame:
     Returns ``(tree, leaf, turns, score, branch)``: the path's turns in order, the mean score of its
     messages and its rank in the tree, 1 for the best (ties: the smaller leaf first).  Nodes are
     unique within a tree; a parent that does not exist makes its node a root.  Messages that
-    answer each other in a circle have no root and no leaf and are not part of any path.
+    answer themselves or each other in a circle have no root; they and all replies to them are on no path.
     """
     nodes = staged(messages.select("tree", "node", "parent", "role", "text", "score"), "messages")
     links = nodes.select("tree", "node", F.col("parent").alias("up"))
@@ -52,11 +52,14 @@ def branches(messages: DataFrame) -> DataFrame:
     jumps = links.join(exist, ["tree", "up"], "left_semi").select("tree", "node", "up")
     leaves = nodes.join(nodes.select("tree", F.col("parent").alias("node")), ["tree", "node"], "left_anti")
     paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).alias("height"))
-    reach = 1
+    reach, before = 1, -1
     while True:
         jumps = staged(jumps, "reply_jumps")
-        if not jumps.take(1):
+        left = jumps.count()
+        # Each doubling leaves fewer messages that hang on a root; those that stay lead into a circle.
+        if left in (0, before):
             break
+        before = left
         # Who is on the path so far leads ``reach`` steps up; then the jumps double.
         higher = paths.join(jumps, ["tree", "node"]).select(
             "tree", "leaf", F.col("up").alias("node"), (F.col("height") + reach).alias("height"))
@@ -64,6 +67,8 @@ def branches(messages: DataFrame) -> DataFrame:
         jumps = jumps.join(jumps.select("tree", F.col("node").alias("up"), F.col("up").alias("top")),
                            ["tree", "up"]).select("tree", "node", F.col("top").alias("up"))
         reach *= 2
+    if left:
+        paths = paths.join(jumps.select("tree", F.col("node").alias("leaf")), ["tree", "leaf"], "left_anti")
     turn = F.struct((-F.col("height")).alias("at"), "role", "text")
     whole = (paths.join(nodes, ["tree", "node"]).groupBy("tree", "leaf")
              .agg(F.array_sort(F.collect_list(turn)).alias("turns"), F.avg("score").alias("score")))

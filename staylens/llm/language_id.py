@@ -5,9 +5,9 @@ cut into the fewest phrases that occur in that sample: from each place on, the l
 The language that needs the fewest bits to name its phrases (their number times the logarithm
 of the sample's length) wins.
 
-The automaton is laid out as one table in which a letter without a transition starts the next
+The automaton is laid out as one table in which a byte without a transition starts the next
 phrase at once.  A batch of documents then runs through it side by side, one table lookup per
-letter and language.
+byte and language.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from .samples import labelled_sample
 from .tables import free_names
 
-SPACE, OTHER, FIRST = 0, 1, 2
-_LANE = 256
+_OTHER = re.compile(r"[\W\d_]+")
+#: Texts run in lanes of this many bytes, the last one filled up with a byte that UTF-8 never has.
+_LANE, _FILL = 256, 255
 
 
 def _automaton(text: list[int]) -> list[dict[int, int]]:
@@ -57,80 +58,81 @@ def _automaton(text: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def _plain(text: str) -> bytes:
+    """Lower-case letters as UTF-8, any run of other characters as one blank."""
+    return _OTHER.sub(" ", text.lower()).encode("utf-8", "replace")
+
+
 class CrossParser:
-    """Fitted on texts per language; ``costs`` gives the bits each language needs for each text."""
+    """Fitted on texts per language; ``costs`` gives the bits each language needs for each text.
+
+    Texts are parsed byte by byte, so letters of any script and number count.
+    """
 
-    def __init__(self, samples: dict[str, str], max_letters: int = 60):
+    def __init__(self, samples: dict[str, str], max_bytes: int = 24_000):
         self.languages = sorted(samples)
-        clean = {k: re.sub(r"[\W\d_]+", " ", samples[k].lower()) for k in self.languages}
-        letters = pd.Series(list("".join(clean.values()).replace(" ", ""))).value_counts().index[:max_letters]
-        self.letters = "".join(sorted(letters))
-        self.size = FIRST + len(self.letters) + 1  # one more symbol fills up short lanes
-        of = {c: FIRST + i for i, c in enumerate(self.letters)} | {" ": SPACE}
-        self.tables, self.bits = [], []
+        self.symbols, self.tables, self.bits = [], [], []
         for language in self.languages:
-            moves = _automaton([of.get(c, OTHER) for c in clean[language]])
-            table = np.zeros((len(moves), self.size), dtype=np.int32)
-            start = np.ones(self.size, dtype=np.int32)  # twice the next state, plus 1 for a new phrase
+            sample = np.frombuffer(_plain(samples[language])[:max_bytes], np.uint8)
+            used = np.unique(sample)
+            fill = len(used) + 1
+            symbols = np.zeros(256, dtype=np.uint8)  # 0 for bytes that the sample doesn't have
+            symbols[used], symbols[_FILL] = np.arange(1, fill), fill
+            moves = _automaton(symbols[sample].tolist())
+            # Twice the next state, plus 1 for a new phrase.  Beside the automaton's states there is one before
+            # the first byte and after unknown ones, where any byte begins a phrase.
+            fresh = len(moves)
+            start = np.full(fill + 1, 2 * fresh + 1, dtype=np.int32)
             for symbol, state in moves[0].items():
                 start[symbol] = 2 * state + 1
-            start[OTHER] = 1
-            table[:] = start
+            table = np.tile(start, (fresh + 1, 1))
             for state, row in enumerate(moves):
                 for symbol, target in row.items():
-                    if symbol != OTHER:
-                        table[state, symbol] = 2 * target
-            table[:, -1] = 2 * np.arange(len(moves))
-            self.tables.append(table.ravel())
-            self.bits.append(np.log2(len(clean[language]) + 2))
-        self._symbols = None
-
-    def symbols(self, text: str) -> np.ndarray:
-        """The text's letters as symbols, any run of other characters as one space."""
-        if self._symbols is None:  # built where it is used, not sent along
-            points = np.arange(0x110000)
-            self._symbols = np.fromiter((chr(c).isalpha() for c in points), np.uint8, len(points)) * OTHER
-            for i, c in enumerate(self.letters):
-                self._symbols[ord(c)] = FIRST + i
-        x = self._symbols[np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")]
-        keep = x != SPACE
-        keep[1:] |= x[:-1] != SPACE
-        return x[keep]
+                    table[state, symbol] = 2 * target
+            table[:, fill] = 2 * np.arange(fresh + 1)
+            self.symbols.append(symbols)
+            self.tables.append(table)
+            self.bits.append(np.log2(len(sample) + 2))
 
     def costs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits per text and language, and whether each text has a letter."""
-        parts = [self.symbols(t) for t in texts]
-        lanes = np.array([-(-len(p) // _LANE) for p in parts])
-        grid = np.full((int(lanes.sum()), _LANE), self.size - 1, dtype=np.uint8)
-        flat, at = grid.reshape(-1), 0
-        for part, n in zip(parts, lanes.tolist()):
-            flat[at:at + len(part)] = part
-            at += n * _LANE
-        columns = np.ascontiguousarray(grid.T)
+        parts = [_plain(t) for t in texts]
+        lanes = np.array([-(-len(p) // _LANE) for p in parts], dtype=np.int64)
+        grid = np.frombuffer(b"".join(p.ljust(n * _LANE, bytes([_FILL])) for p, n in zip(parts, lanes.tolist())),
+                             np.uint8).reshape(-1, _LANE)
         owner = np.repeat(np.arange(len(texts)), lanes)
+        first = np.diff(owner, prepend=-1) > 0
         out = np.zeros((len(texts), len(self.languages)))
-        for k, table in enumerate(self.tables):
-            state, phrases = np.zeros(len(grid), dtype=np.int32), np.zeros(len(grid), dtype=np.int32)
-            for column in columns:
-                step = table[state * self.size + column]
-                phrases += step & 1
-                state = step >> 1
-            out[:, k] = np.bincount(owner, phrases + 1, len(texts)) * self.bits[k]
-        return out, np.array([bool((p != SPACE).any()) for p in parts], dtype=bool)
+        for k, (symbols, table) in enumerate(zip(self.symbols, self.tables)):
+            columns, flat, width = np.ascontiguousarray(symbols[grid].T), table.ravel(), table.shape[1]
+            begin, end, phrases = (np.full(len(grid), len(table) - 1, dtype=np.int32) for _ in range(3))
+            todo = np.arange(len(grid))
+            while len(todo):  # all lanes at once, then again those that don't begin where the one before ended
+                state, new = begin[todo], np.zeros(len(todo), dtype=np.int32)
+                for column in columns if len(todo) == len(grid) else columns[:, todo]:
+                    step = flat[state * width + column]
+                    new += step & 1
+                    state = step >> 1
+                end[todo], phrases[todo] = state, new
+                reached = np.where(first, len(table) - 1, np.roll(end, 1))
+                todo = np.flatnonzero(reached != begin)
+                begin = reached
+            out[:, k] = np.bincount(owner, phrases, len(texts)) * self.bits[k]
+        return out, np.array([bool(p.strip()) for p in parts], dtype=bool)
 
 
 def fit(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        chars_per_language: int = 24_000, documents_per_language: int = 60) -> CrossParser:
+        bytes_per_language: int = 24_000, documents_per_language: int = 60) -> CrossParser:
     """A parser from up to ``documents_per_language`` whole texts of each language in ``docs``.
 
-    Their first ``chars_per_language`` characters together make up the language's sample.
+    The first ``bytes_per_language`` bytes of these together make up the language's sample.
     """
     rows = labelled_sample(docs, docs.select(id_col, lang_col), lang_col, documents_per_language,
                            id_col=id_col, text_col=text_col).sample(frac=1, random_state=1)
     samples: dict[str, str] = {}
     for text, lang in rows.itertuples(index=False):
-        samples[lang] = (samples.get(lang, "") + " " + text)[:chars_per_language]
-    return CrossParser(samples)
+        samples[lang] = (samples.get(lang, "") + " " + text)[:bytes_per_language]
+    return CrossParser(samples, bytes_per_language)
 
 
 def identify(docs: DataFrame, parser: CrossParser, *, text_col: str = "text") -> DataFrame:

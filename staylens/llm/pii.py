@@ -10,6 +10,7 @@ add nothing.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -28,7 +29,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: What may be an identifier in an unknown format: a run with a digit or an at sign.
-_UNKNOWN = re.compile(r"\(?[0-9][0-9() .-]{5,}[0-9]|[^\s\"'=:,;|]*[0-9@][^\s\"'=:,;|]*")
+#: The second form is only tried where a run begins, so that long runs without either take linear time.
+_UNKNOWN = re.compile(r"\(?[0-9][0-9() .-]{5,}[0-9]|(?<![^\s\"'=:,;|])[^\s\"'=:,;|]*[0-9@][^\s\"'=:,;|]*")
 #: What data of each kind looks like in any format, lower case; dates are no phone numbers.
 _LIKELY = [
     r"^[^@]+@[^@]+$",
@@ -76,9 +78,20 @@ def standard_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _around(text: str, start: int, end: int) -> tuple[str, str]:
-    """The two words before a gap and the one after it, lower case; long ones are cut."""
-    before, after = text[max(0, start - 60):start].lower().split(), text[end:end + 40].lower().split()
-    return " ".join(before[-2:]), " ".join(after[:1])
+    """The two words before a gap and the one after it, lower case."""
+    size = 60
+    while len(before := text[max(0, start - size):start].split()) < 3 and size < start:
+        size *= 4
+    size = 40
+    while len(after := (text[end:end + size] + "_").split()) < 2 and end + size < len(text):
+        size *= 4
+    after = after if end + size < len(text) else text[end:].split()
+    return _short(" ".join(before[-2:]).lower()), _short(" ".join(after[:1]).lower())
+
+
+def _short(text: str) -> str:
+    """``text``, or for a long one its beginning and a checksum, which tells it from others."""
+    return text if len(text) <= 200 else text[:160] + hashlib.sha1(text.encode("utf-8", "replace")).hexdigest()
 
 
 def mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -100,7 +113,7 @@ def mentions(docs: DataFrame, text_col: str = "text") -> DataFrame:
                         start = m.start() + m[0].index(form)
                         rows.append((start, start + len(form), -1))
                 for start, end, kind in rows:
-                    out.append((key, start, end, kind, text[start:end].lower()[:200], *_around(text, start, end)))
+                    out.append((key, start, end, kind, _short(text[start:end].lower()), *_around(text, start, end)))
             yield pd.DataFrame(out, columns=["text_key", "start", "end", "kind", "form", "before", "after"])
 
     text = F.col(text_col).cast("string")

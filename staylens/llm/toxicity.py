@@ -157,10 +157,11 @@ def fit(sample: pd.DataFrame, *, rounds: int = 60, lane: int = 32, max_lanes: in
     documents = [np.array([codes.setdefault(w, len(codes)) for w in _TOKEN.findall(t)], dtype=np.int64)
                  for t in sample["text"]]
     features = np.array([_features(w) for w in codes])
-    marked = token_labels(documents, toxic, features)
+    marked = np.append(token_labels(documents, toxic, features), False)
     lanes, tags = [], []
     for words, label in zip(documents, toxic):
-        lanes.append(words[:len(words) // lane * lane].reshape(-1, lane))
+        # The last lane is filled up with a word of its own, which is never toxic and teaches nothing.
+        lanes.append(np.pad(words, (0, -len(words) % lane), constant_values=len(codes)).reshape(-1, lane))
         tags.append(marked[lanes[-1]] & bool(label))
     lanes, tags = np.concatenate(lanes), np.concatenate(tags)
     keep = np.random.default_rng(5).permutation(len(lanes))
@@ -170,9 +171,9 @@ def fit(sample: pd.DataFrame, *, rounds: int = 60, lane: int = 32, max_lanes: in
                      [(tags[:, :-1] * (1 - tags[:, 1:])).sum(), (tags[:, :-1] * tags[:, 1:]).sum()]])
     speed, pace = np.full(_BUCKETS + 1, 1e-3), np.full((2, 2), 1.0)
     for _ in range(rounds):
-        values = model.weights[features].sum(axis=1) + model.bias
+        values = np.append(model.weights[features].sum(axis=1) + model.bias, -30.0)
         found, pairs = marginals(values[lanes], model.moves)
-        error = np.bincount(lanes.ravel(), (tags - found).ravel(), len(features))
+        error = np.bincount(lanes.ravel(), (tags - found).ravel(), len(features) + 1)[:-1]
         slope = np.bincount(features.ravel(), np.repeat(error, features.shape[1]), _BUCKETS + 1)
         slope -= 0.01 * model.weights
         slope[_BUCKETS] = 0
