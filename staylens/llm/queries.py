@@ -38,7 +38,7 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, by a model of those outside fold 0 of 5."""
     docs, held_out = read(spark, root, "documents"), fold("doc_id", 5) == 0
-    sample = labelled_sample(docs, read(spark, root, "labels").where(~held_out), "toxic", 2500)
+    sample = labelled_sample(docs, read(spark, root, "labels").where(~held_out), "toxic", 2500, windows=False)
     scored = toxicity.tag_documents(docs.select("doc_id", "text"), toxicity.fit(sample))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "toxic_spans")

@@ -13,12 +13,14 @@ def fold(id_col: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_value: int, *,
-                    id_col: str = "doc_id", text_col: str = "text", max_chars: int = 20_000) -> pd.DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text", max_chars: int = 20_000,
+                    windows: bool = True) -> pd.DataFrame:
     """Up to ``per_value`` texts for each value of ``label_col``, as ``(text, label)``.
 
     Ids are drawn by a hash from the label table first; at most that many then go to the
     documents, so texts are never shuffled.  Null labels and empty texts are left out.  Of a text longer than
-    ``max_chars`` a window of that size is taken, at a place that depends on its id.
+    ``max_chars`` a window of that size is taken, at a place that depends on its id; without ``windows`` it is
+    left out, for labels that a part of a text need not deserve.
     """
     ids = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
            .select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.xxhash64(id_col).alias("h")))
@@ -26,6 +28,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, per_valu
         ids = ids.withColumn("rank", F.expr(f"row_number() over (partition by {group} order by h, id)")).where(
             F.col("rank") <= per_value).drop("rank")
     window = F.substring("text", F.pmod("h", F.greatest(F.length("text") - max_chars, F.lit(1))).cast("int") + 1, F.lit(max_chars))
-    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") > 0)
+    text = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
+        F.length("text") > 0 if windows else F.length("text").between(1, max_chars))
     return (text.join(F.broadcast(ids), "id").select(window.alias("text"), "label").toPandas()
             .sort_values(["text", "label"], ignore_index=True))
