@@ -175,7 +175,7 @@ class HatTrie:
 
 
 def _count_sequences(docs: DataFrame, seed: int, words: np.ndarray, pairs: np.ndarray | None,
-                     limit: int = 1_000_000, step: int = 500_000) -> DataFrame:
+                     limit: int = 700_000, step: int = 300_000) -> DataFrame:
     """Sorted runs ``(w1, w2, w3, w4, n)``: pairs, or with a filter of ``pairs`` longer sequences.
 
     Words missing at the end are 0.  A sequence may appear in several runs.
