@@ -2,7 +2,8 @@
 
 ``STAGES`` lists the steps in order; each takes ``(spark, docs, root)`` and works on what the one
 before it kept: quality rules drop clutter, one document of each near-duplicate group stays,
-personal data is masked, sources are mixed to their target weights, and the rest is packed.
+personal data is masked, sources are mixed to their target weights, and the rest is packed: the result
+has the token ids of each piece, with its place in a sequence.
 All but the last return the columns of the documents.
 """
 
@@ -36,7 +37,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack(packing.token_pieces(docs, path))
+    return packing.pack(packing.token_pieces(docs, path, with_ids=True))
 
 
 STAGES = [
