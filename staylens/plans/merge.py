@@ -51,7 +51,7 @@ SNAPSHOTS = "_snapshots"
 MANIFEST_SCHEMA = "finess string, annee int, mois int, version int"
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+def read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
@@ -63,7 +63,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
 
 def merged_extracts(spark: SparkSession, store: str) -> DataFrame | None:
     """The manifest: ``(finess, annee, mois, version)`` of every merged extract."""
-    return _read_or_none(spark, os.path.join(store, MANIFEST), MANIFEST_SCHEMA)
+    return read_or_none(spark, os.path.join(store, MANIFEST), MANIFEST_SCHEMA)
 
 
 def latest_per_stay(rows: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def merge_extracts(spark: SparkSession, rsa: DataFrame, store: str,
 
 def _snapshot(spark: SparkSession, store: str) -> tuple[DataFrame, int] | None:
     """The newest snapshot and the manifest version it covers, if any."""
-    marks = _read_or_none(spark, os.path.join(store, SNAPSHOTS, "_covers"), "version int")
+    marks = read_or_none(spark, os.path.join(store, SNAPSHOTS, "_covers"), "version int")
     if marks is None:
         return None
     covered = marks.agg(F.max("version")).first()[0]

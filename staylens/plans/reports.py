@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import activity, corrections, patients
+from ..operators import activity, benchmark, corrections, patients
+from ..operators import coding_gaps as gaps
 from ..operators import reports as R
 from ..sources.tables import read_table
+from .valuation import stay_revenue
 
 
 def activity_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +107,20 @@ def correction_worklist(spark: SparkSession, root: str, year: int = 2023) -> Dat
     """The stays to correct, with every reason and their original record numbers."""
     return corrections.correction_worklist(
         *[read_table(spark, root, t) for t in ("rsa", "leg_text", "ano", "tra")], year)
+
+
+def care_episodes(spark: SparkSession, root: str, days: int = 1) -> DataFrame:
+    """Each patient's adjoining stays joined into episodes, with their dates, facilities and revenue."""
+    rsa, ano = read_table(spark, root, "rsa"), read_table(spark, root, "ano")
+    return patients.care_episodes(patients.followed_stays(rsa, ano), stay_revenue(spark, root), days)
+
+
+def coding_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Chronic conditions of a patient's earlier stays that a later stay lacks."""
+    stays = patients.followed_stays(read_table(spark, root, "rsa"), read_table(spark, root, "ano"), ["dp", "dr"])
+    return gaps.coding_gaps(stays, read_table(spark, root, "das"))
+
+
+def facility_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Length of stay, deaths and readmissions of each facility against those expected from its case mix."""
+    return benchmark.facility_benchmark(read_table(spark, root, "rsa"), read_table(spark, root, "ano"))
