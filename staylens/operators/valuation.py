@@ -209,6 +209,9 @@ def long_stay_extra(rsa: DataFrame, tarifs_ghs: DataFrame) -> DataFrame:
         .alias("montant_exh"))
 
 
+REVENUE_INPUTS = list(dict.fromkeys([*PRICING_INPUTS, *STATUS_INPUTS, "duree"]))
+
+
 def stay_revenue(rsa: DataFrame, ano: DataFrame, tarifs_ghs: DataFrame, tarifs_supp: DataFrame,
                  tarifs_exb: DataFrame, k: Decimal | float | int = 1) -> DataFrame:
     """Status and all six amounts per stay, length-of-stay adjustments included.
@@ -217,8 +220,19 @@ def stay_revenue(rsa: DataFrame, ano: DataFrame, tarifs_ghs: DataFrame, tarifs_s
     nightly one for each missing night) and ``exh`` the extra of one above the upper bound.  Both
     are 0.00 for stays that are not valued, within the bounds or without a duration or rate.
     """
-    cols = list(dict.fromkeys([*PRICING_INPUTS, *STATUS_INPUTS, "duree"]))
-    priced = _priced(_with_billing(unique_stays(rsa, cols), ano), tarifs_ghs, tarifs_supp, k)
+    return _revenue(_with_billing(unique_stays(rsa, REVENUE_INPUTS), ano), tarifs_ghs, tarifs_supp, tarifs_exb, k)
+
+
+def revenue_once_billed(rsa: DataFrame, tarifs_ghs: DataFrame, tarifs_supp: DataFrame, tarifs_exb: DataFrame,
+                        k: Decimal | float | int = 1) -> DataFrame:
+    """What ``stay_revenue`` gives for each stay as soon as its latest record is billable."""
+    stays = unique_stays(rsa, REVENUE_INPUTS).withColumns({"factam": F.lit("1"), "_billed": F.lit(True)})
+    return _revenue(stays, tarifs_ghs, tarifs_supp, tarifs_exb, k)
+
+
+def _revenue(stays: DataFrame, tarifs_ghs: DataFrame, tarifs_supp: DataFrame, tarifs_exb: DataFrame,
+             k: Decimal | float | int) -> DataFrame:
+    priced = _priced(stays, tarifs_ghs, tarifs_supp, k)
     bounds = checked_broadcast(tariff_dedup(tarifs_ghs).select(
         F.col("ghs").alias("noghs"), "anseqta", "borne_basse", "borne_haute", "tarif_exh"), source=tarifs_ghs)
     deductions = checked_broadcast(tarifs_exb.select(
