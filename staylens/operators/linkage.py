@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import trimmed
+from .components import linked_groups
 
 
 def unit_records(tra: DataFrame) -> DataFrame:
@@ -19,3 +20,41 @@ def unit_records(tra: DataFrame) -> DataFrame:
     claims = rows.groupBy("finess", "rum").agg(F.count_distinct("cle_rsa").alias("n_stays"))
     return rows.join(claims, ["finess", "rum"]).select(
         "finess", "cle_rsa", "nas", (F.col("at") + 1).alias("rang"), "rum", "n_stays")
+
+
+def _listed(tra: DataFrame, delivery: str) -> DataFrame:
+    """The distinct unit records of each stay of a delivery."""
+    return tra.select("finess", "cle_rsa", F.explode("rum").alias("rum")).where(trimmed("rum") != "").distinct().select(
+        F.lit(delivery).alias("livraison"), "*")
+
+
+def compare_deliveries(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What became of each stay from one delivery of linkage records to the next.
+
+    Stay numbers may change between deliveries, so stays are followed by their unit records: those of a facility that
+    share records, directly or through others, form a group, named by its smallest record.  One row per delivery
+    (``avant`` or ``apres``) and stay with records: its group, the group's stays in each delivery, what happened
+    (``supprime``, ``nouveau``, ``inchange``, ``modifie``, ``fusion``, ``scission`` or ``mixte``) and in ``partages``
+    the records that other stays of the same delivery and facility list too.
+    """
+    rows = _listed(before, "avant").unionByName(_listed(after, "apres"))
+    stay = ["livraison", "finess", "cle_rsa"]
+    claimed = rows.groupBy("livraison", "finess", "rum").count().where("count > 1").select(
+        "livraison", "finess", "rum", F.lit(True).alias("claimed"))
+    stays = rows.join(claimed, ["livraison", "finess", "rum"], "left").groupBy(*stay).agg(
+        F.array_sort(F.collect_set("rum")).alias("records"),
+        F.array_sort(F.collect_set(F.when(F.col("claimed"), F.col("rum")))).alias("partages"))
+    stays = stays.withColumn("first", F.struct("finess", F.col("records")[0].alias("rum")))
+    groups = linked_groups(stays.select(F.col("first").alias("a"), F.explode("records").alias("rum"), "finess").select(
+        "a", F.struct("finess", "rum").alias("b")))
+    stays = stays.join(groups, F.col("first") == F.col("node"), "left").withColumn("group", F.coalesce("smallest", "first"))
+
+    counts = stays.groupBy("group").agg(
+        F.count_if(F.col("livraison") == "avant").alias("n_avant"), F.count_if(F.col("livraison") == "apres").alias("n_apres"),
+        (F.min("records") == F.max("records")).alias("same"))
+    was, now = F.col("n_avant"), F.col("n_apres")
+    kind = (F.when(now == 0, "supprime").when(was == 0, "nouveau")
+            .when((was == 1) & (now == 1), F.when(F.col("same"), "inchange").otherwise("modifie"))
+            .when(now == 1, "fusion").when(was == 1, "scission").otherwise("mixte"))
+    return stays.join(counts, "group").select(
+        *stay, F.col("group.rum").alias("groupe"), "n_avant", "n_apres", kind.alias("nature"), "partages")
