@@ -27,6 +27,8 @@ from tokenizers import Tokenizer
 #: Words whose tokens a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_500_000
 _WORKER: dict = {}
+#: How byte-level vocabularies write a blank.
+_BLANK = "\u0120"
 _BETWEEN_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 
@@ -36,14 +38,16 @@ class ByteLevelTokenizer:
     For byte-level tokenizers, which begin a new token at a blank before a word.  So a text can be
     cut before single blanks without a change to its ids.  Where a blank stands between other white
     space or ends it, or where a special token is named, the whole text is encoded at once.  New words are
-    encoded many at a time, parted by a special token.
+    encoded many at a time: the tokens that begin with a blank tell where each starts.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [t.content for t in added.values()]
-        self.break_id, self.break_text = min((i, t.content) for i, t in added.items() if t.special)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
         self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
@@ -51,13 +55,15 @@ class ByteLevelTokenizer:
         return np.array(found.ids, dtype="<u4")
 
     def _learn(self, words: list[str]) -> None:
-        for k in range(0, len(words), 512):
-            part = words[k:k + 512]
-            ids = self._encode(self.break_text.join([" " + w for w in part]))
-            cuts = np.flatnonzero(ids == self.break_id).tolist()
-            data, starts = ids.tobytes(), [0, *(c + 1 for c in cuts)]
-            for word, a, b in zip(part, starts, [*cuts, len(ids)]):
-                self.words[word] = data[4 * a:4 * b]
+        # White space at the edge of a word could join that of its neighbours.
+        plain = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
+        if len(plain) < len(words):
+            self.words.update((w, self._encode(" " + w).tobytes()) for w in set(words).difference(plain))
+        for k in range(0, len(plain), 4096):
+            part = plain[k:k + 4096]
+            ids = self._encode(" " + " ".join(part))
+            starts, data = (4 * np.flatnonzero(self.begins[ids])).tolist(), ids.tobytes()
+            self.words.update(zip(part, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
 
     def __call__(self, text: str) -> bytes:
         if _BETWEEN_WHITE_SPACE.search(text) or any(s in text for s in self.special):
@@ -71,7 +77,13 @@ class ByteLevelTokenizer:
                 new = list(set(words))
             self._learn(new)
             found = map(self.words.__getitem__, words)
-        return self._encode(first).tobytes() + b"".join(found)
+        # Words hold no blank, so a key with one can stand for a word at the start of a text.
+        start = self.words.get(" " + first)
+        if start is None:
+            if len(self.words) >= REMEMBERED_WORDS:
+                self.words = {}
+            start = self.words[" " + first] = self._encode(first).tobytes()
+        return start + b"".join(found)
 
 
 def _tokenizer(path: str) -> ByteLevelTokenizer:
