@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ..session import work_dir
 
 
-def _written(edges: DataFrame) -> DataFrame:
-    path = work_dir(edges.sparkSession, "links")
-    edges.write.parquet(path)
-    return edges.sparkSession.read.schema(edges.schema).parquet(path)
+def written(rows: DataFrame) -> DataFrame:
+    """``rows``, kept in the shared work folder so that they are worked out once."""
+    path = work_dir(rows.sparkSession, "links")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _to_smallest(links: DataFrame) -> DataFrame:
@@ -32,13 +33,13 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
     Nodes without a link to another node have no row.
     """
-    down = _written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    down = written(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while True:
         both = down.unionByName(down.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         # Done when every node has one link, to a node that links no further down.
-        down = _written(_to_smallest(large))
+        down = written(_to_smallest(large))
         inner = down.select(F.col("b").alias("a")).distinct().join(down, "a", "left_semi")
         if inner.isEmpty() and down.groupBy("a").count().where("count > 1").isEmpty():
             return down.select(F.col("a").alias("node"), F.col("b").alias("smallest"))

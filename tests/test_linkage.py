@@ -1,5 +1,6 @@
 """Stays followed from one delivery to the next by their unit records."""
 
+from staylens.operators import linkage
 from staylens.operators.components import linked_groups
 from staylens.operators.linkage import compare_deliveries
 from staylens.sources.schemas import TRA
@@ -30,3 +31,14 @@ def test_what_became_of_each_stay(spark):
         ("avant", "F", "gone"): ("8", "supprime", 1, 0, []), ("apres", "F", "new"): ("9", "nouveau", 0, 1, []),
         **{(d, "F", k): ("a", "mixte", 2, 2, ["a"]) for d in ("avant", "apres") for k in ("mixed1", "mixed2")},
         **{(d, "G", "same"): ("1", "inchange", 1, 1, []) for d in ("avant", "apres")}}
+
+
+def test_only_stays_of_different_records_are_searched_for_groups(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(linkage, "linked_groups", lambda links: searched.append(links.collect()) or linked_groups(links))
+    same = [("F", f"s{n}", "n", [f"{n}a", f"{n}b", f"{n}c"]) for n in range(20)]
+    before = spark.createDataFrame([*same, ("F", "x", "n", ["x1", "x2"])], TRA)
+    after = spark.createDataFrame([*same, ("F", "x", "n", ["x1"]), ("F", "y", "n", ["x2"])], TRA)
+    kinds = [r.nature for r in compare_deliveries(before, after).collect()]
+    assert sorted(kinds) == ["inchange"] * 40 + ["scission"] * 3
+    assert [[(link.a.rum, link.b.rum) for link in links] for links in searched] == [[("x2", "x1")]]
