@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
 from .lookups import checked_broadcast
-from .stays import unique_stays
+from .stays import by_stay, unique_stays
 
 GHM, DIAGS, ACTES, EXCLUDED = 1, 2, 4, 8
 #: Where codes stand: the case group, the diagnosis positions, the procedures.
@@ -77,26 +77,34 @@ def run_catalogue(cohorts: DataFrame, rsa: DataFrame, das: DataFrame, actes: Dat
     found = (_codes(rsa, das, actes).select(*STAY_KEY, "place", F.length("code").alias("size"), beginnings.alias("x"))
              .where("x.n <= size").select(*STAY_KEY, "place", "x.prefix")
              .join(checked_broadcast(index), ["place", "prefix"]))
-    # Partitioned by stay, so that the join with the stays needs no second shuffle.
-    met = found.repartition(*STAY_KEY).groupBy(*STAY_KEY, "number").agg(F.expr("bit_or(bit)").alias("met"))
+    # All partitioned by stay alike, so that their joins need no second shuffle.
+    largest = max(df.count() for df in (rsa, das, actes))
+    met = by_stay(found, largest).groupBy(*STAY_KEY, "number").agg(F.expr("bit_or(bit)").alias("met"))
     wanted = defs.select("number", "theme", "cohorte", "needed", "vars", "dureemax", "agemin", "agemax")
     columns = [c for c in rsa.columns if c in asked]
-    stays = unique_stays(rsa, [*{"duree": 0, "agean": 0, **dict.fromkeys(columns)}])
+    stays = unique_stays(by_stay(rsa, largest), [*{"duree": 0, "agean": 0, **dict.fromkeys(columns)}])
     within = lambda bound, test: F.col(bound).isNull() | F.coalesce(test, F.lit(False))
     hits = (met.join(checked_broadcast(wanted), "number").where("met = needed").join(stays, STAY_KEY)
             .where(within("dureemax", F.col("duree") <= F.col("dureemax"))
                    & within("agemin", F.col("agean") >= F.col("agemin"))
                    & within("agemax", F.col("agean") <= F.col("agemax"))))
-    values = [x for c in columns for x in (F.lit(c), F.col(c).cast("string"))]
+    values = {c: F.col(c).cast("string") for c in columns}
     if "actes" in asked:
-        done = (actes.where(F.col("cdccam").isNotNull()).groupBy(*STAY_KEY)
+        done = (by_stay(actes.where(F.col("cdccam").isNotNull()), largest).groupBy(*STAY_KEY)
                 .agg(F.array_join(F.sort_array(F.collect_list("cdccam")), ",").alias("_actes")))
         hits = hits.join(done, STAY_KEY, "left")
-        values += [F.lit("actes"), F.coalesce("_actes", F.lit(""))]
-    known = F.create_map(*values) if values else F.create_map(F.lit(""), F.lit(None).cast("string"))
-    return hits.withColumn("_known", known).select(
+        values["actes"] = F.coalesce("_actes", F.lit(""))
+
+    def value(name: Column) -> Column:
+        """The variable called ``name``; only those that the definition asks for are turned into text."""
+        found = F.when(F.lit(False), F.lit(None).cast("string"))
+        for known, text in values.items():
+            found = found.when(name == known, text)
+        return found
+
+    return hits.select(
         "theme", "cohorte", *STAY_KEY,
-        F.transform("vars", lambda v: F.struct(v.alias("nom"), F.col("_known")[v].alias("valeur"))).alias("variables"))
+        F.transform("vars", lambda v: F.struct(v.alias("nom"), value(v).alias("valeur"))).alias("variables"))
 
 
 def unknown_variables(cohorts: DataFrame, rsa: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
 
+# Rows of one table that a task sorts or groups at once; a wide one takes up to 4 KB over all steps.
+ROWS_PER_TASK = 250_000
+
 
 def unique_stays(rsa: DataFrame, columns: Sequence[str] | None = None,
                  where: Column | None = None) -> DataFrame:
@@ -38,6 +41,19 @@ def unique_stays(rsa: DataFrame, columns: Sequence[str] | None = None,
     return df.select(*keep).distinct()
 
 
+def by_stay(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` partitioned by stay key, where the largest of the tables to be joined has ``rows`` rows.
+
+    Adaptive execution merges partitions by their compressed size, a small part of what their rows take in memory.
+    Large tables therefore get a fixed number of partitions, so that a task's memory stays the same as they grow.
+    """
+    spark = df.sparkSession
+    parts = -(-rows // ROWS_PER_TASK)
+    if parts <= spark.sparkContext.defaultParallelism:
+        return df.repartition(*STAY_KEY)
+    return df.repartition(max(parts, int(spark.conf.get("spark.sql.shuffle.partitions"))), *STAY_KEY)
+
+
 def stay_keys(rsa: DataFrame) -> DataFrame:
     """Distinct stay keys of ``rsa``."""
     return rsa.select(*STAY_KEY).distinct()

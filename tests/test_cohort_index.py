@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from staylens.operators import cohort_index
+from staylens.operators import cohort_index, stays
 from staylens.plans import cohorts
 from staylens.sources.schemas import COHORTS
 from staylens.sources.tables import read_table
@@ -80,3 +80,9 @@ def test_plan_does_not_grow_with_the_catalogue(spark):
         run = cohort_index.run_catalogue(spark.createDataFrame(rows, COHORTS), rsa, das, actes)
         return run._jdf.queryExecution().optimizedPlan().toString().count("\n")
     assert plan(1000) == plan(10)
+
+
+def test_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    tables = [read_table(spark, data_dir("odd"), t) for t in ("cohorts", "rsa", "das", "actes")]
+    monkeypatch.setattr(stays, "ROWS_PER_TASK", tables[1].count() // 20)
+    assert cohort_index.run_catalogue(*tables).rdd.getNumPartitions() >= 20
