@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
-from .stays import stay_keys
+from .stays import by_stay, stay_keys
 
 CHILD_TABLES = ("rsa_um", "actes", "das", "med", "ano")
 
 
-def _table_quality(name: str, df: DataFrame, keys: DataFrame | None) -> DataFrame:
-    distinct_rows = (df.repartition(*STAY_KEY).groupBy(*df.columns)
+def _table_quality(name: str, df: DataFrame, keys: DataFrame | None, largest: int) -> DataFrame:
+    distinct_rows = (by_stay(df, largest).groupBy(*df.columns)
                      .agg(F.count(F.lit(1)).alias("_mult")))
     null_key = F.col("finess").isNull() | F.col("cle_rsa").isNull()
     if keys is None:
@@ -52,9 +52,10 @@ def extract_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
     are checked against its stay keys.
     """
     rsa = tables["rsa"]
-    keys = stay_keys(rsa)
-    parts = [_table_quality("rsa", rsa, None)]
-    parts += [_table_quality(n, df, keys) for n, df in tables.items() if n != "rsa"]
+    largest = max(df.count() for df in tables.values())
+    keys = stay_keys(by_stay(rsa, largest))
+    parts = [_table_quality("rsa", rsa, None, largest)]
+    parts += [_table_quality(n, df, keys, largest) for n, df in tables.items() if n != "rsa"]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
