@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.stays import by_stay
 from ..operators.valuation import TOTAL, revenue_once_billed
 from ..session import work_dir
 from ..sources.schemas import STAY_KEY
@@ -65,12 +66,14 @@ def update_revenue_history(records: DataFrame, rsa: DataFrame, tariffs: Sequence
 
     received = records.where("recu_le IS NOT NULL").select(
         *STAY_KEY, F.date_format("recu_le", "yyyy-MM").alias("mois"), F.struct("recu_le", "factam").alias("last"))
-    concerned = received.select(*STAY_KEY).distinct()
+    largest = max(received.count(), rsa.count())
+    concerned = by_stay(received.select(*STAY_KEY), largest).distinct()
     newest = F.max("version").over(Window.partitionBy(*STAY_KEY))
     stored = (log.where(F.col("version").isin(done)).join(concerned, STAY_KEY, "left_semi")
               .withColumn("newest", newest).where("version = newest"))
-    months = received.unionByName(stored.select(*received.columns)).groupBy(*STAY_KEY, "mois").agg(F.max("last").alias("last"))
-    prices = revenue_once_billed(rsa.join(concerned, STAY_KEY, "left_semi"), *tariffs)
+    months = by_stay(received.unionByName(stored.select(*received.columns)), largest).groupBy(*STAY_KEY, "mois").agg(
+        F.max("last").alias("last"))
+    prices = revenue_once_billed(by_stay(rsa, largest).join(concerned, STAY_KEY, "left_semi"), *tariffs)
     written = os.path.join(stays_path, f"version={version}")
     _changes(months, prices).write.parquet(written)
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from staylens.operators import stays
 from staylens.operators.valuation import stay_revenue
 from staylens.plans.revenue_history import read_revenue_history, revenue_history, update_revenue_history
 from staylens.sources.tables import read_table
@@ -71,3 +72,10 @@ def test_query_ends_at_the_full_valuation(spark):
     totals = stay_revenue(*tables).where("status = 'valued'").groupBy("finess").agg(
         F.count("*").alias("n"), F.sum("total").alias("total")).collect()
     assert {f: (n, total) for f, (_, n, total) in last.items() if n} == {r.finess: (r.n, r.total) for r in totals}
+
+
+def test_updates_of_any_size_hold_a_bounded_number_of_rows_in_a_task(spark, tmp_out, monkeypatch):
+    rsa, ano, *tariffs = (read_table(spark, data_dir("odd"), t) for t in ("rsa", "ano", "tarifs_ghs", "tarifs_supp", "tarifs_exb"))
+    monkeypatch.setattr(stays, "ROWS_PER_TASK", ano.count() // 20)
+    update_revenue_history(ano, rsa, tariffs, f"{tmp_out}/store")
+    assert len(spark.read.parquet(f"{tmp_out}/store/stays").inputFiles()) >= 20
