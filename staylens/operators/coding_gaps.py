@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STAY_KEY
+from .components import written
 from .diagnoses import positioned_diagnoses
 
 # Type 1 and 2 diabetes, obesity, hypertension, chronic obstructive lung disease, chronic kidney disease.
@@ -26,12 +27,13 @@ def coding_gaps(stays: DataFrame, das: DataFrame, prefixes: Sequence[str] = CHRO
     ended 1 to ``days`` days before the entry.  ``n_sejours`` counts the earlier stays with such a diagnosis,
     ``derniere_sortie`` is the latest end among them and ``diags`` their distinct codes.
     """
+    stays = written(stays)
     wanted = F.array(*map(F.lit, dict.fromkeys(prefixes)))
     coded = positioned_diagnoses(stays.select(*STAY_KEY, "dp", "dr"), das).select(
         *STAY_KEY, "diag", F.explode(F.filter(wanted, lambda p: F.col("diag").startswith(p))).alias("prefixe"))
     coded = coded.groupBy(*STAY_KEY, "prefixe").agg(F.collect_set("diag").alias("diags"))
     own = coded.groupBy(*STAY_KEY).agg(F.map_from_entries(F.collect_list(F.struct("prefixe", "diags"))).alias("own"))
-    known = stays.select(*STAY_KEY, "cle_chainage", "dt_entree", "dt_sortie").join(own, STAY_KEY, "left")
+    known = written(stays.select(*STAY_KEY, "cle_chainage", "dt_entree", "dt_sortie").join(own, STAY_KEY, "left"))
 
     ended = known.select("cle_chainage", F.unix_date("dt_sortie").alias("day"), F.explode("own").alias("prefixe", "diags"))
     ended = ended.groupBy("cle_chainage", "prefixe", "day").agg(

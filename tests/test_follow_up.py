@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from staylens.operators import ipa
+from staylens.operators.coding_gaps import coding_gaps
 from staylens.operators.patients import patient_readmissions
 from staylens.operators.valuation import stay_revenue
 from staylens.plans import reports, valuation
@@ -86,3 +87,13 @@ def test_code_list_files(spark):
     classes = ipa.memberships(ipa.classify(_table(spark, RSA, stay), _table(spark, RSA_UM),
                                            _table(spark, ACTES, dict(stay, cdccam="EFGH001")), lists))
     assert [r["var"] for r in classes.collect()] == ["groupe_b_2"]
+
+
+def test_followed_stays_are_worked_out_once_for_coding_gaps(spark, tmp_out):
+    rows = [("F", "1", "E110", "", "p", date(2023, 1, 1), date(2023, 1, 2)), ("F", "2", "A00", "", "p", date(2023, 2, 1), date(2023, 2, 2))]
+    spark.createDataFrame(rows, "finess string, cle_rsa string, dp string, dr string, cle_chainage string, dt_entree date, dt_sortie date"
+                          ).write.parquet(f"{tmp_out}/stays")
+    das = spark.createDataFrame([], "finess string, cle_rsa string, diag string")
+    gaps = coding_gaps(spark.read.parquet(f"{tmp_out}/stays"), das)
+    assert [(r.cle_rsa, r.prefixe, r.diags) for r in gaps.collect()] == [("2", "E11", ["E110"])]
+    assert not [f for f in gaps.inputFiles() if f"{tmp_out}/stays" in f]
