@@ -1,20 +1,24 @@
 """Divergence audit: how far the word use of a language's sources lies apart, and where.
 
-A CountVectorizer turns each document into an exact sparse vector over its language's vocabulary:
-the terms in enough of its documents, however many these are.  The vectors are summed for each
-source.  From the sums come smoothed term shares, and pairs of sources are compared over the
-terms they share; what the other terms add follows from each source alone, by how many of its
+A CountVectorizer selects each language's vocabulary, the terms in enough of its documents however
+many these are, and turns the term counts of each source into exact sparse vectors over it.  Tasks
+first merge the documents they read, so that the model sees a term once for many documents that
+use it.  From the summed vectors come smoothed term shares, and pairs of sources are compared over
+the terms they share; what the other terms add follows from each source alone, by how many of its
 terms have each count.  All arithmetic is in whole numbers.
 
 The fitted vocabulary passes through Spark's driver, so a large one is fitted in parts of
-bounded size, each over all documents.
+bounded size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,50 +27,95 @@ from .tables import staged
 
 #: Every ASCII byte that is no letter becomes a blank, and A-Z become a-z.
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
-_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
-def _terms(docs: DataFrame) -> DataFrame:
-    """``(lang, source, terms)``; each term begins with its language, so vocabularies stay apart."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            terms = []
-            for lang, text in zip(frame["lang"], frame["text"]):
-                words, start = text.translate(_PLAIN).decode("utf-8", "replace").split(" "), lang + "\n"
-                terms.append([start + w for w in words if w])
-            yield pd.DataFrame({"lang": frame["lang"], "source": frame["source"], "terms": terms})
+def _lists(keys: np.ndarray, longest: int = 1_000) -> np.ndarray:
+    """Where lists start that hold equal neighbours of ``keys`` and at most ``longest`` of them."""
+    at = np.arange(len(keys))
+    first = np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)]
+    return np.flatnonzero((at - np.maximum.accumulate(np.where(first, at, 0))) % longest == 0)
 
-    return docs.mapInPandas(run, "lang string, source string, terms array<string>")
 
+def _merged(docs: DataFrame, min_documents: int) -> DataFrame:
+    """``(lang, source, n, terms)``: the documents of each batch, merged in two ways.
 
-def _group_sums(terms: DataFrame, min_documents: int, part_size: int) -> DataFrame:
-    """``(lang, source, term, n)``: how often each source uses each term of its language's vocabulary."""
-    spark, sums = terms.sparkSession, None
-    size = terms.select(F.explode("terms").alias("t")).agg(F.approx_count_distinct("t")).first()[0]
-    parts = 1 + int(size) // part_size
+    With ``n`` above 0, these are terms that the source uses ``n`` times.  With ``n`` 0, they stand for
+    documents of any source: a term is in as many such rows as it has documents, but in no more than
+    ``min_documents``, which is enough to tell over all batches whether it has that many.  Each term
+    begins with its language, so vocabularies stay apart.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang, frame in batch.to_pandas().groupby("lang", sort=False):
+                texts = [t.translate(_PLAIN).decode("utf-8", "replace") for t in frame["text"]]
+                words = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+                found = words.flatten().dictionary_encode()
+                codes, names = found.indices.to_numpy().astype(np.int64), found.dictionary
+                sources, source_names = pd.factorize(frame["source"])
+                doc = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+                used = pc.not_equal(names, "").to_numpy(zero_copy_only=False)[codes]
+                codes, doc, size = codes[used], doc[used], len(names)
+                names = pc.binary_join_element_wise(lang, names.cast(pa.string()), "\n")
+
+                # Sorting, which the counts ask for, is many times faster here than hashing.
+                once, _ = np.unique(doc * size + codes, return_counts=True)
+                documents = np.bincount(once % max(size, 1), minlength=size)
+                layers = [np.flatnonzero(documents > k) for k in range(min(min_documents, documents.max(initial=1)))]
+                yield table(lang, names, np.concatenate(layers), np.repeat(np.arange(len(layers)), list(map(len, layers))))
+
+                pairs, n = np.unique(sources[doc] * size + codes, return_counts=True)
+                source, term = np.divmod(pairs, max(size, 1))
+                order = np.lexsort((n, source))
+                yield table(lang, names, term[order], source[order] << 40 | n[order], source_names)
+
+    def table(lang: str, names: pa.Array, terms: np.ndarray, keys: np.ndarray, sources=None) -> pa.RecordBatch:
+        starts = _lists(keys)
+        source, n = np.divmod(keys[starts], 1 << 40)
+        lists = pa.ListArray.from_arrays(pa.array([*starts, len(keys)], pa.int32()), names.take(pa.array(terms)))
+        return pa.RecordBatch.from_arrays([
+            pa.array([lang] * len(starts), pa.string()),
+            pa.array([""] * len(starts) if sources is None else sources[source], pa.string()),
+            pa.array(n * (sources is not None), pa.int64()), lists], ["lang", "source", "n", "terms"])
+
+    # Documents of one source come together, even if it is large, since they share the most terms.
+    near = docs.withColumn("part", F.spark_partition_id()).repartitionByRange("lang", "source", "part").drop("part")
+    return near.mapInArrow(run, "lang string, source string, n long, terms array<string>")
+
+
+def _group_sums(merged: DataFrame, min_documents: int, part_size: int) -> tuple[DataFrame, DataFrame]:
+    """``(lang, source, at, n)``, how often each source uses each term of its language's vocabulary,
+    and ``(at, term)``, the vocabulary."""
+    spark, sums, vocabulary, start = merged.sparkSession, None, None, 0
+    documents, counts = merged.where("n = 0").select("terms"), merged.where("n > 0")
+    # The size of the vocabulary, from one in so many terms.
+    one_in = max(1, part_size // 50_000)
+    size = one_in * (documents.select(F.explode("terms").alias("t")).where(F.expr(f"pmod(xxhash64(t), {one_in}) = 0"))
+                     .groupBy("t").count().where(F.col("count") >= min_documents).count())
+    parts = 1 + size // part_size
     # A term that no text can have, in as many rows as needed: the model refuses an empty vocabulary.
-    filler = spark.range(min_documents).select(F.lit("").alias("lang"), F.lit("").alias("source"),
-                                               F.array(F.lit("")).alias("terms"))
+    filler = spark.range(min_documents).select(F.array(F.lit("")).alias("terms"))
     for part in range(parts):
-        some = terms if parts == 1 else terms.withColumn(
+        some = lambda df: df if parts == 1 else df.withColumn(
             "terms", F.expr(f"filter(terms, t -> pmod(xxhash64(t), {parts}) = {part})"))
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=float(min_documents),
-                                vocabSize=2 ** 31 - 1).fit(some.unionByName(filler))
-        vectors = staged(model.transform(some).select("lang", "source", "vector"), "term_vectors",
-                         f"lang string, source string, vector {_VECTOR}")
-        vocabulary = spark.createDataFrame(pd.DataFrame({"term": model.vocabulary}).reset_index(names="at"),
-                                           "at int, term string")
-        summed = (vectors.select("lang", "source", F.explode(F.arrays_zip("vector.indices", "vector.values")).alias("x"))
-                  .groupBy("lang", "source", F.col("x.indices").alias("at"))
-                  .agg(F.sum("x.values").cast("long").alias("n")).join(vocabulary, "at")
-                  .select("lang", "source", F.expr("substring(term, length(lang) + 2)").alias("term"), "n"))
+                                vocabSize=2 ** 31 - 1).fit(some(documents).unionByName(filler))
+        # Every term stands once in its row, so ``n`` is its count.
+        summed = (model.transform(some(counts))
+                  .select("lang", "source", "n", F.explode(F.unwrap_udt("vector")["indices"]).alias("at"))
+                  .groupBy("lang", "source", "at").agg(F.sum("n").alias("n"))
+                  .withColumn("at", F.col("at") + F.lit(start).cast("long")))
+        terms = model.vocabulary
+        named = spark.createDataFrame(pa.table({"at": np.arange(start, start + len(terms)), "term": terms}))
+        start += len(terms)
         sums = summed if sums is None else sums.unionByName(summed)
-    return staged(sums, "term_sums")
+        vocabulary = named if vocabulary is None else vocabulary.unionByName(named)
+    return staged(sums, "term_sums"), staged(vocabulary, "vocabulary")
 
 
 def _share(n: str, total: str) -> str:
     """A term's share in billionths, its count raised by 2; ``total`` is the sum of all raised counts."""
-    return f"(1 + (1000000000 * cast({n} + 2 as decimal(25, 0))) div {total})"
+    exact = f"cast({n} + 2 as decimal(25, 0))"  # counts whose product passes 64 bits
+    return f"(1 + if({n} < 9000000000, 1000000000 * ({n} + 2L) div {total}, 1000000000 * {exact} div {total}))"
 
 
 def _gap(p: str, q: str) -> str:
@@ -90,39 +139,44 @@ def source_divergence(docs: DataFrame, *, min_documents: int = 10, best_terms: i
     text = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
     docs = docs.select(text(lang_col).alias("lang"), text(source_col).alias("source"),
                        text(text_col).cast("binary").alias("text"))
-    sums = _group_sums(staged(_terms(docs), "terms"), min_documents, part_size)
-    terms = sums.groupBy("lang", "term").agg(F.sum("n").alias("n_all"))
+    sums, vocabulary = _group_sums(staged(_merged(docs, min_documents), "merged_terms"), min_documents, part_size)
+    terms = sums.groupBy("lang", "at").agg(F.sum("n").alias("n_all"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("v"), F.sum("n_all").alias("total"))
     used = sums.groupBy("lang", "source").agg(F.sum("n").alias("n_source"))
     # Sources without a kept term stay; ``none`` is the share of a term that a source doesn't use.
-    groups = staged(docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(langs, "lang").select(
-        "lang", "source", "v", F.expr("coalesce(n_source, 0) + 2 * v as size"), F.expr("total + 2 * v as size_all"))
-        .withColumn("none", F.expr(_share("0", "size"))), "sources")
-    shares = sums.join(groups, ["lang", "source"]).withColumn("p", F.expr(_share("n", "size")))
-
-    marking = (shares.join(terms, ["lang", "term"]).withColumn("q", F.expr(_share("n_all", "size_all"))).where("p > q")
-               .select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                       F.expr(_gap("p", "q")).alias("value")))
-
-    side = lambda df, name, *columns: df.select("lang", *(F.col(c).alias(f"{c}_{name}") for c in columns))
-    a, b = side(groups, "a", "source", "none", "v"), side(groups, "b", "source", "none")
+    groups = staged(
+        docs.select("lang", "source").distinct().join(used, ["lang", "source"], "left").join(langs, "lang", "left")
+        .select("lang", "source", F.expr("coalesce(v, 0) as v"), F.expr("coalesce(n_source, 0) + 2 * coalesce(v, 0) as size"),
+                F.expr("total + 2 * v as size_all"), F.monotonically_increasing_id().alias("id"))
+        .withColumn("none", F.expr(f"if(v = 0, 1, {_share('0', 'size')})")), "sources")
+    shares = sums.join(groups, ["lang", "source"]).select(
+        "id", "at", "n", "none", "size_all", F.expr(_share("n", "size")).alias("p"))
+
+    best = F.expr("rank() over (partition by id order by value desc)")
+    marking = (shares.join(terms.drop("lang"), "at").withColumn("q", F.expr(_share("n_all", "size_all"))).where("p > q")
+               .select("id", "at", F.expr(_gap("p", "q")).alias("value"))
+               .withColumn("best", best).where(F.col("best") <= best_terms)
+               .join(vocabulary, "at").join(groups.select("id", "lang", "source"), "id")
+               .select("lang", "source", F.lit("term").alias("part"),
+                       F.expr("substring(term, length(lang) + 2)").alias("item"), "value"))
+
+    side = lambda df, name: df.select(*(F.col(c).alias(c if c == "at" else f"{c}_{name}") for c in df.columns))
+    a, b = (side(groups.select("id", "lang", "source", "none", "v"), name) for name in "ab")
     neither = _gap("none_a", "none_b")
-    pair = lambda df, value: df.select("lang", F.least("source_a", "source_b").alias("s"),
-                                       F.greatest("source_a", "source_b").alias("t"), F.expr(value).alias("value"))
+    pair = lambda df, value: df.select(F.least("id_a", "id_b").alias("s"), F.greatest("id_a", "id_b").alias("t"),
+                                       F.expr(value).alias("value"))
     # As if no term were used in either source; then what the terms of one source change, by their count;
     # then what the terms of both change.
-    empty = pair(a.join(b, "lang").where("source_a < source_b"), f"v_a * {neither}")
-    counts = shares.groupBy("lang", "source", "none", "p").agg(F.count("*").alias("m"))
-    one = pair(side(counts, "a", "source", "none", "p", "m").join(b, "lang").where("source_a <> source_b"),
-               f"m_a * ({_gap('p_a', 'none_b')} - {neither})")
-    each = lambda name: shares.select("lang", "term", *(F.col(c).alias(f"{c}_{name}") for c in ("source", "none", "p")))
-    both = pair(each("a").join(each("b"), ["lang", "term"]).where("source_a < source_b"),
+    both_ways = a.join(b, F.expr("lang_a = lang_b and id_a <> id_b"))
+    empty = pair(both_ways.where("id_a < id_b"), f"v_a * {neither}")
+    counts = shares.groupBy("id", "p").agg(F.count("*").alias("m")).select(F.col("id").alias("id_a"), "p", "m")
+    one = pair(both_ways.join(counts, "id_a"), f"m * ({_gap('p', 'none_b')} - {neither})")
+    each = shares.select("id", "at", "none", "p")
+    both = pair(side(each, "a").join(side(each, "b"), "at").where("id_a < id_b"),
                 f"{_gap('p_a', 'p_b')} - {_gap('p_a', 'none_b')} - {_gap('none_a', 'p_b')} + {neither}")
-    distances = empty.unionByName(one).unionByName(both).groupBy("lang", "s", "t").agg(F.sum("value").alias("value"))
-    known = docs.select("lang", "source").distinct()
-    every = known.join(known.withColumnRenamed("source", "item"), "lang").where("source <> item")
-    pairs = (every.withColumns({"s": F.least("source", "item"), "t": F.greatest("source", "item")})
-             .join(distances, ["lang", "s", "t"], "left")
-             .select("lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).alias("value")))
+    distances = empty.unionByName(one).unionByName(both).groupBy("s", "t").agg(F.sum("value").alias("value"))
+    pairs = (both_ways.join(distances, F.expr("s = least(id_a, id_b) and t = greatest(id_a, id_b)"))
+             .select(F.col("lang_a").alias("lang"), F.col("source_a").alias("source"), F.lit("pair").alias("part"),
+                     F.col("source_b").alias("item"), "value"))
     rank = F.expr("row_number() over (partition by lang, source order by value desc, item)").alias("rank")
     return pairs.select("*", rank).unionByName(marking.select("*", rank).where(F.col("rank") <= best_terms))

@@ -42,3 +42,19 @@ def test_divergence_like_a_plain_version(spark):
     for size in (5_000_000, 8):  # one fit, and the vocabulary in parts
         assert sorted(tuple(r) for r in divergence.source_divergence(df, part_size=size).collect()) == want
     assert divergence.source_divergence(df.limit(0)).collect() == []
+
+
+def test_model_reads_merged_documents(spark):
+    rows = [("en", f"s{i % 2}", f"river stone {'zeta' if i < 7 else ''} river") for i in range(400)]
+    docs = spark.createDataFrame(rows, "lang string, source string, text string").coalesce(1)
+    merged = divergence._merged(docs.withColumn("text", docs["text"].cast("binary")), 10).collect()
+    stand_in = Counter(t for r in merged if r["n"] == 0 for t in r["terms"])
+    used = Counter()
+    for r in merged:
+        assert len(set(r["terms"])) == len(r["terms"])
+        used.update({(r["source"], t[3:]): r["n"] for t in r["terms"] if r["n"]})
+    # A term has one row for each document only while these are few; counts stay whole.
+    assert stand_in["en\nzeta"] == 7 and 10 <= stand_in["en\nriver"] <= 20
+    assert used == {("s0", "river"): 400, ("s1", "river"): 400, ("s0", "stone"): 200, ("s1", "stone"): 200,
+                    ("s0", "zeta"): 4, ("s1", "zeta"): 3}
+    assert sum(len(r["terms"]) for r in merged) < 100
