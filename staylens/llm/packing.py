@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,34 +21,60 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .plain_words import LETTERS, REMEMBERED_PARTS, part_encoder
 from .tables import free_names, staged
 
-#: Words whose tokens a worker remembers before it starts anew.
+#: Words whose tokens a worker remembers before it starts anew; from then on, it takes over those that come again.
 REMEMBERED_WORDS = 400_000
 _WORKER: dict = {}
 #: White space for ``str.split`` but not for tokenizers, and words parted by all other white space.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+#: Words whose letters and other characters have their tokens apart: no apostrophe, as in "it's", and no special token.
+_PLAIN = re.compile(f"[!-&(-;=-~{LETTERS}]+")
+_RUNS = re.compile(f"[{LETTERS}]+|[^{LETTERS}]+")
 
 
 class WordTokenizer:
     """Token ids of texts as little-endian unsigned 32-bit bytes, remembering each word's ids.
 
     For tokenizers that treat white space only as a break, so that a text's ids are those of its
-    words one after the other.  New words are encoded in one call, parted by a special token.
+    words one after the other, and that part letters from digits and punctuation.  The letters of new
+    plain words go straight to the model; other new words are encoded in one call, parted by a special token.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.break_id, self.break_text = min(
-            (i, t.content) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special)
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.break_id, self.break_text = min((i, t.content) for i, t in added.items() if t.special)
+        self.by_runs = not any(_PLAIN.fullmatch(t.content) for t in added.values())
+        self.letters = part_encoder(self.tokenizer)
+        self.run = lru_cache(REMEMBERED_PARTS)(
+            lambda run: self.words.get(run)
+            or (self.letters(run) if run[0].isalpha() else self._encode([run])[0].tobytes()))
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, dtype="<u4")
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: list[str]) -> None:
+        if known := self.older.keys() & words:
+            self.words.update((word, self.older[word]) for word in known)
+            words = [word for word in words if word not in known]
+        if self.by_runs:
+            rest = []
+            for word in words:
+                if word.isascii() and word.isalpha():
+                    self.words[word] = self.letters(word)
+                elif _PLAIN.fullmatch(word):
+                    self.words[word] = b"".join(map(self.run, _RUNS.findall(word)))
+                else:
+                    rest.append(word)
+            words = rest
+        if not words:
+            return
         plain = [w for w in words if "<" not in w]
         for k in range(0, len(plain), 512):
             part = plain[k:k + 512]
@@ -61,13 +88,15 @@ class WordTokenizer:
 
     def __call__(self, text: str) -> bytes:
         words = _WORD.findall(text) if any(c in text for c in _SEPARATORS) else text.split()
-        new = list(set(words).difference(self.words))
-        if new:
+        found = list(map(self.words.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
             if len(self.words) + len(new) > REMEMBERED_WORDS:
-                self.words = {}
+                self.older, self.words = self.words, {}
                 new = list(set(words))
             self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+            found = map(self.words.__getitem__, words)
+        return b"".join(found)
 
 
 def _tokenizer(path: str) -> WordTokenizer:
