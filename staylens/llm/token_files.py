@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from .plain_words import LETTERS, REMEMBERED_PARTS, part_encoder
+
 #: Words whose tokens a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_500_000
 _WORKER: dict = {}
 #: How byte-level vocabularies write a blank.
 _BLANK = "\u0120"
 _BETWEEN_WHITE_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: Words for which the pattern of byte-level tokenizers can be written with plain ranges, and that pattern.
+_PLAIN = re.compile(f"[\t-\r!-~{LETTERS}]*")
+_PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^\t-\r 0-9{LETTERS}]+"
+                    "|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+")
 
 
 class ByteLevelTokenizer:
@@ -48,13 +55,27 @@ class ByteLevelTokenizer:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
         self.begins[[i for token, i in vocabulary.items() if token.startswith(_BLANK)]] = True
+        self.part = part_encoder(self.tokenizer)
+        self.known_part = lru_cache(REMEMBERED_PARTS)(self.part)
         self.words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> np.ndarray:
         found, = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, dtype="<u4")
 
+    def _plain(self, text: str) -> bytes:
+        return b"".join(map(self.known_part, _PARTS.findall(text)))
+
     def _learn(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            if word.isascii() and word.isalpha():
+                self.words[word] = self.part(" " + word)
+            elif _PLAIN.fullmatch(word):
+                self.words[word] = self._plain(" " + word)
+            else:
+                rest.append(word)
+        words = rest
         # White space at the edge of a word could join that of its neighbours.
         plain = [w for w in words if w and not (w[0].isspace() or w[-1].isspace())]
         if len(plain) < len(words):
@@ -82,7 +103,8 @@ class ByteLevelTokenizer:
         if start is None:
             if len(self.words) >= REMEMBERED_WORDS:
                 self.words = {}
-            start = self.words[" " + first] = self._encode(first).tobytes()
+            start = self._plain(first) if _PLAIN.fullmatch(first) else self._encode(first).tobytes()
+            self.words[" " + first] = start
         return start + b"".join(found)
 
 

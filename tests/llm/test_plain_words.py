@@ -6,7 +6,7 @@ import re
 import numpy as np
 import tokenizers
 
-from staylens.llm import packing
+from staylens.llm import packing, token_files
 from staylens.llm.plain_words import LETTERS
 
 ALPHABET = [c for c in map(chr, range(0x500)) if re.match(f"[{LETTERS}]", c)]
@@ -29,3 +29,7 @@ def _check(kind, name, monkeypatch):
 def test_word_tokenizer(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 2000)  # so that words are taken over from an older memory
     _check(packing.WordTokenizer, "word_bpe_49k.json", monkeypatch)
+
+
+def test_byte_level_tokenizer(monkeypatch):
+    _check(token_files.ByteLevelTokenizer, "byte_bpe_50k.json", monkeypatch)
