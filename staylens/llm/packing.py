@@ -24,8 +24,10 @@ from tokenizers import Tokenizer
 from .plain_words import LETTERS, REMEMBERED_PARTS, part_encoder
 from .tables import free_names, staged
 
-#: Words whose tokens a worker remembers before it starts anew; from then on, it takes over those that come again.
+#: Words whose tokens a worker remembers.  When half of them are new, the older half goes, but for those that come again.
 REMEMBERED_WORDS = 400_000
+#: Documents whose pieces are returned together, so that a worker never holds the ids of a whole batch.
+TOGETHER = 500
 _WORKER: dict = {}
 #: White space for ``str.split`` but not for tokenizers, and words parted by all other white space.
 _SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -91,7 +93,7 @@ class WordTokenizer:
         found = list(map(self.words.get, words))
         if None in found:
             new = list({w for w, ids in zip(words, found) if ids is None})
-            if len(self.words) + len(new) > REMEMBERED_WORDS:
+            if len(self.words) + len(new) > REMEMBERED_WORDS // 2:
                 self.older, self.words = self.words, {}
                 new = list(set(words))
             self._learn(new)
@@ -117,16 +119,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, *, capacity: int = 2048,
     """
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode, end = _tokenizer(tokenizer_path), np.array([end_id], dtype="<u4").tobytes()
-        for frame in frames:
+        for part in (frame[k:k + TOGETHER] for frame in frames for k in range(0, len(frame), TOGETHER)):
             out = []
-            for doc, text in zip(frame["id"], frame["text"]):
+            for doc, text in zip(part["id"], part["text"]):
                 ids = encode(text or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
-                    row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
-                    out.append((*row, np.frombuffer(part, "<u4").astype(np.int32)) if with_ids else row)
+                    held = ids[at:at + 4 * capacity]
+                    row = (doc, piece, at // 4, len(held) // 4, zlib.crc32(held))
+                    out.append((*row, np.frombuffer(held, "<i4")) if with_ids else row)
             columns = ["id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-            yield pd.DataFrame(out, columns=columns).astype({"id": frame["id"].dtype})
+            yield pd.DataFrame(out, columns=columns).astype({"id": part["id"].dtype})
 
     kind = docs.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids

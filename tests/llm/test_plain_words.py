@@ -33,3 +33,11 @@ def test_word_tokenizer(monkeypatch):
 
 def test_byte_level_tokenizer(monkeypatch):
     _check(token_files.ByteLevelTokenizer, "byte_bpe_50k.json", monkeypatch)
+
+
+def test_remembered_words_keep_their_bound(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 2000)
+    encode = packing.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    held = [encode(" ".join(f"w{k + i}" for i in range(100))) and len(encode.words) + len(encode.older)
+            for k in range(0, 9000, 90)]
+    assert 1000 < max(held) <= 2000
