facility_benchmark: count a patient's admissions per day instead of shuffling stay numbers

Symptom: facility_benchmark shuffled about six times what it read, most of it to find readmissions.
Evidence: Stays were joined to their billing records three times over, and the smallest and largest stay of each patient and day
went through three shuffles, though most discharges have no admission soon after.
Fix: One pass over the stays gives the days of admission and discharge with a count of admissions; a stay's own admission is
subtracted. Only days followed by an admission are joined back to the stays. patient_readmissions uses the same code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 791 -> 647 s, shuffle 4.03 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 570 -> 638 MB; at 6 GB of input CPU 3477 -> 2728 s, shuffle 24.59 -> 18.53 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 784 -> 615 s, shuffle 4.03 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 570 -> 638 MB.

@@ -35,25 +35,27 @@ def readmissions(stays: DataFrame, days: int = 30) -> DataFrame:
 
     A readmission is another of these stays of the same patient, in any facility, admitted 1 to
     ``days`` days after the discharge; ``elsewhere`` tells whether one was in another facility.
+    ``stays`` has one row per stay, so that admissions can be counted instead of compared.
     """
-    counted = stays.select(
-        *STAY_KEY, F.col("cle_chainage").alias("patient"), F.struct(*STAY_KEY).alias("stay"),
-        F.unix_date("dt_entree").alias("entered"), F.unix_date("dt_sortie").alias("left"))
-
-    arrivals = counted.where("entered IS NOT NULL").select("patient", F.col("entered").alias("day"), "stay")
-    departures = counted.select("patient", F.col("left").alias("day"),
-                                F.lit(None).cast(counted.schema["stay"].dataType).alias("stay"))
-    by_day = arrivals.unionByName(departures).groupBy("patient", "day").agg(
-        F.min("stay").alias("first"), F.max("stay").alias("last"))
+    counted = stays.select(*STAY_KEY, F.col("cle_chainage").alias("patient"),
+                           F.unix_date("dt_entree").alias("entered"), F.unix_date("dt_sortie").alias("left"))
+
+    # Each stay gives the days of its admission and of its discharge; only the first has an admission to count.
+    admission = F.struct(F.col("entered").alias("day"), F.lit(1).alias("admitted"), F.col("finess").alias("facility"))
+    discharge = F.struct(F.col("left").alias("day"), F.lit(0).alias("admitted"), F.lit(None).cast("string").alias("facility"))
+    by_day = (counted.select("patient", F.inline(F.array(admission, discharge))).where("day IS NOT NULL")
+              .groupBy("patient", "day").agg(F.sum("admitted").alias("admitted"), F.min("facility").alias("first"),
+                                             F.max("facility").alias("last")))
     soon = f"over (partition by patient order by day range between 1 following and {int(days)} following)"
-    back = by_day.select("patient", F.col("day").alias("left"),
+    back = by_day.select("patient", F.col("day").alias("left"), F.expr(f"sum(admitted) {soon}").alias("admitted"),
                          F.expr(f"min(first) {soon}").alias("first"), F.expr(f"max(last) {soon}").alias("last"))
 
-    # Some admission is another stay (or facility) exactly if the smallest or the largest is.
-    found = counted.join(back, ["patient", "left"])
-    other = lambda own, part: F.coalesce((F.col(f"first{part}") != own) | (F.col(f"last{part}") != own), F.lit(False))
-    return found.select(*STAY_KEY, other(F.col("stay"), "").alias("readmitted"),
-                        other(F.col("finess"), ".finess").alias("elsewhere"))
+    # Most discharges have no admission soon after, so only the others are looked up.
+    found = counted.join(back.where("admitted > 0"), ["patient", "left"], "left")
+    itself = F.coalesce((F.col("entered") - F.col("left")).between(1, int(days)), F.lit(False)).cast("int")
+    elsewhere = (F.col("first") != F.col("finess")) | (F.col("last") != F.col("finess"))
+    return found.select(*STAY_KEY, F.coalesce(F.col("admitted") > itself, F.lit(False)).alias("readmitted"),
+                        F.coalesce(elsewhere, F.lit(False)).alias("elsewhere"))
 
 
 def patient_readmissions(rsa: DataFrame, ano: DataFrame, days: int = 30) -> DataFrame:

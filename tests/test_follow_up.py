@@ -7,7 +7,7 @@ import pytest
 
 from staylens.operators import ipa
 from staylens.operators.coding_gaps import coding_gaps
-from staylens.operators.patients import patient_readmissions
+from staylens.operators.patients import patient_readmissions, readmissions
 from staylens.operators.valuation import stay_revenue
 from staylens.plans import reports, valuation
 from staylens.plans.query_sql import sql_text
@@ -42,6 +42,23 @@ def test_readmission_needs_another_stay_within_the_delay(spark):
     assert {r.finess: (r.n, r.n_readmis, r.n_ailleurs) for r in found} == {"A": (3, 2, 2), "B": (1, 0, 0)}
 
 
+def test_readmissions_count_admissions_by_day(spark):
+    def stay(finess, key, patient, entered, left):
+        return finess, key, patient, entered and date(2023, *entered), date(2023, *left)
+    stays = spark.createDataFrame([
+        stay("A", "1", "p", (1, 1), (1, 5)), stay("A", "2", "p", (1, 1), (1, 5)),  # both left before the same admissions
+        stay("A", "3", "p", (1, 9), (1, 9)), stay("B", "3", "p", (1, 9), (3, 1)),
+        stay("A", "4", "q", (5, 9), (5, 1)), stay("A", "5", "q", (5, 9), (6, 30)),  # the first enters after it leaves
+        stay("A", "6", "r", None, (5, 1)), stay("B", "6", "r", None, (5, 2)),  # unknown admissions are none
+    ], "finess string, cle_rsa string, cle_chainage string, dt_entree date, dt_sortie date")
+    found = readmissions(stays)
+    assert {(r.finess, r.cle_rsa): (r.readmitted, r.elsewhere) for r in found.collect()} == {
+        ("A", "1"): (True, True), ("A", "2"): (True, True), ("A", "3"): (False, False), ("B", "3"): (False, False),
+        ("A", "4"): (True, False), ("A", "5"): (False, False), ("A", "6"): (False, False), ("B", "6"): (False, False)}
+    # The stays are worked out for the days and for the result, not once more for each kind of day.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
 def test_revenue_adjusts_short_and_long_stays(spark):
     def stay(key, ghs, nights):
         return dict(finess="A", cle_rsa=key, rsacmd="05", typesej="A", noghs=ghs, anseqta="2023", duree=nights,
