@@ -2,10 +2,11 @@
 
 Per table, rows are clustered by stay key once; whole rows are then counted
 by multiplicity, distinct rows are left-joined to the stay keys to find
-orphans (rsa: rows per key to find conflicts), and the counts are summed per
-facility.  Grouping by all columns and joining on the stay key both accept
-a partitioning on the stay key, so each table is shuffled once.  No key is
-hot: a stay has a bounded number of rows, whatever the facility's size.
+orphans (rsa: counted per key to find conflicts), and the counts are summed
+per facility.  Grouping by all columns or by the stay key and joining on it
+all accept a partitioning on the stay key, so each table is shuffled once.
+No key is hot: a stay has a bounded number of rows, whatever the facility's
+size.
 The per-table results are stacked into one report.
 """
 
@@ -23,26 +24,25 @@ CHILD_TABLES = ("rsa_um", "actes", "das", "med", "ano")
 
 
 def _table_quality(name: str, df: DataFrame, keys: DataFrame | None, largest: int) -> DataFrame:
-    distinct_rows = (by_stay(df, largest).groupBy(*df.columns)
-                     .agg(F.count(F.lit(1)).alias("_mult")))
+    counted = (by_stay(df, largest).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_rows"))
+               .select(*STAY_KEY, "_rows", F.lit(1).alias("_distinct")))
     null_key = F.col("finess").isNull() | F.col("cle_rsa").isNull()
     if keys is None:
-        per_key = distinct_rows.groupBy(*STAY_KEY).agg(F.count(F.lit(1)).alias("_variants"))
-        rows = distinct_rows.join(per_key, STAY_KEY, "left")
+        counted = counted.groupBy(*STAY_KEY).agg(F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"))
         orphan = F.lit(False)
-        conflict = F.coalesce(F.col("_variants"), F.lit(1)) >= 2
+        conflict = ~null_key & (F.col("_distinct") >= 2)
     else:
-        rows = distinct_rows.join(keys.withColumn("_known", F.lit(True)), STAY_KEY, "left")
+        counted = counted.join(keys.withColumn("_known", F.lit(True)), STAY_KEY, "left")
         orphan = F.col("_known").isNull()
         conflict = F.lit(False)
-    mult = F.col("_mult")
-    return rows.groupBy("finess").agg(
+    rows = F.col("_rows")
+    return counted.groupBy("finess").agg(
         F.lit(name).alias("table_name"),
-        F.sum(mult).cast("long").alias("n_rows"),
-        (F.sum(mult) - F.count(F.lit(1))).cast("long").alias("n_copies"),
-        F.coalesce(F.sum(F.when(orphan, mult)), F.lit(0)).cast("long").alias("n_orphans"),
-        F.coalesce(F.sum(F.when(conflict, mult)), F.lit(0)).cast("long").alias("n_conflicts"),
-        F.coalesce(F.sum(F.when(null_key, mult)), F.lit(0)).cast("long").alias("n_null_key"))
+        F.sum(rows).cast("long").alias("n_rows"),
+        F.sum(rows - F.col("_distinct")).cast("long").alias("n_copies"),
+        F.coalesce(F.sum(F.when(orphan, rows)), F.lit(0)).cast("long").alias("n_orphans"),
+        F.coalesce(F.sum(F.when(conflict, rows)), F.lit(0)).cast("long").alias("n_conflicts"),
+        F.coalesce(F.sum(F.when(null_key, rows)), F.lit(0)).cast("long").alias("n_null_key"))
 
 
 def extract_quality(tables: Mapping[str, DataFrame]) -> DataFrame:
