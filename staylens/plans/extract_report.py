extract_report: filter the tables of a large extract before they are shuffled

Symptom: Beyond 500,000 stays in an extract, extract_report shuffled far more for each stay than below.
Evidence: The stay keys are then no longer broadcast, and units, procedures and billing records of all other extracts were shuffled
too. Spark's Bloom filter did not apply: the keys were aggregated, each column was tested alone, and its default limits exclude this.
Fix: Such extracts are joined on a hash of the whole stay key as well, under settings that let Spark filter by it first. The session's
own settings come back afterwards. Smaller extracts are joined as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 570 s, shuffle 2.84 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.21 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 576 -> 176 MB; at 6 GB of input CPU 2387 -> 1797 s, shuffle 16.98 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 472 -> 445 MB; with hot keys, at 1 GB of input CPU 723 -> 587 s, shuffle 2.81 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 576 -> 176 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import activity, ipa, reports, valuation
-from ..session import work_dir
-from ..sources.extract import scope_tables
+from ..session import session_settings, work_dir
+from ..sources.extract import SCOPE_SETTINGS, scope_tables
 from ..sources.tables import read_table
 from .output import write_table
 
@@ -52,7 +52,8 @@ def extract_report_job(spark: SparkSession, root: str, out: str, finess: Sequenc
     read these alone.  An empty ``finess`` means every facility.
     """
     scope = scope_tables({t: read_table(spark, root, t) for t in SCOPED}, finess, annee, [mois])
-    own = [write_table(scope[t], os.path.join(out, "scope", t)) for t in SCOPED]
+    with session_settings(spark, SCOPE_SETTINGS):
+        own = [write_table(scope[t], os.path.join(out, "scope", t)) for t in SCOPED]
     return write_table(report_cells(*own, *[read_table(spark, root, t) for t in LOOKUPS]), os.path.join(out, "report"))
 
 

@@ -1,8 +1,11 @@
 """The report of one extract equals the single reports over a store that holds only this extract."""
 
 import duckdb
+import pytest
 
 from staylens.plans import classification, extract_report, reports, sources, valuation
+from staylens.session import session_settings
+from staylens.sources import extract
 
 from .conftest import data_dir
 
@@ -41,3 +44,29 @@ def test_report_like_the_single_reports_of_a_facility(spark, tmp_out):
 def test_scanned_extract_has_every_column(spark):
     rows = sources.scan_extract(spark, data_dir("sf0.001"))
     assert len(rows.columns) == 29 and {(r.annee, r.mois) for r in rows.collect()} == {(2023, 12)}
+
+
+def test_many_stays_filter_other_tables_before_the_shuffle(spark, monkeypatch, tmp_out):
+    # Made-up stays and units; some have no facility or no stay number, and some come twice.
+    keys = [("A", "1"), ("A", "1"), ("B", "2"), (None, "1"), ("A", None)]
+    spark.createDataFrame([(*k, 2023, 12) for k in keys] + [("B", "1", 2023, 11)],
+                          "finess string, cle_rsa string, annee int, mois int").write.parquet(f"{tmp_out}/rsa")
+    spark.createDataFrame([(i, *k) for i, k in enumerate([*keys, ("B", "1"), ("A", "2")])],
+                          "num_um int, finess string, cle_rsa string").write.parquet(f"{tmp_out}/rsa_um")
+    tables = {t: spark.read.parquet(f"{tmp_out}/{t}") for t in ("rsa", "rsa_um")}
+    want = [(0, "A", "1"), (1, "A", "1"), (2, "B", "2")]
+    assert sorted(extract.scope_tables(tables)["rsa_um"].collect()) == want
+    monkeypatch.setattr(extract, "checked_broadcast", lambda df: df)
+    with session_settings(spark, {**extract.SCOPE_SETTINGS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        many = extract.scope_tables(tables)["rsa_um"]
+        assert sorted(many.collect()) == want
+        assert many._jdf.queryExecution().optimizedPlan().toString().count("might_contain") == 1
+
+
+def test_settings_end_with_their_block(spark):
+    key, own = "spark.sql.shuffle.partitions", "spark.staylens.made_up"
+    before = spark.conf.get(key)
+    with pytest.raises(ValueError), session_settings(spark, {key: "3", own: "x"}):
+        assert (spark.conf.get(key), spark.conf.get(own)) == ("3", "x")
+        raise ValueError
+    assert spark.conf.get(key) == before and spark.conf.get(own, None) is None
