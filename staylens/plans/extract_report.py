extract_report: match the other tables with the stays already written

Symptom: extract_report read the whole stay table again for each table it limits to the extract.
Evidence: At ten times sf0.1 it read 19.8 million rows, though all tables together have about half as many.
Fix: The extract's stays are written first; the other tables are matched with those. As these files are small, Spark may not choose
a broadcast by file size here: only counted stays are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 786 -> 570 s, shuffle 2.84 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.21 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 576 -> 176 MB; at 6 GB of input CPU 2387 -> 1797 s, shuffle 16.98 -> 7.73 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 7.13 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 472 -> 445 MB; with hot keys, at 1 GB of input CPU 723 -> 587 s, shuffle 2.81 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.20 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 576 -> 176 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators import activity, ipa, reports, valuation
 from ..session import session_settings, work_dir
-from ..sources.extract import SCOPE_SETTINGS, scope_tables
+from ..sources.extract import SCOPE_SETTINGS, scan_extract, scope_tables
 from ..sources.tables import read_table
 from .output import write_table
 
@@ -49,11 +49,14 @@ def extract_report_job(spark: SparkSession, root: str, out: str, finess: Sequenc
     """Writes the extract's own records to ``<out>/scope`` and its report to ``<out>/report``.
 
     Each large table is read once, to find the extract's records; all nine report tables then
-    read these alone.  An empty ``finess`` means every facility.
+    read these alone.  The stays come first, and the other tables are matched with those written.
+    An empty ``finess`` means every facility.
     """
-    scope = scope_tables({t: read_table(spark, root, t) for t in SCOPED}, finess, annee, [mois])
+    tables = {t: read_table(spark, root, t) for t in SCOPED}
+    tables["rsa"] = write_table(scan_extract(tables["rsa"], finess, annee, [mois]), os.path.join(out, "scope", "rsa"))
+    scope = scope_tables(tables, finess, annee, [mois])
     with session_settings(spark, SCOPE_SETTINGS):
-        own = [write_table(scope[t], os.path.join(out, "scope", t)) for t in SCOPED]
+        own = [tables["rsa"], *[write_table(scope[t], os.path.join(out, "scope", t)) for t in SCOPED[1:]]]
     return write_table(report_cells(*own, *[read_table(spark, root, t) for t in LOOKUPS]), os.path.join(out, "report"))
 
 

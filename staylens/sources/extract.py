@@ -47,6 +47,8 @@ SCOPE_SETTINGS = {
     "spark.sql.optimizer.runtime.bloomFilter.numBits": str(2**25),
     # One filter for a join, on its first key.
     "spark.sql.optimizer.runtimeFilter.number.threshold": "1",
+    # Only counted stays are broadcast: the size of their files says little about their size in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
 

@@ -57,12 +57,21 @@ def test_many_stays_filter_other_tables_before_the_shuffle(spark, monkeypatch, t
     want = [(0, "A", "1"), (1, "A", "1"), (2, "B", "2")]
     assert sorted(extract.scope_tables(tables)["rsa_um"].collect()) == want
     monkeypatch.setattr(extract, "checked_broadcast", lambda df: df)
-    with session_settings(spark, {**extract.SCOPE_SETTINGS, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, extract.SCOPE_SETTINGS):
         many = extract.scope_tables(tables)["rsa_um"]
         assert sorted(many.collect()) == want
         assert many._jdf.queryExecution().optimizedPlan().toString().count("might_contain") == 1
 
 
+def test_tables_are_matched_with_the_written_stays(spark, monkeypatch, tmp_out):
+    matched = []
+    monkeypatch.setattr(extract_report, "scope_tables", lambda tables, *scope: matched.append(tables["rsa"]) or extract.scope_tables(tables, *scope))
+    extract_report.extract_report_job(spark, data_dir("sf0.001"), tmp_out)
+    stays, = matched
+    assert stays.inputFiles() and all("/scope/rsa/" in f for f in stays.inputFiles())
+    assert stays.count() == sources.scan_extract(spark, data_dir("sf0.001")).count() > 0
+
+
 def test_settings_end_with_their_block(spark):
     key, own = "spark.sql.shuffle.partitions", "spark.staylens.made_up"
     before = spark.conf.get(key)
